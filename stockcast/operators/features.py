@@ -36,7 +36,8 @@ FEATURE_COLUMNS = [
 WARMUP_MONTHS = 11
 
 
-def fill_month_gaps(panel: DataFrame, key: str = KEY, date: str = DATE) -> DataFrame:
+def fill_month_gaps(panel: DataFrame, key: str = KEY, date: str = DATE, through=None,
+                    defaults: dict | None = None) -> DataFrame:
     """Insert the months missing inside each product's span as rows of nulls.
 
     New rows carry the key, the date and the ``year_month`` label; everything
@@ -45,9 +46,14 @@ def fill_month_gaps(panel: DataFrame, key: str = KEY, date: str = DATE) -> DataF
     one generator inside the product partitions: no self-join, no second
     scan and no extra exchange.  Duplicate (key, date) rows are an error
     upstream and are not repaired here.
+
+    ``through`` (a date) also extends every series up to that month, and
+    ``defaults`` gives inserted rows a value other than null per column.
     """
     w = Window.partitionBy(key).orderBy(date)
     nxt = F.lead(F.col(date)).over(w)
+    if through is not None:
+        nxt = F.coalesce(nxt, F.add_months(F.lit(through), 1))
     missing = F.when(
         F.months_between(nxt, F.col(date)) > 1,
         F.sequence(F.add_months(F.col(date), 1), F.add_months(nxt, -1), F.expr("INTERVAL 1 MONTH")),
@@ -64,6 +70,8 @@ def fill_month_gaps(panel: DataFrame, key: str = KEY, date: str = DATE) -> DataF
             values[c] = F.col("__date")
         elif c == "year_month":
             values[c] = F.when(original, F.col(c)).otherwise(F.date_format(F.col("__date"), "yyyyMM"))
+        elif defaults and c in defaults:
+            values[c] = F.when(original, F.col(c)).otherwise(F.lit(defaults[c]))
         else:
             values[c] = F.when(original, F.col(c))
     return exploded.select(key, *[values[c].alias(c) for c in panel.columns if c != key]).select(*panel.columns)

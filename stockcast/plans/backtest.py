@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockcast.operators import evaluate as ev
+from stockcast.operators.analytics import latest_rows
 from stockcast.operators import forecast as fc
 from stockcast.plans.panel import metrics_rows
 from stockcast.session import output_path
@@ -198,3 +199,124 @@ def backtest_custom_forecaster_job(spark: SparkSession, base_dir: str) -> DataFr
     _write(spark, bt.by_product, "custom_backtest_product_mape")
     overall = bt.overall.select("Model", F.col("mape").alias("overall_mape"))
     return preds.join(overall, "Model", "left")
+
+
+# Accuracy across origins and per-product model choice -------------------------------------------
+
+def rolling_origin_predictions(history: DataFrame, first_origin: date = date(2023, 12, 31), origins: int = 13,
+                               horizon: int = HORIZON) -> DataFrame:
+    """Matched baseline predictions from successive month-end origins, in one plan.
+
+    Each history row joins the training set of every origin on or after its
+    date, by exploding the qualifying origins onto it (at most ``origins``
+    copies); the baselines then group by origin and product.  Test rows are
+    the history rows after the origin.
+    """
+    ends = [F.last_day(F.add_months(F.lit(first_origin), i)) for i in range(origins)]
+    train = history.withColumn("origin", F.explode(F.filter(F.array(*ends), lambda o: o >= F.col(DATE))))
+    preds = fc.baseline_forecasts(train, KEY, DATE, TARGET, horizon=horizon, group=["origin"])
+    actuals = history.select(KEY, DATE, F.col(TARGET).cast("double").alias("actual_sales"))
+    matched = preds.join(actuals, [KEY, DATE], "inner").filter(F.col(DATE) > F.col("origin"))
+    return matched
+
+
+def rolling_origin_backtest(history: DataFrame, **kwargs) -> DataFrame:
+    matched = rolling_origin_predictions(history, **kwargs)
+    return matched.groupBy("Model", "origin", "horizon").agg(
+        F.count(F.lit(1)).cast("long").alias("matched"),
+        ev.mape(F.col("actual_sales"), F.col("predicted_sales")).alias("mape"),
+    )
+
+
+def rolling_origin_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rolling_origin_backtest(sales_history(spark, base_dir))
+
+
+def best_baseline_per_product(history: DataFrame) -> DataFrame:
+    """Choose each product's baseline on the 2024 validation year, then score the choice on 2025.
+
+    Ties on validation MAPE prefer naive, then seasonal naive, then moving
+    average.
+    """
+    validation = product_mape(run_baselines(history, SPLIT_B, fc.BASELINE_MODELS))
+    preference = F.create_map(*[F.lit(x) for i, m in enumerate(fc.BASELINE_MODELS) for x in (m, i)])
+    chosen = validation.filter(F.col("mape").isNotNull()).groupBy(KEY).agg(F.min_by(
+        F.struct(F.col("Model").alias("chosen_model"), F.col("mape").alias("validation_mape")),
+        F.struct(F.col("mape"), preference[F.col("Model")]),
+    ).alias("__c")).select(KEY, "__c.chosen_model", "__c.validation_mape")
+    test = product_mape(split_a_predictions(history)).select(
+        KEY, F.col("Model").alias("chosen_model"), F.col("mape").alias("test_mape"))
+    return chosen.join(test, [KEY, "chosen_model"], "left").select(
+        KEY, "chosen_model", "validation_mape", "test_mape")
+
+
+def best_baseline_per_product_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return best_baseline_per_product(sales_history(spark, base_dir))
+
+
+# Planning decisions from forecasts ---------------------------------------------------------------
+
+MANUAL_PLAN = "Manual Plan"
+
+
+def plan_accuracy_vs_baselines(spark: SparkSession, metrics: DataFrame) -> DataFrame:
+    """The manual 2025 plan against the three baselines on annual totals per product.
+
+    Products are scored when all twelve naive rows of 2025 have an actual;
+    a model's annual forecast is the sum of its twelve predictions, null when
+    one is missing.  The MAPE of each source skips products without a forecast.
+    """
+    preds = split_a_predictions(metrics.select(KEY, DATE, TARGET))
+    scored = preds.filter(F.col("Model") == fc.NAIVE).groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("__n"), F.count("actual_sales").alias("__na"),
+        F.sum("actual_sales").alias("actual")).filter((F.col("__n") == 12) & (F.col("__na") == 12)).select(
+        KEY, "actual")
+    models = preds.groupBy(F.col("Model").alias("source"), KEY).agg(
+        F.count(F.lit(1)).alias("__n"), F.count("predicted_sales").alias("__np"),
+        F.sum("predicted_sales").alias("__s")).select(
+        "source", KEY, F.when((F.col("__n") == 12) & (F.col("__np") == 12), F.col("__s")).alias("forecast"))
+    plan = metrics.groupBy(KEY).agg(F.max("plan_2025_units").cast("double").alias("forecast")).select(
+        F.lit(MANUAL_PLAN).alias("source"), KEY, "forecast")
+    joined = models.unionByName(plan).join(scored, KEY, "inner")
+    err = F.abs(F.col("actual") - F.col("forecast")) / F.greatest(F.abs(F.col("actual")), F.lit(ev.EPS))
+    scores = joined.groupBy("source").agg(
+        (F.avg(F.when(F.col("forecast").isNotNull(), err)) * F.lit(100.0)).alias("mape"),
+        F.count("forecast").cast("long").alias("products"))
+    sources = models_frame(spark, fc.BASELINE_MODELS + [MANUAL_PLAN]).withColumnRenamed("Model", "source")
+    return sources.join(scores, "source", "left").select(
+        "source", "mape", F.coalesce(F.col("products"), F.lit(0)).cast("long").alias("products"))
+
+
+def plan_accuracy_vs_baselines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plan_accuracy_vs_baselines(spark, metrics_rows(spark, base_dir))
+
+
+def inventory_recommendations(metrics: DataFrame) -> DataFrame:
+    """Whether to reorder now and how much, from the latest stock and the moving-average forecast.
+
+    ``reorder_level`` is one month's forecast demand times lead time plus
+    safety stock in months; an order tops the stock up to that level plus one
+    month of demand, rounded up to whole units.
+    """
+    latest = latest_rows(metrics, ["inventory_level", "lead_time_months", "safety_stock_months"])
+    demand = next_year_forecast(metrics.select(KEY, DATE, TARGET), fc.MOVING_AVERAGE).filter(
+        F.col("horizon") == 1).select(KEY, F.col("predicted_sales").alias("demand"))
+    rows = latest.join(demand, KEY, "left")
+    stock, d = F.col("inventory_level"), F.col("demand")
+    known = stock.isNotNull() & d.isNotNull() & F.col("lead_time_months").isNotNull() & F.col(
+        "safety_stock_months").isNotNull()
+    level = d * (F.col("lead_time_months") + F.col("safety_stock_months"))
+    now = stock <= level
+    order = F.when(now, F.ceil(level + d - stock).cast("double")).otherwise(F.lit(0.0))
+    return rows.select(
+        KEY,
+        F.when(known, stock).alias("stock"),
+        F.when(known, d).alias("demand"),
+        F.when(known, level).alias("reorder_level"),
+        F.when(known, now).alias("reorder_now"),
+        F.when(known, order).alias("order_units"),
+    )
+
+
+def inventory_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _write(spark, inventory_recommendations(metrics_rows(spark, base_dir)), "inventory_recommendations")
