@@ -117,7 +117,10 @@ def lag_roll_features(df: DataFrame, key: str = KEY, date: str = DATE, target: s
     demand = F.col("average_monthly_demand") if "average_monthly_demand" in cols else F.lit(None)
     safe = F.when(demand.isNull() | (demand == 0), F.lit(1.0)).otherwise(demand).cast("double")
     out = out.withColumn("average_monthly_demand_safe", safe)
-    ratios = {"inventory_to_avg_monthly_demand": F.col("inventory_level") / F.col("average_monthly_demand_safe")}
+    if "inventory_level" in cols:
+        ratios = {"inventory_to_avg_monthly_demand": F.col("inventory_level") / F.col("average_monthly_demand_safe")}
+    else:
+        ratios = {"inventory_to_avg_monthly_demand": F.lit(None).cast("double")}
     if "excess_inventory" in cols:
         ratios["excess_inventory_pct_of_avg_demand"] = (
             F.col("excess_inventory") / F.col("average_monthly_demand_safe"))
