@@ -202,16 +202,17 @@ def running_share(df: DataFrame, value: str, order: list, partitions: int | None
 def abc_classification(panel: DataFrame, year: int = 2025, a: float = 0.80, b: float = 0.95) -> DataFrame:
     """ABC classes by one year's revenue: A while the revenue before a product is under 80%, B under 95%.
 
-    Products without positive revenue are C with a null share.
+    Products without positive revenue sort after all others and add nothing
+    to the running sum, so one distributed prefix sum covers every product;
+    they are C with a null share.
     """
     revenue = panel.filter(F.year(DATE) == year).groupBy(KEY).agg(F.sum("monthly_revenue").alias("revenue"))
-    positive = revenue.filter(F.col("revenue") > 0)
-    ranked = running_share(positive, "revenue", [F.desc("revenue"), F.asc(KEY)])
-    rest = revenue.filter(~(F.col("revenue") > 0) | F.col("revenue").isNull()).withColumn(
-        "prior_share", F.lit(None).cast("double"))
-    both = ranked.unionByName(rest)
-    cls = (F.when(F.col("prior_share") < a, "A").when(F.col("prior_share") < b, "B").otherwise("C"))
-    return both.select(KEY, "revenue", "prior_share", cls.alias("abc_class"))
+    positive = F.col("revenue") > 0
+    counted = revenue.withColumn("__v", F.when(positive, F.col("revenue")).otherwise(F.lit(0.0)))
+    ranked = running_share(counted, "__v", [F.desc_nulls_last(F.when(positive, F.col("revenue"))), F.asc(KEY)])
+    share = F.when(positive, F.col("prior_share"))
+    cls = F.when(share < a, "A").when(share < b, "B").otherwise("C")
+    return ranked.select(KEY, "revenue", share.alias("prior_share"), cls.alias("abc_class"))
 
 
 def demand_intermittency(panel: DataFrame, adi_cut: float = 1.32, cv2_cut: float = 0.49) -> DataFrame:

@@ -113,3 +113,74 @@ def baseline_forecasts(train: DataFrame, key: str = KEY, date: str = DATE, targe
     return fanned.select(
         F.col("__m.Model").alias("Model"), *group, key, date,
         F.col("horizon").cast("int").alias("horizon"), F.col("__m.v").alias("predicted_sales"))
+
+
+def month_index(date_col) -> "F.Column":
+    """Months since year 0, so a range frame of ``-n`` months is an exact calendar offset."""
+    return F.year(date_col) * 12 + F.month(date_col) - 1
+
+
+def _within(d, start, end):
+    """``start <= d <= end``; a bound of None leaves that side open."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (d >= F.lit(start))
+    if end is not None:
+        cond = cond & (d <= F.lit(end))
+    return cond
+
+
+def matched_baselines(history: DataFrame, runs: list[dict], key: str = KEY, date: str = DATE,
+                      target: str = TARGET, horizon: int = 12, window: int = 3, period: int = 12,
+                      carry: list[str] = ()) -> DataFrame:
+    """Baseline predictions matched to test rows for several train/test splits in one pass.
+
+    ``runs`` holds dicts with ``split`` (train start, train end, test start,
+    test end, ends inclusive, None for an open end) and ``models``, a mapping from baseline name to
+    the ``Model`` label of its rows.  For a fixed origin every prediction a
+    product can be matched with lands on one of its own test rows, so the
+    baselines are window aggregates over the product's rows: the origin and
+    the last non-null training value over the whole partition, the mean of
+    the last ``window`` training rows, and the training value exactly
+    ``period`` months earlier through a range frame on a month index.  One
+    sort per product partition serves every run; no join and no second scan
+    of the history is needed.  Rows come out as
+    ``(Model, key, date, horizon, predicted_sales, actual_sales)``, followed
+    by the ``carry`` columns of the matched row and, when runs give one, the
+    run's ``origin`` label.
+    """
+    d, y = F.col(date), F.col(target).cast("double")
+    w = Window.partitionBy(key).orderBy("__m")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    season = w.rangeBetween(-period, -period)
+    base = history.select(key, date, y.alias(target), month_index(d).alias("__m"), *carry)
+    first: dict = {}
+    for i, run in enumerate(runs):
+        train_start, train_end, test_start, test_end = run["split"]
+        train = _within(d, train_start, train_end)
+        first[f"__train{i}"] = train
+        first[f"__test{i}"] = _within(d, test_start, test_end)
+        first[f"__origin{i}"] = F.max(F.when(train, F.col("__m"))).over(whole)
+        first[f"__last{i}"] = F.max_by(F.col(target), F.when(train & F.col(target).isNotNull(), F.col("__m"))).over(whole)
+        first[f"__seasonal{i}"] = F.max(F.when(train, F.col(target))).over(season)
+        first[f"__after{i}"] = F.count(F.when(train, F.lit(1))).over(later)
+    staged = base.withColumns(first)
+    second = {f"__mean{i}": F.avg(F.when(F.col(f"__train{i}") & (F.col(f"__after{i}") < window), F.col(target)))
+              .over(whole) for i in range(len(runs))}
+    staged = staged.withColumns(second)
+    value_of = {NAIVE: "__last", SEASONAL: "__seasonal", MOVING_AVERAGE: "__mean"}
+    entries = []
+    for i, run in enumerate(runs):
+        h = F.col("__m") - F.col(f"__origin{i}")
+        matched = F.col(f"__test{i}") & h.between(1, horizon)
+        for model, label in run["models"].items():
+            entries.append(F.when(matched, F.struct(
+                F.lit(label).alias("Model"), h.cast("int").alias("horizon"),
+                F.col(f"{value_of[model]}{i}").cast("double").alias("predicted_sales"),
+                F.lit(run.get("origin")).alias("origin"))))
+    rows = staged.select(key, date, F.col(target).alias("actual_sales"), *carry,
+                         F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__p"))
+    tagged = [F.col("__p.origin").alias("origin")] if any("origin" in r for r in runs) else []
+    return rows.select(F.col("__p.Model").alias("Model"), key, date, F.col("__p.horizon").alias("horizon"),
+                       F.col("__p.predicted_sales").alias("predicted_sales"), "actual_sales", *carry, *tagged)

@@ -9,14 +9,13 @@ tag, and actuals are joined once.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockcast.operators import evaluate as ev
-from stockcast.operators.analytics import latest_rows
 from stockcast.operators import forecast as fc
 from stockcast.plans.panel import metrics_rows
 from stockcast.session import output_path
@@ -49,17 +48,21 @@ def run_baselines(history: DataFrame, split: tuple, models: list[str], horizon:
     return ev.match_actuals(preds, test, KEY, DATE, TARGET).select(*PREDICTION_COLUMNS)
 
 
+RUN_A = {"split": SPLIT_A, "models": {m: m for m in fc.BASELINE_MODELS}}
+RUN_B = {"split": SPLIT_B, "models": {fc.NAIVE: VALIDATION}}
+
+
 def split_a_predictions(history: DataFrame) -> DataFrame:
-    return run_baselines(history, SPLIT_A, fc.BASELINE_MODELS)
+    return fc.matched_baselines(history, [RUN_A], KEY, DATE, TARGET, HORIZON)
 
 
 def validation_predictions(history: DataFrame) -> DataFrame:
-    return run_baselines(history, SPLIT_B, [fc.NAIVE], label={fc.NAIVE: VALIDATION})
+    return fc.matched_baselines(history, [RUN_B], KEY, DATE, TARGET, HORIZON)
 
 
 def all_predictions(history: DataFrame) -> DataFrame:
-    """Matched predictions of the four runs, tagged with ``Model``."""
-    return split_a_predictions(history).unionByName(validation_predictions(history))
+    """Matched predictions of the four runs, tagged with ``Model``, from one pass over the history."""
+    return fc.matched_baselines(history, [RUN_A, RUN_B], KEY, DATE, TARGET, HORIZON)
 
 
 def models_frame(spark: SparkSession, models: list[str] = ALL_RUNS) -> DataFrame:
@@ -189,40 +192,44 @@ def custom_backtest(history: DataFrame, forecast_fn, split: tuple = SPLIT_A, hor
 def backtest_custom_forecaster_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """A six-month moving average passed as a plain forecaster with a keyword argument.
 
-    Writes predictions, horizon and product MAPE; returns the predictions
-    with the run's overall MAPE on every row.
+    Writes predictions, horizon MAPE, product MAPE and the overall score, and
+    returns the predictions.
     """
     bt = custom_backtest(sales_history(spark, base_dir), fc.moving_average_forecast,
                          model="Moving Average (6)", window=6)
-    preds = _write(spark, bt.predictions, "custom_backtest_predictions")
     _write(spark, bt.by_horizon, "custom_backtest_horizon_mape")
     _write(spark, bt.by_product, "custom_backtest_product_mape")
-    overall = bt.overall.select("Model", F.col("mape").alias("overall_mape"))
-    return preds.join(overall, "Model", "left")
+    _write(spark, bt.overall, "custom_backtest_overall")
+    return _write(spark, bt.predictions, "custom_backtest_predictions")
 
 
 # Accuracy across origins and per-product model choice -------------------------------------------
 
 def rolling_origin_predictions(history: DataFrame, first_origin: date = date(2023, 12, 31), origins: int = 13,
                                horizon: int = HORIZON) -> DataFrame:
-    """Matched baseline predictions from successive month-end origins, in one plan.
+    """Matched baseline predictions from successive month-end origins, in one pass.
 
-    Each history row joins the training set of every origin on or after its
-    date, by exploding the qualifying origins onto it (at most ``origins``
-    copies); the baselines then group by origin and product.  Test rows are
-    the history rows after the origin.
+    Each origin is one more train/test split of the same window pass over
+    the product partitions: training rows up to the origin, test rows after it.
     """
-    ends = [F.last_day(F.add_months(F.lit(first_origin), i)) for i in range(origins)]
-    train = history.withColumn("origin", F.explode(F.filter(F.array(*ends), lambda o: o >= F.col(DATE))))
-    preds = fc.baseline_forecasts(train, KEY, DATE, TARGET, horizon=horizon, group=["origin"])
-    actuals = history.select(KEY, DATE, F.col(TARGET).cast("double").alias("actual_sales"))
-    matched = preds.join(actuals, [KEY, DATE], "inner").filter(F.col(DATE) > F.col("origin"))
-    return matched
+    runs = []
+    for i in range(origins):
+        end = _month_end(first_origin, i)
+        runs.append({"split": (None, end, end + timedelta(days=1), None),
+                     "models": {m: m for m in fc.BASELINE_MODELS}, "origin": end})
+    return fc.matched_baselines(history, runs, KEY, DATE, TARGET, horizon)
+
+
+def _month_end(first: date, months: int) -> date:
+    m = first.month - 1 + months
+    year, month = first.year + m // 12, m % 12 + 1
+    following = date(year + month // 12, month % 12 + 1, 1)
+    return following - timedelta(days=1)
 
 
 def rolling_origin_backtest(history: DataFrame, **kwargs) -> DataFrame:
     matched = rolling_origin_predictions(history, **kwargs)
-    return matched.groupBy("Model", "origin", "horizon").agg(
+    return matched.groupBy("Model", F.col("origin").cast("date").alias("origin"), "horizon").agg(
         F.count(F.lit(1)).cast("long").alias("matched"),
         ev.mape(F.col("actual_sales"), F.col("predicted_sales")).alias("mape"),
     )
@@ -236,18 +243,23 @@ def best_baseline_per_product(history: DataFrame) -> DataFrame:
     """Choose each product's baseline on the 2024 validation year, then score the choice on 2025.
 
     Ties on validation MAPE prefer naive, then seasonal naive, then moving
-    average.
+    average.  Both splits run in one window pass, their product scores in
+    one aggregate, and the choice in one window over each product's rows.
     """
-    validation = product_mape(run_baselines(history, SPLIT_B, fc.BASELINE_MODELS))
+    validation_run = {"split": SPLIT_B, "models": {m: "validation:" + m for m in fc.BASELINE_MODELS}}
+    scores = product_mape(fc.matched_baselines(history, [validation_run, RUN_A], KEY, DATE, TARGET))
+    is_validation = F.col("Model").startswith("validation:")
+    model = F.regexp_replace("Model", "^validation:", "")
     preference = F.create_map(*[F.lit(x) for i, m in enumerate(fc.BASELINE_MODELS) for x in (m, i)])
-    chosen = validation.filter(F.col("mape").isNotNull()).groupBy(KEY).agg(F.min_by(
-        F.struct(F.col("Model").alias("chosen_model"), F.col("mape").alias("validation_mape")),
-        F.struct(F.col("mape"), preference[F.col("Model")]),
-    ).alias("__c")).select(KEY, "__c.chosen_model", "__c.validation_mape")
-    test = product_mape(split_a_predictions(history)).select(
-        KEY, F.col("Model").alias("chosen_model"), F.col("mape").alias("test_mape"))
-    return chosen.join(test, [KEY, "chosen_model"], "left").select(
-        KEY, "chosen_model", "validation_mape", "test_mape")
+    product = Window.partitionBy(KEY)
+    candidate = F.when(is_validation & F.col("mape").isNotNull(), F.struct(
+        F.col("mape").alias("m"), preference[model].alias("p"), model.alias("name")))
+    ranked = scores.withColumn("__best", F.min(candidate).over(product))
+    chosen = F.col("__best.name")
+    ranked = ranked.withColumn("test_mape", F.max(F.when(~is_validation & (F.col("Model") == chosen),
+                                                          F.col("mape"))).over(product))
+    picked = ranked.filter(is_validation & (model == chosen))
+    return picked.select(KEY, chosen.alias("chosen_model"), F.col("mape").alias("validation_mape"), "test_mape")
 
 
 def best_baseline_per_product_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,25 +277,35 @@ def plan_accuracy_vs_baselines(spark: SparkSession, metrics: DataFrame) -> DataF
     Products are scored when all twelve naive rows of 2025 have an actual;
     a model's annual forecast is the sum of its twelve predictions, null when
     one is missing.  The MAPE of each source skips products without a forecast.
+    The plan rides along on the prediction rows, so one pass and one
+    aggregate per (model, product) serve every source.
     """
-    preds = split_a_predictions(metrics.select(KEY, DATE, TARGET))
-    scored = preds.filter(F.col("Model") == fc.NAIVE).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("__n"), F.count("actual_sales").alias("__na"),
-        F.sum("actual_sales").alias("actual")).filter((F.col("__n") == 12) & (F.col("__na") == 12)).select(
-        KEY, "actual")
-    models = preds.groupBy(F.col("Model").alias("source"), KEY).agg(
-        F.count(F.lit(1)).alias("__n"), F.count("predicted_sales").alias("__np"),
-        F.sum("predicted_sales").alias("__s")).select(
-        "source", KEY, F.when((F.col("__n") == 12) & (F.col("__np") == 12), F.col("__s")).alias("forecast"))
-    plan = metrics.groupBy(KEY).agg(F.max("plan_2025_units").cast("double").alias("forecast")).select(
-        F.lit(MANUAL_PLAN).alias("source"), KEY, "forecast")
-    joined = models.unionByName(plan).join(scored, KEY, "inner")
+    preds = fc.matched_baselines(metrics.select(KEY, DATE, TARGET, "plan_2025_units"), [RUN_A], KEY, DATE, TARGET,
+                                 HORIZON, carry=["plan_2025_units"])
+    per_model = preds.groupBy("Model", KEY).agg(
+        F.count(F.lit(1)).alias("__n"), F.count("actual_sales").alias("__na"), F.sum("actual_sales").alias("__a"),
+        F.count("predicted_sales").alias("__np"), F.sum("predicted_sales").alias("__s"),
+        F.max("plan_2025_units").cast("double").alias("__plan"))
+    # The naive run decides which products are scored and gives their actual total.
+    product = Window.partitionBy(KEY)
+    is_naive = F.col("Model") == fc.NAIVE
+    naive_complete = is_naive & (F.col("__n") == 12) & (F.col("__na") == 12)
+    scored = per_model.withColumns({
+        "__scored": F.max(naive_complete).over(product),
+        "actual": F.max(F.when(is_naive, F.col("__a"))).over(product),
+    }).filter(F.col("__scored"))
+    complete = (F.col("__n") == 12) & (F.col("__np") == 12)
+    entries = F.array(
+        F.struct(F.col("Model").alias("source"), F.when(complete, F.col("__s")).alias("forecast")),
+        F.when(is_naive, F.struct(F.lit(MANUAL_PLAN).alias("source"), F.col("__plan").alias("forecast"))))
+    joined = scored.select("actual", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("__e")).select(
+        "actual", "__e.source", "__e.forecast")
     err = F.abs(F.col("actual") - F.col("forecast")) / F.greatest(F.abs(F.col("actual")), F.lit(ev.EPS))
     scores = joined.groupBy("source").agg(
         (F.avg(F.when(F.col("forecast").isNotNull(), err)) * F.lit(100.0)).alias("mape"),
         F.count("forecast").cast("long").alias("products"))
-    sources = models_frame(spark, fc.BASELINE_MODELS + [MANUAL_PLAN]).withColumnRenamed("Model", "source")
-    return sources.join(scores, "source", "left").select(
+    names = models_frame(spark, fc.BASELINE_MODELS + [MANUAL_PLAN]).withColumnRenamed("Model", "source")
+    return names.join(scores, "source", "left").select(
         "source", "mape", F.coalesce(F.col("products"), F.lit(0)).cast("long").alias("products"))
 
 
@@ -291,21 +313,25 @@ def plan_accuracy_vs_baselines_job(spark: SparkSession, base_dir: str) -> DataFr
     return plan_accuracy_vs_baselines(spark, metrics_rows(spark, base_dir))
 
 
-def inventory_recommendations(metrics: DataFrame) -> DataFrame:
+def inventory_recommendations(metrics: DataFrame, window: int = 3) -> DataFrame:
     """Whether to reorder now and how much, from the latest stock and the moving-average forecast.
 
-    ``reorder_level`` is one month's forecast demand times lead time plus
-    safety stock in months; an order tops the stock up to that level plus one
-    month of demand, rounded up to whole units.
+    ``demand`` is next month's moving-average forecast: the mean of the
+    non-null sales among the product's latest ``window`` rows.
+    ``reorder_level`` is that demand times lead time plus safety stock in
+    months; an order tops the stock up to that level plus one month of
+    demand, rounded up to whole units.  The latest row and the forecast come
+    from one aggregate per product.
     """
-    latest = latest_rows(metrics, ["inventory_level", "lead_time_months", "safety_stock_months"])
-    demand = next_year_forecast(metrics.select(KEY, DATE, TARGET), fc.MOVING_AVERAGE).filter(
-        F.col("horizon") == 1).select(KEY, F.col("predicted_sales").alias("demand"))
-    rows = latest.join(demand, KEY, "left")
-    stock, d = F.col("inventory_level"), F.col("demand")
-    known = stock.isNotNull() & d.isNotNull() & F.col("lead_time_months").isNotNull() & F.col(
-        "safety_stock_months").isNotNull()
-    level = d * (F.col("lead_time_months") + F.col("safety_stock_months"))
+    latest_first = Window.partitionBy(KEY).orderBy(F.col(DATE).desc())
+    ranked = metrics.withColumn("__rn", F.row_number().over(latest_first))
+    rows = ranked.groupBy(KEY).agg(
+        F.max_by(F.struct("inventory_level", "lead_time_months", "safety_stock_months"), F.col(DATE)).alias("__l"),
+        F.avg(F.when(F.col("__rn") <= window, F.col(TARGET))).alias("demand"))
+    stock, d = F.col("__l.inventory_level"), F.col("demand")
+    lead, safety = F.col("__l.lead_time_months"), F.col("__l.safety_stock_months")
+    known = stock.isNotNull() & d.isNotNull() & lead.isNotNull() & safety.isNotNull()
+    level = d * (lead + safety)
     now = stock <= level
     order = F.when(now, F.ceil(level + d - stock).cast("double")).otherwise(F.lit(0.0))
     return rows.select(
