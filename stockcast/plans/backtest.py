@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stockcast.functions.scalars import safe_div
 from stockcast.operators import evaluate as ev
 from stockcast.operators import forecast as fc
 from stockcast.plans.panel import metrics_rows
@@ -346,3 +347,30 @@ def inventory_recommendations(metrics: DataFrame, window: int = 3) -> DataFrame:
 
 def inventory_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write(spark, inventory_recommendations(metrics_rows(spark, base_dir)), "inventory_recommendations")
+
+
+# Bias of the baselines ------------------------------------------------------------------------------
+
+def forecast_bias(predictions: DataFrame) -> DataFrame:
+    """Whether each run over- or under-forecasts each product.
+
+    Over the rows where both the prediction and the actual are known:
+    ``mean_error`` is the mean of predicted minus actual, and ``bias_pct`` is
+    the summed error as a percentage of summed actual sales (null when the
+    actuals sum to 0).  A planner reads a steady positive bias as stock that
+    a baseline would have over-produced.
+    """
+    known = F.col("predicted_sales").isNotNull() & F.col("actual_sales").isNotNull()
+    err = F.when(known, F.col("predicted_sales") - F.col("actual_sales"))
+    agg = predictions.groupBy("Model", KEY).agg(
+        F.count(err).cast("long").alias("rows"),
+        F.avg(err).alias("mean_error"),
+        F.sum(err).alias("__e"),
+        F.sum(F.when(known, F.col("actual_sales"))).alias("__a"))
+    return agg.select("Model", KEY, "rows", "mean_error",
+                      (F.lit(100.0) * safe_div(F.col("__e"), F.col("__a"))).alias("bias_pct"))
+
+
+def forecast_bias_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bias per run and product for the four backtest runs."""
+    return forecast_bias(all_predictions(sales_history(spark, base_dir)))

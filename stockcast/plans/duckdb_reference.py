@@ -789,3 +789,37 @@ positive AS (
 )""", """
 SELECT productid, hospitals, hospital_id AS top_hospital_id, net / total AS top_share
 FROM positive WHERE rn = 1""")
+
+
+# Added reports -------------------------------------------------------------------------------------
+
+FORECAST_BIAS_SQL = _with(BACKTEST_CTES, """
+SELECT Model, productid,
+       count(*) FILTER (WHERE predicted_sales IS NOT NULL AND actual_sales IS NOT NULL) AS rows,
+       avg(predicted_sales - actual_sales) AS mean_error,
+       100.0 * sum(predicted_sales - actual_sales)
+           / nullif(sum(actual_sales) FILTER (WHERE predicted_sales IS NOT NULL), 0) AS bias_pct
+FROM runs GROUP BY Model, productid""")
+
+STOCK_COVER_FORECAST_SQL = _with(PANEL_CTES + "," + CURRENT_CTE + f""",
+flows AS (SELECT productid, month, sum({_FLOW}) AS net_flow FROM cur WHERE month <= DATE '2025-12-01'
+          GROUP BY productid, month),
+spine AS (SELECT productid, CAST(unnest(generate_series(min(month), DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE)
+          AS month FROM flows GROUP BY productid),
+positions AS (
+    SELECT s.productid, s.month,
+           sum(coalesce(f.net_flow, 0.0)) OVER (PARTITION BY s.productid ORDER BY s.month) AS position,
+           row_number() OVER (PARTITION BY s.productid ORDER BY s.month DESC) AS rn
+    FROM spine s LEFT JOIN flows f ON s.productid = f.productid AND s.month = f.month
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY productid ORDER BY date DESC) AS rn FROM metrics),
+demand AS (
+    SELECT productid, avg(sales_units) FILTER (WHERE rn <= 3) AS demand,
+           max(shelf_life_months) FILTER (WHERE rn = 1) AS shelf_life_months
+    FROM ranked GROUP BY productid
+),
+latest AS (SELECT productid, month, CAST(position AS DOUBLE) AS position FROM positions WHERE rn = 1)""", """
+SELECT coalesce(l.productid, d.productid) AS productid, l.month, l.position, d.demand,
+       CASE WHEN d.demand > 0 THEN l.position / d.demand END AS cover_months, d.shelf_life_months,
+       CASE WHEN d.demand > 0 THEN l.position / d.demand END > d.shelf_life_months AS exceeds_shelf_life
+FROM latest l FULL OUTER JOIN demand d ON l.productid = d.productid""")

@@ -146,3 +146,33 @@ def batch_monthly_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly shipments from the batch-resolved feed, the reference the stream must equal."""
     return mv.monthly_shipments(current_rows(spark, base_dir)).select(
         "productid", "month", "shipped_units", "returned_units", "net_units", F.col("revenue"))
+
+
+def stock_cover_forecast(current: DataFrame, metrics: DataFrame, window: int = 3) -> DataFrame:
+    """Months of cover from the feed's latest stock position and next month's forecast demand.
+
+    The position is the running stock of the movement feed at the product's
+    latest month; demand is the moving-average forecast (mean of the
+    non-null sales among the latest ``window`` panel rows).  Cover longer
+    than the shelf life means stock that will likely expire before it sells.
+    Products missing from either side keep nulls.
+    """
+    from pyspark.sql import Window
+
+    positions = mv.stock_position_by_month(current)
+    latest_position = positions.groupBy("productid").agg(
+        F.max_by(F.struct("month", "position"), F.col("month")).alias("__p"))
+    latest_first = Window.partitionBy("productid").orderBy(F.col("date").desc())
+    demand = metrics.withColumn("__rn", F.row_number().over(latest_first)).groupBy("productid").agg(
+        F.avg(F.when(F.col("__rn") <= window, F.col("sales_units"))).alias("demand"),
+        F.max_by(F.col("shelf_life_months"), F.col("date")).alias("shelf_life_months"))
+    joined = latest_position.join(demand, "productid", "full")
+    cover = F.when(F.col("demand") > 0, F.col("__p.position") / F.col("demand"))
+    return joined.select(
+        "productid", F.col("__p.month").alias("month"), F.col("__p.position").alias("position"), "demand",
+        cover.alias("cover_months"), "shelf_life_months",
+        (cover > F.col("shelf_life_months")).alias("exceeds_shelf_life"))
+
+
+def stock_cover_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock_cover_forecast(current_rows(spark, base_dir), metrics_rows(spark, base_dir))

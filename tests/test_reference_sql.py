@@ -74,6 +74,8 @@ CASES = [
     (movements.monthly_writeoffs_job, ref.MONTHLY_WRITEOFFS_SQL),
     (movements.expiring_lots_job, ref.EXPIRING_LOTS_SQL),
     (movements.product_hospital_concentration_job, ref.PRODUCT_HOSPITAL_CONCENTRATION_SQL),
+    (movements.stock_cover_forecast_job, ref.STOCK_COVER_FORECAST_SQL),
+    (backtest.forecast_bias_job, ref.FORECAST_BIAS_SQL),
 ]
 
 
