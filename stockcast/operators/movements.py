@@ -33,12 +33,13 @@ def latest_revisions(feed: DataFrame) -> DataFrame:
     """One row per movement: the one with its highest revision.
 
     Copies share (movement_id, revision) and are identical, so whichever copy
-    wins is the same row.  ``max_by`` aggregates partially on the map side.
+    wins is the same row.  A first-row-per-group filter lets Spark cut each
+    group to its top row inside every task before the shuffle.
     """
     cols = [c for c in COLUMNS if c in feed.columns]
-    latest = normalize_movements(feed).groupBy("movement_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != "movement_id"]), F.col("revision")).alias("__r"))
-    return latest.select("movement_id", *[F.col(f"__r.{c}").alias(c) for c in cols if c != "movement_id"])
+    newest_first = Window.partitionBy("movement_id").orderBy(F.col("revision").desc())
+    ranked = normalize_movements(feed).select(*cols).withColumn("__rn", F.row_number().over(newest_first))
+    return ranked.filter(F.col("__rn") == 1).drop("__rn")
 
 
 def with_month(df: DataFrame) -> DataFrame:

@@ -46,8 +46,10 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which the packaged jobs write their tables.
 
     ``stockcast.output.dir`` wins when set; otherwise the jobs write beneath
-    the shared ``spark.checkpoint.dir``.  There is deliberately no fallback to
-    a machine-local folder, which executors on other hosts could not see.
+    the shared ``spark.checkpoint.dir``, and failing that beneath the
+    session's table warehouse (``spark.sql.warehouse.dir``), the folder a
+    cluster configures for managed tables.  There is no fallback to a
+    temporary folder, which executors on other hosts could not see.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -55,6 +57,9 @@ def output_root(spark: SparkSession) -> str:
     shared = checkpoint_dir(spark)
     if shared:
         return shared.rstrip("/") + "/stockcast"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/stockcast"
     raise RuntimeError(
         f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder every executor can reach"
     )
