@@ -126,11 +126,13 @@ def fill_with_statistic(df: DataFrame, columns: list[str], statistic: str) -> Da
         "median": lambda c: F.median(c),
         "mean": lambda c: F.avg(c),
         "approx_median": lambda c: F.percentile_approx(c, 0.5, 10000),
-        "mode": lambda c: F.mode(c, True),
     }
-    if statistic not in makers:
+    if statistic == "mode":
+        stats = most_frequent(df, columns)
+    elif statistic in makers:
+        stats = _single_row(df, [makers[statistic](F.col(c)).alias(c) for c in columns])
+    else:
         raise ValueError(f"unknown statistic {statistic!r}")
-    stats = _single_row(df, [makers[statistic](F.col(c)).alias(c) for c in columns])
     fills = {c: stats.get(c) for c in columns if stats.get(c) is not None}
     if not fills:
         return df
@@ -139,6 +141,25 @@ def fill_with_statistic(df: DataFrame, columns: list[str], statistic: str) -> Da
     })
 
 
+def most_frequent(df: DataFrame, columns: list[str]) -> dict:
+    """The most frequent non-null value of each column, the smallest on ties.
+
+    Values of all columns are counted in one distributed aggregate keyed by
+    (column, value); the winner per column is then picked with ``min_by``,
+    which keeps one candidate per task, so no task ever holds all distinct
+    values of a column.  Columns are compared as text, in binary order.
+    """
+    if not columns:
+        return {}
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ])).alias("cell")).select("cell.*").filter(F.col("value").isNotNull())
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    winners = counts.groupBy("column_name").agg(
+        F.min_by(F.col("value"), F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("value"))
+    return {r["column_name"]: r["value"] for r in winners.collect()}
+
+
 def fill_placeholder(df: DataFrame, columns: list[str] | None = None, value: str = PLACEHOLDER) -> DataFrame:
     """Fill null text with a placeholder."""
     columns = string_columns(df) if columns is None else columns
