@@ -11,6 +11,7 @@ whose marker was lost merges to the same table.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,11 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFra
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def source_tag(base_dir: str) -> str:
+    """A stable folder name per input location, so two sources never share progress markers."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
@@ -118,7 +124,7 @@ def apply_measure_batch(spark: SparkSession, root: str, base_dir: str, table: st
 
 def panel_refresh_with_test_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training-year panel first, then the test year merged in as a later batch."""
-    root = output_path(spark, "panel_refresh")
+    root = output_path(spark, f"panel_refresh/{source_tag(base_dir)}")
     for table in ("measures_train", "measures_test"):
         apply_measure_batch(spark, root, base_dir, table)
     return spark.read.parquet(f"{root}/panel")
@@ -204,5 +210,5 @@ def feature_refresh_by_month(spark: SparkSession, base_dir: str, root: str, star
 def feature_refresh_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features through 2024, then each month of 2025 added in date order."""
     months = [_add_month(date(2025, 1, 1), i) for i in range(12)]
-    return feature_refresh_by_month(spark, base_dir, output_path(spark, "feature_refresh"),
+    return feature_refresh_by_month(spark, base_dir, output_path(spark, f"feature_refresh/{source_tag(base_dir)}"),
                                     date(2024, 12, 31), months)
