@@ -57,9 +57,7 @@ def _swap_partitions(spark: SparkSession, rows: DataFrame, path: str, staging: s
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
-    sc = spark.sparkContext
-    p = sc._jvm.org.apache.hadoop.fs.Path(staging)
-    p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)
+    _remove(spark, staging)
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -161,24 +159,46 @@ def new_feature_rows(spark: SparkSession, panel: DataFrame, month: date) -> tupl
 
 
 def apply_feature_month(spark: SparkSession, root: str, panel: DataFrame, month: date) -> None:
-    """Add one month to the feature table unless it was processed before."""
+    """Add one month to the feature table unless it was processed before.
+
+    The month's new rows are computed once and staged.  In the common case
+    they all fall in the new month and no product is newly rejected, so the
+    new partition is simply written (replacing any half-written attempt);
+    otherwise the touched partitions are merged and swapped in.
+    """
     log = BatchLog(spark, root)
     label = _month_label(month)
     if log.done(label):
         return
-    path = f"{root}/features"
-    rows, dropped = new_feature_rows(spark, panel, month)
-    existing = read_partitioned(spark, path, rows)
-    months = rows.select("year_month").unionByName(
-        existing.join(dropped, "productid", "left_semi").select("year_month")).distinct()
-    keep = (existing.join(months, "year_month", "left_semi")
-            .join(dropped, "productid", "left_anti")
-            .join(rows.select("productid", "date"), ["productid", "date"], "left_anti"))
-    merged = keep.unionByName(rows)
-    _swap_partitions(spark, merged, path, f"{root}/_staging/{label}", "year_month")
+    path, stage = f"{root}/features", f"{root}/_staging/{label}"
+    fresh, dropped = new_feature_rows(spark, panel, month)
+    write_parquet(fresh, f"{stage}/rows")
+    write_parquet(dropped, f"{stage}/dropped")
+    rows = spark.read.parquet(f"{stage}/rows").select(*fresh.columns)
+    dropped = spark.read.parquet(f"{stage}/dropped")
+    months = sorted(r.year_month for r in rows.select("year_month").distinct().collect())
+    if months in ([], [label]) and dropped.limit(1).count() == 0:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year_month").parquet(path))
+    else:
+        existing = read_partitioned(spark, path, rows)
+        touched = rows.select("year_month").unionByName(
+            existing.join(dropped, "productid", "left_semi").select("year_month")).distinct()
+        keep = (existing.join(touched, "year_month", "left_semi")
+                .join(dropped, "productid", "left_anti")
+                .join(rows.select("productid", "date"), ["productid", "date"], "left_anti"))
+        _swap_partitions(spark, keep.unionByName(rows), path, f"{stage}/merged", "year_month")
+    _remove(spark, stage)
     log.record(label)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this run created."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def start_feature_table(spark: SparkSession, root: str, panel: DataFrame, through: date) -> None:
     log = BatchLog(spark, root)
     if log.done("start"):
