@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockcast.operators import movements as mv
 from stockcast.plans.panel import metrics_rows
-from stockcast.session import output_path
+from stockcast.session import STATE_VERSION, output_path
 from stockcast.sources.tables import read_raw, table_path, write_parquet
 from stockcast.streaming import movements as st
 
@@ -43,7 +43,7 @@ def stream_feed(spark: SparkSession, base_dir: str, derived_names: tuple[str, ..
     log and checkpoint, so rerunning a job resumes its stream and replays
     nothing twice.
     """
-    root = f"movements/{_feed_tag(base_dir)}/{'-'.join(derived_names) or 'current'}"
+    root = f"movements/{STATE_VERSION}/{_feed_tag(base_dir)}/{'-'.join(derived_names) or 'current'}"
     paths = {
         "log": output_path(spark, f"{root}/current"),
         "checkpoint": output_path(spark, f"{root}/checkpoint"),
@@ -80,7 +80,7 @@ def stock_position_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame
 def watermarked_monthly_shipments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream monthly shipments with a watermark into an append-only Parquet sink and read it back."""
     tag = _feed_tag(base_dir)
-    sink = output_path(spark, f"movements/{tag}/watermarked_monthly_shipments")
+    sink = output_path(spark, f"movements/{STATE_VERSION}/{tag}/watermarked_monthly_shipments")
     stream = st.read_feed_stream(spark, base_dir, f"{FEED}.parquet")
     query = (st.watermarked_monthly_shipments(stream).writeStream.outputMode("append").format("parquet")
              .option("path", sink).option("checkpointLocation", sink + "-checkpoint")

@@ -22,7 +22,7 @@ from stockcast.operators import features as feat
 from stockcast.operators import metrics as met
 from stockcast.operators import panel as pan
 from stockcast.plans.panel import panel_rows
-from stockcast.session import output_path
+from stockcast.session import STATE_VERSION, output_path
 from stockcast.sources.tables import read_raw, write_parquet
 
 PANEL_KEY = ["productid", "product_name", "year_month"]
@@ -122,7 +122,7 @@ def apply_measure_batch(spark: SparkSession, root: str, base_dir: str, table: st
 
 def panel_refresh_with_test_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training-year panel first, then the test year merged in as a later batch."""
-    root = output_path(spark, f"panel_refresh/{source_tag(base_dir)}")
+    root = output_path(spark, f"panel_refresh/{STATE_VERSION}/{source_tag(base_dir)}")
     for table in ("measures_train", "measures_test"):
         apply_measure_batch(spark, root, base_dir, table)
     return spark.read.parquet(f"{root}/panel")
@@ -230,5 +230,5 @@ def feature_refresh_by_month(spark: SparkSession, base_dir: str, root: str, star
 def feature_refresh_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features through 2024, then each month of 2025 added in date order."""
     months = [_add_month(date(2025, 1, 1), i) for i in range(12)]
-    return feature_refresh_by_month(spark, base_dir, output_path(spark, f"feature_refresh/{source_tag(base_dir)}"),
-                                    date(2024, 12, 31), months)
+    root = output_path(spark, f"feature_refresh/{STATE_VERSION}/{source_tag(base_dir)}")
+    return feature_refresh_by_month(spark, base_dir, root, date(2024, 12, 31), months)

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from stockcast.session import build_session
+from stockcast.session import build_session, checkpoint_dir
 
 
 def data_root() -> str:
@@ -19,10 +19,11 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", 4, "stockcast-tests", extra={
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "stockcast.output.dir": os.path.join(scratch, "out"),
         "spark.driver.memory": "4g",
     })
+    if checkpoint_dir(session) is None:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -148,3 +148,29 @@ def test_watermarked_stream_never_exceeds_exact_shipments(spark, tables_small):
         F.count(F.lit(1)).alias("all_rows"))
     joined = got.join(exact, ["productid", "month"], "left")
     assert joined.filter(F.col("all_rows").isNull() | (F.col("movements") > F.col("all_rows"))).count() == 0
+
+
+def test_watermark_drops_rows_of_closed_months(spark, tables_small):
+    # Two feed files built here: March rows first, then a late January row.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = pq.read_table(os.path.join(tables_small, "stock_movements.parquet")).to_pandas()
+    ships = feed[feed["movement_type"].str.strip().str.lower() == "shipment"]
+    march = ships[(ships.event_time.dt.year == 2024) & (ships.event_time.dt.month == 3)].head(5)
+    april = ships[(ships.event_time.dt.year == 2024) & (ships.event_time.dt.month == 4)].head(5)
+    late_january = ships[(ships.event_time.dt.year == 2024) & (ships.event_time.dt.month == 1)].head(1)
+    import pyarrow as pa
+
+    schema = pq.read_schema(os.path.join(tables_small, "stock_movements.parquet"))
+    for i, part in enumerate([march, april, late_january]):
+        pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False),
+                       os.path.join(folder, f"part-{i}.parquet"))
+    stream = st.read_feed_stream(spark, folder, max_files_per_trigger=1)
+    query = (st.watermarked_monthly_shipments(stream).writeStream.outputMode("append").format("parquet")
+             .option("path", os.path.join(out, "rows")).option("checkpointLocation", os.path.join(out, "cp"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "rows"))
+    months = {r.month.month for r in got.select("month").distinct().collect()}
+    assert 1 not in months
+    assert 3 in months
