@@ -62,10 +62,15 @@ def trim_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def panel_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the metrics table, and the products with repeated months to a reject table."""
-    good, rejected = metrics_split(spark, base_dir)
+    """Write the metrics table, and the products with repeated months to a reject table.
+
+    The trimmed panel is written first and both outputs read it, so the
+    measure files are unpivoted and pivoted once, not once per output.
+    """
+    trimmed = _write_and_read(spark, trimmed_rows(spark, base_dir), "panel_metrics_input")
+    good, rejected = met.split_repeated_dates(trimmed)
     write_parquet(rejected, output_path(spark, "panel_metrics_rejects"))
-    return _write_and_read(spark, good, "panel_metrics")
+    return _write_and_read(spark, met.add_derived_metrics(good), "panel_metrics")
 
 
 def rows_per_product(features: DataFrame, expected: int = 25) -> DataFrame:
