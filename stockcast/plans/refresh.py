@@ -172,12 +172,17 @@ def apply_feature_month(spark: SparkSession, root: str, panel: DataFrame, month:
         return
     path, stage = f"{root}/features", f"{root}/_staging/{label}"
     fresh, dropped = new_feature_rows(spark, panel, month)
-    write_parquet(fresh, f"{stage}/rows")
-    write_parquet(dropped, f"{stage}/dropped")
-    rows = spark.read.parquet(f"{stage}/rows").select(*fresh.columns)
-    dropped = spark.read.parquet(f"{stage}/dropped")
-    months = sorted(r.year_month for r in rows.select("year_month").distinct().collect())
-    if months in ([], [label]) and dropped.limit(1).count() == 0:
+    # New rows and newly rejected products are staged together in one job.
+    marked = fresh.withColumn("__dropped", F.lit(False)).unionByName(
+        dropped.withColumn("__dropped", F.lit(True)), allowMissingColumns=True)
+    write_parquet(marked, f"{stage}/rows")
+    staged = spark.read.parquet(f"{stage}/rows")
+    rows = staged.filter(~F.col("__dropped")).select(*fresh.columns)
+    dropped = staged.filter(F.col("__dropped")).select("productid")
+    facts = staged.agg(F.collect_set(F.when(~F.col("__dropped"), F.col("year_month"))).alias("months"),
+                       F.count_if(F.col("__dropped")).alias("dropped")).first()
+    months = sorted(facts["months"])
+    if months in ([], [label]) and facts["dropped"] == 0:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year_month").parquet(path))
     else:
