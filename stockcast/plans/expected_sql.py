@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: the same results as the jobs, stated as plain SQL.
+"""The jobs' results stated as plain SQL for DuckDB.
 
 Each constant is one complete query over the raw tables registered as views
 under their own names (``measures_train``, ``stock_movements`` and so on).

@@ -142,12 +142,6 @@ def approx_top_products_by_units_job(spark: SparkSession, base_dir: str) -> Data
     return mv.top_products_by_units(current_rows(spark, base_dir))
 
 
-def batch_monthly_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly shipments from the batch-resolved feed, the reference the stream must equal."""
-    return mv.monthly_shipments(current_rows(spark, base_dir)).select(
-        "productid", "month", "shipped_units", "returned_units", "net_units", F.col("revenue"))
-
-
 def stock_cover_forecast(current: DataFrame, metrics: DataFrame, window: int = 3) -> DataFrame:
     """Months of cover from the feed's latest stock position and next month's forecast demand.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from stockcast.plans import backtest, cleaning, movements, panel, reports
-from stockcast.plans import duckdb_reference as ref
+from stockcast.plans import expected_sql as ref
 from tests.oracle import assert_same
 
 CASES = [
