@@ -223,3 +223,30 @@ def reconcile_feed_vs_measures(shipments: DataFrame, panel: DataFrame, start: da
     diff = F.col("feed_units") - F.col("reported_units")
     return both.select("productid", "month", "feed_units", "reported_units", diff.alias("difference")).filter(
         F.col("difference").isNull() | (F.col("difference") != 0))
+
+
+def hospital_reorder_intervals(current: DataFrame, as_of=None) -> DataFrame:
+    """Usual gap between shipments per hospital and product, and hospitals now overdue.
+
+    Shipments are first reduced to distinct shipment days per (hospital,
+    product), so the per-pair window is bounded by the calendar, never by the
+    number of movements of a hot pair.  ``median_gap_days`` is the exact
+    median of the gaps between consecutive shipment days; a pair is
+    ``overdue`` when the days since its last shipment, counted to ``as_of``
+    (by default the feed's latest event day), exceed twice that median.
+    Pairs with a single shipment day have no gap and are left out.
+    """
+    ships = current.filter((F.col("movement_type") == "shipment") & F.col("hospital_id").isNotNull())
+    days = ships.select("hospital_id", "productid", F.to_date("event_time").alias("day")).distinct()
+    w = Window.partitionBy("hospital_id", "productid").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff(F.col("day"), F.lag("day").over(w)))
+    pairs = gaps.groupBy("hospital_id", "productid").agg(
+        F.count(F.lit(1)).cast("long").alias("shipment_days"),
+        F.median("gap").alias("median_gap_days"),
+        F.max("day").alias("last_shipment"))
+    if as_of is None:
+        as_of = current.agg(F.max(F.to_date("event_time"))).first()[0]
+    since = F.datediff(F.lit(as_of), F.col("last_shipment")).cast("long")
+    return pairs.filter(F.col("shipment_days") >= 2).select(
+        "hospital_id", "productid", "shipment_days", "median_gap_days", "last_shipment",
+        since.alias("days_since_last"), (since > 2 * F.col("median_gap_days")).alias("overdue"))

@@ -823,3 +823,16 @@ SELECT coalesce(l.productid, d.productid) AS productid, l.month, l.position, d.d
        CASE WHEN d.demand > 0 THEN l.position / d.demand END AS cover_months, d.shelf_life_months,
        CASE WHEN d.demand > 0 THEN l.position / d.demand END > d.shelf_life_months AS exceeds_shelf_life
 FROM latest l FULL OUTER JOIN demand d ON l.productid = d.productid""")
+
+HOSPITAL_REORDER_INTERVALS_SQL = _with(CURRENT_CTE + """,
+days AS (SELECT DISTINCT hospital_id, productid, CAST(event_time AS DATE) AS day FROM cur
+         WHERE movement_type = 'shipment' AND hospital_id IS NOT NULL),
+gaps AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY hospital_id, productid ORDER BY day), day) AS gap
+         FROM days),
+pairs AS (SELECT hospital_id, productid, count(*) AS shipment_days, median(gap) AS median_gap_days,
+                 max(day) AS last_shipment FROM gaps GROUP BY hospital_id, productid),
+as_of AS (SELECT max(CAST(event_time AS DATE)) AS d FROM cur)""", """
+SELECT hospital_id, productid, shipment_days, CAST(median_gap_days AS DOUBLE) AS median_gap_days, last_shipment,
+       CAST(date_diff('day', last_shipment, (SELECT d FROM as_of)) AS BIGINT) AS days_since_last,
+       date_diff('day', last_shipment, (SELECT d FROM as_of)) > 2 * median_gap_days AS overdue
+FROM pairs WHERE shipment_days >= 2""")

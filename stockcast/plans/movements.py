@@ -170,3 +170,7 @@ def stock_cover_forecast(current: DataFrame, metrics: DataFrame, window: int = 3
 
 def stock_cover_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock_cover_forecast(current_rows(spark, base_dir), metrics_rows(spark, base_dir))
+
+
+def hospital_reorder_intervals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mv.hospital_reorder_intervals(current_rows(spark, base_dir))

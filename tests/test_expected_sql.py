@@ -76,6 +76,7 @@ CASES = [
     (movements.product_hospital_concentration_job, ref.PRODUCT_HOSPITAL_CONCENTRATION_SQL),
     (movements.stock_cover_forecast_job, ref.STOCK_COVER_FORECAST_SQL),
     (backtest.forecast_bias_job, ref.FORECAST_BIAS_SQL),
+    (movements.hospital_reorder_intervals_job, ref.HOSPITAL_REORDER_INTERVALS_SQL),
 ]
 
 
