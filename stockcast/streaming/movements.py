@@ -10,8 +10,9 @@ it independent of arrival order, batch sizes and replays.
 
 Derived tables are revised per batch: only the partitions (months, or
 buckets of products) that the batch touches, including the partitions of
-the revisions it supersedes, are recomputed from the resolved rows and
-replaced with a dynamic partition overwrite.
+the revisions it supersedes, are recomputed, from the movements that have a
+revision in those partitions, and replaced with a dynamic partition
+overwrite.
 """
 
 from __future__ import annotations
@@ -54,18 +55,19 @@ class Derived:
     """A table kept current from the resolved movements.
 
     ``build`` turns current movement rows into the table; ``partition``
-    names the table's partition column, and ``key_of`` computes that column
-    from movement rows, so a batch's touched partitions can be found.
+    names the table's partition column, and ``key_of`` gives the expression
+    that computes that column from a movement row, so the partitions a batch
+    touches, and the movements that feed them, can be found.
     """
 
     path: str
     build: Callable[[DataFrame], DataFrame]
     partition: str
-    key_of: Callable[[DataFrame], DataFrame]
+    key_of: Callable[[], "F.Column"]
 
 
-def month_key(rows: DataFrame) -> DataFrame:
-    return rows.select(month_start(F.col("event_time")).alias("month"))
+def month_key():
+    return month_start(F.col("event_time"))
 
 
 def product_bucket(column: str = "productid", buckets: int = 64):
@@ -87,15 +89,20 @@ class MovementSink:
         write_parquet(reduced, f"{log}/batch={batch_id}")
         if not self.derived:
             return
-        current = read_current(spark, self.table)
+        everything = spark.read.parquet(log).drop("batch")
         if has_log:
+            # Earlier revisions of this batch's movements may sit in other partitions.
             previous = spark.read.parquet(log).filter(F.col("batch") != batch_id).drop("batch").join(
                 reduced.select("movement_id"), "movement_id", "left_semi")
-            touched_rows = mv.normalize_movements(previous).unionByName(reduced)
+            touched_rows = previous.unionByName(reduced)
         else:
             touched_rows = reduced
         for d in self.derived:
-            keys = d.key_of(touched_rows).distinct()
+            keys = touched_rows.select(d.key_of().alias(d.partition)).distinct()
+            # Only movements with a revision in a touched partition can change it: resolve those alone.
+            feeding = everything.withColumn(d.partition, d.key_of()).join(keys, d.partition, "left_semi").select(
+                "movement_id").distinct()
+            current = mv.latest_revisions(everything.join(feeding, "movement_id", "left_semi"))
             rows = d.build(current)
             revised = rows.join(keys, d.partition, "left_semi")
             (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -134,8 +141,8 @@ def stock_position_table(path: str, buckets: int = 64) -> Derived:
     def build(current: DataFrame) -> DataFrame:
         return mv.stock_position_by_month(current).withColumn("bucket", product_bucket(buckets=buckets))
 
-    def key_of(rows: DataFrame) -> DataFrame:
-        return rows.select(product_bucket(buckets=buckets).alias("bucket"))
+    def key_of():
+        return product_bucket(buckets=buckets)
 
     return Derived(path, build, "bucket", key_of)
 
