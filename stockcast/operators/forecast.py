@@ -12,7 +12,12 @@ average to the latest rows.  The per-product summary is tiny next to the
 training rows, and the horizon rows are generated from it.
 
 ``group`` adds grouping columns in front of the key, which lets one plan run
-many training sets at once (for instance one per forecast origin).
+many training sets at once.
+
+Backtests against known test rows use :func:`matched_baselines` instead: a
+prediction that can be matched always falls on one of the product's own test
+rows, so the baselines become window aggregates over the product's sorted
+rows, with no generated targets and no join, for any number of splits.
 """
 
 from __future__ import annotations
