@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockcast.llm.frames import WORD_PATTERN, add_positions, replace_columns, stage
 
 BLOCK_WORDS = 1024
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 2_000  # documents or slots that are put in order together
 _GOLDEN_32 = 2_654_435_769  # the golden ratio's fraction in 32 bits
 
 

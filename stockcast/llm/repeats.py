@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.frames import replace_columns
+from stockcast.llm.frames import replace_columns, stage
 
 # A unit ends after a line break, or after the white space behind the end of a sentence.
 _ENDS = re.compile(r"\n|(?<=[.!?])[^\S\n]+|(?<=[\u3002\uff01\uff1f])")
@@ -95,7 +95,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, rank_col: str =
         _unit_rows, f"rank {kind}, hash long, unit int, start int, end int, words int, digest binary")
     place = F.struct("rank", "hash", "unit")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = found.join(first, "digest").where(place > F.col("first")).drop("digest", "first", "last")
+    # written, so that the join can be split where very many documents share a unit
+    first = stage(first.select("digest", "first"), "repeated-units")
+    later = found.join(first, "digest").where(place > F.col("first")).drop("digest", "first")
     # a document's units, so no more than its text has
     later = later.groupBy("rank", "hash").agg(F.array_sort(F.collect_set(F.struct("start", "end", "words"))).alias("_units"))
     others = F.struct(*[c for c in docs.columns if c.lower() != text_col.lower()])
