@@ -9,7 +9,6 @@ the share of equal hashes among the small ones measures the overlap of others.
 
 from __future__ import annotations
 
-import functools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -71,7 +70,6 @@ class Fingerprinter:
     def __init__(self, terms: list[str]):
         self._at = {t: i for i, t in enumerate(terms)}
         self._hashes, self._members = self._drawn(terms)
-        self.fingerprint = functools.lru_cache(maxsize=8)(self._fingerprint)  # neighbouring rows may share texts
 
     @staticmethod
     def _drawn(terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +84,7 @@ class Fingerprinter:
             members[:, k] = (draw >> np.uint64(33)) < np.uint64(2**31 >> (k // SUBSETS + 1))
         return hashes, members
 
-    def _fingerprint(self, text: str | None) -> str:
+    def fingerprint(self, text: str | None) -> str:
         found = _terms(text)
         known = sorted(i for i in map(self._at.get, found) if i is not None)
         if known:
