@@ -175,62 +175,44 @@ def short_shelf_life_exposure(panel: DataFrame, max_shelf_life: int = 6) -> Data
         (cover > F.col("shelf_life_months")).alias("cover_exceeds_shelf_life"))
 
 
-def running_share(df: DataFrame, value: str, order: list, partitions: int | None = None) -> DataFrame:
-    """Adds ``prior_share``: the sum of ``value`` over rows ordered before each row, over the total.
-
-    A distributed prefix sum: rows are range-partitioned by the order, each
-    partition computes its own running sum, and the partition totals (one
-    row per partition) are turned into offsets.  No task ever holds more
-    than its own range.
+def running_share(df: DataFrame, value: str, key: str, ranges: int | None = None) -> DataFrame:
+    """Adds ``prior_share``: the sum of ``value`` over rows with more of it, over the total.
+
+    Ties are ordered by ``key``.  Fixed boundaries, taken from the values, deal
+    the rows to ranges; each range has its own running sum, to which the totals
+    of the ranges above are added.  A row's range depends on its value alone, so
+    the result does not depend on where the boundaries lie.  ``df`` is read
+    several times and must give the same values each time: pass a stored table.
     """
-    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id())
-    within = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges or df.sparkSession.sparkContext.defaultParallelism
+    cuts = df.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    above = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>"), lambda c: c > F.col(value)))
+    ranged = df.withColumn("__range", above)
+    totals = ranged.groupBy("__range").agg(F.sum(value).alias("__part"))  # one row per range
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__range", F.coalesce(F.sum("__part").over(earlier), F.lit(0.0)).alias("__offset"),
+                            F.sum("__part").over(Window.partitionBy(F.lit(1))).alias("__total"))
+    within = Window.partitionBy("__range").orderBy(F.desc(value), F.asc(key)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__before", F.coalesce(F.sum(value).over(within), F.lit(0.0)))
-    totals = local.groupBy("__pid").agg(F.sum(value).alias("__part"))
-    offsets = totals.select(
-        "__pid",
-        F.coalesce(F.sum("__part").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0.0)).alias("__offset"),
-        F.sum("__part").over(Window.partitionBy(F.lit(1))).alias("__total"),
-    )
-    joined = local.join(F.broadcast(offsets), "__pid")
-    return joined.withColumn("prior_share", (F.col("__offset") + F.col("__before")) / F.col("__total")).drop(
-        "__pid", "__before", "__offset", "__total")
+    return local.join(F.broadcast(offsets), "__range").withColumn(
+        "prior_share", (F.col("__offset") + F.col("__before")) / F.col("__total")).drop("__range", "__before", "__offset", "__total")
+
+
+def yearly_revenue(panel: DataFrame, year: int = 2025) -> DataFrame:
+    """Revenue per product in one year."""
+    return panel.filter(F.year(DATE) == year).groupBy(KEY).agg(F.sum("monthly_revenue").alias("revenue"))
 
 
-def abc_classification(panel: DataFrame, year: int = 2025, a: float = 0.80, b: float = 0.95) -> DataFrame:
-    """ABC classes by one year's revenue: A while the revenue before a product is under 80%, B under 95%.
+def abc_classification(revenue: DataFrame, a: float = 0.80, b: float = 0.95) -> DataFrame:
+    """ABC classes by revenue: A while the revenue before a product is under 80%, B under 95%.
 
-    Products without positive revenue sort after all others and add nothing
-    to the running sum, so one distributed prefix sum covers every product;
-    they are C with a null share.
+    ``revenue`` is a stored table of one row per product.  Products without
+    positive revenue are C with a null share.
     """
-    revenue = panel.filter(F.year(DATE) == year).groupBy(KEY).agg(F.sum("monthly_revenue").alias("revenue"))
     positive = F.col("revenue") > 0
-    counted = revenue.withColumn("__v", F.when(positive, F.col("revenue")).otherwise(F.lit(0.0)))
-    ranked = running_share(counted, "__v", [F.desc_nulls_last(F.when(positive, F.col("revenue"))), F.asc(KEY)])
-    share = F.when(positive, F.col("prior_share"))
+    ranked = running_share(revenue.filter(positive), "revenue", KEY)
+    share = F.col("prior_share")
     cls = F.when(share < a, "A").when(share < b, "B").otherwise("C")
-    return ranked.select(KEY, "revenue", share.alias("prior_share"), cls.alias("abc_class"))
-
-
-def demand_intermittency(panel: DataFrame, adi_cut: float = 1.32, cv2_cut: float = 0.49) -> DataFrame:
-    """Smooth, erratic, intermittent or lumpy demand from the average demand interval and CV squared."""
-    s = F.col("sales_units")
-    agg = panel.filter(s.isNotNull()).groupBy(KEY).agg(
-        F.count(s).cast("long").alias("months"),
-        F.count_if(s != 0).cast("long").alias("nonzero_months"),
-        F.avg(F.when(s != 0, s)).alias("__mean"),
-        F.stddev_pop(F.when(s != 0, s)).alias("__std"),
-    )
-    adi = safe_div(F.col("months").cast("double"), F.col("nonzero_months").cast("double"))
-    cv = safe_div(F.col("__std"), F.col("__mean"))
-    cv2 = F.when(F.col("nonzero_months") > 0, cv * cv)
-    out = agg.select(KEY, "months", "nonzero_months", adi.alias("adi"), cv2.alias("cv2"))
-    pattern = (F.when(F.col("adi").isNull() | F.col("cv2").isNull(), F.lit(None))
-               .when((F.col("adi") < adi_cut) & (F.col("cv2") < cv2_cut), "smooth")
-               .when(F.col("adi") < adi_cut, "erratic")
-               .when(F.col("cv2") < cv2_cut, "intermittent")
-               .otherwise("lumpy"))
-    return out.withColumn("pattern", pattern)
+    rest = revenue.filter(~F.coalesce(positive, F.lit(False)))
+    return ranked.select(KEY, "revenue", share, cls.alias("abc_class")).unionByName(
+        rest.select(KEY, "revenue", F.lit(None).cast("double").alias("prior_share"), F.lit("C").alias("abc_class")))

@@ -88,9 +88,9 @@ def stock_position_by_month(current: DataFrame, through: date = date(2025, 12, 1
 
 
 def late_movements(feed: DataFrame, close_day: int = 4) -> DataFrame:
-    """Rows loaded after their event month closed (00:00 on the ``close_day`` of the next month)."""
+    """Rows loaded after their event month closed (00:00 on the ``close_day`` of the next month), as they came."""
     close = F.date_add(F.add_months(month_start(F.col("event_time")), 1), close_day - 1).cast("timestamp_ntz")
-    rows = normalize_movements(feed).withColumn("close_time", close).filter(F.col("loaded_at") > F.col("close_time"))
+    rows = feed.withColumn("close_time", close).filter(F.col("loaded_at") > F.col("close_time"))
     micros = F.timestamp_diff("MICROSECOND", F.col("close_time"), F.col("loaded_at"))
     return rows.dropDuplicates(["movement_id", "revision"]).select(
         "movement_id", "revision", "productid", "event_time", "loaded_at", "close_time",

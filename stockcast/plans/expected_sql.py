@@ -720,8 +720,8 @@ SELECT productid, month, CAST(net_flow AS DOUBLE) AS net_flow,
                                 AND CURRENT ROW) AS DOUBLE) AS position
 FROM filled""")
 
-LATE_MOVEMENTS_SQL = f"""
-SELECT DISTINCT movement_id, revision, {clean('productid')} AS productid, event_time, loaded_at,
+LATE_MOVEMENTS_SQL = """
+SELECT DISTINCT movement_id, revision, productid, event_time, loaded_at,
        CAST(date_trunc('month', event_time) + INTERVAL 1 MONTH + INTERVAL 3 DAY AS TIMESTAMP) AS close_time,
        (epoch_us(loaded_at) - epoch_us(CAST(date_trunc('month', event_time) + INTERVAL 1 MONTH
             + INTERVAL 3 DAY AS TIMESTAMP))) / 86400000000.0 AS lateness_days

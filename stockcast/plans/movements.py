@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockcast.operators import movements as mv
 from stockcast.plans.panel import metrics_rows
 from stockcast.session import STATE_VERSION, output_path
+from stockcast.sources.schemas import STOCK_MOVEMENTS
 from stockcast.sources.tables import read_raw, table_path, write_parquet
 from stockcast.streaming import movements as st
 
@@ -31,9 +32,20 @@ def current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return mv.latest_revisions(feed_rows(spark, base_dir))
 
 
-def _feed_tag(base_dir: str) -> str:
-    """A stable folder name per feed location, so two feeds never share a log or checkpoint."""
-    return hashlib.sha1(table_path(base_dir, FEED).encode()).hexdigest()[:12]
+def feed_source(spark: SparkSession, base_dir: str) -> tuple[str, str | None, str]:
+    """Where the feed's files lie: a folder, a file name to pick there or None for all, and a tag.
+
+    The tag names the stream's state, so two feeds never share a log or
+    checkpoint.  A folder of part files is one feed that new files extend.  A
+    stream never reads a file twice, so a feed in a single file that has been
+    written anew is another feed, read from its start.
+    """
+    path = table_path(base_dir, FEED)
+    files = spark.read.schema(STOCK_MOVEMENTS).parquet(path).inputFiles()
+    if [f.rpartition("/")[2] for f in files] != [f"{FEED}.parquet"]:
+        return path, None, hashlib.sha1(path.encode()).hexdigest()[:12]
+    version = spark.read.format("binaryFile").load(path).select("modificationTime", "length").first()
+    return base_dir, f"{FEED}.parquet", hashlib.sha1(f"{path} {version}".encode()).hexdigest()[:12]
 
 
 def stream_feed(spark: SparkSession, base_dir: str, derived_names: tuple[str, ...] = ()) -> dict[str, str]:
@@ -43,7 +55,8 @@ def stream_feed(spark: SparkSession, base_dir: str, derived_names: tuple[str, ..
     log and checkpoint, so rerunning a job resumes its stream and replays
     nothing twice.
     """
-    root = f"movements/{STATE_VERSION}/{_feed_tag(base_dir)}/{'-'.join(derived_names) or 'current'}"
+    folder, pattern, tag = feed_source(spark, base_dir)
+    root = f"movements/{STATE_VERSION}/{tag}/{'-'.join(derived_names) or 'current'}"
     paths = {
         "log": output_path(spark, f"{root}/current"),
         "checkpoint": output_path(spark, f"{root}/checkpoint"),
@@ -52,7 +65,7 @@ def stream_feed(spark: SparkSession, base_dir: str, derived_names: tuple[str, ..
     }
     makers = {"monthly_shipments": st.monthly_shipments_table, "stock_position": st.stock_position_table}
     derived = [makers[n](paths[n]) for n in derived_names]
-    st.run_movement_stream(spark, base_dir, paths["log"], paths["checkpoint"], derived, file_glob=f"{FEED}.parquet")
+    st.run_movement_stream(spark, folder, paths["log"], paths["checkpoint"], derived, file_glob=pattern)
     return paths
 
 
@@ -79,9 +92,9 @@ def stock_position_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def watermarked_monthly_shipments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream monthly shipments with a watermark into an append-only Parquet sink and read it back."""
-    tag = _feed_tag(base_dir)
+    folder, pattern, tag = feed_source(spark, base_dir)
     sink = output_path(spark, f"movements/{STATE_VERSION}/{tag}/watermarked_monthly_shipments")
-    stream = st.read_feed_stream(spark, base_dir, f"{FEED}.parquet")
+    stream = st.read_feed_stream(spark, folder, pattern)
     query = (st.watermarked_monthly_shipments(stream).writeStream.outputMode("append").format("parquet")
              .option("path", sink).option("checkpointLocation", sink + "-checkpoint")
              .trigger(availableNow=True).start())

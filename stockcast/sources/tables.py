@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockcast.sources.schemas import RAW_SCHEMAS
+from stockcast.sources.schemas import RAW_SCHEMAS, WIDE_MEASURES
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -16,10 +16,14 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, schema: StructType |
     """Read one raw Parquet table with its declared schema.
 
     Column pruning and filters downstream reach the Parquet scan, so a job
-    that needs three columns reads three columns.
+    that needs three columns reads three columns.  The wide measure files hold
+    whatever months they hold, so their columns come from the files themselves;
+    part files of one table may differ in their months.
     """
     schema = schema or RAW_SCHEMAS.get(name)
     reader = spark.read
+    if name in WIDE_MEASURES:
+        return reader.option("mergeSchema", True).parquet(table_path(base_dir, name))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
@@ -47,13 +51,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing any earlier output at the path.
+    """Write a table, replacing any earlier output at the path with all its partitions.
 
-    The file committer publishes the files only when every task has finished,
-    so a stopped run leaves no half-written table marked as complete, and a
-    rerun simply replaces it.
+    The earlier files go first.  The new ones are published only when every
+    task has finished, so a stopped run leaves no table rather than half of one.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

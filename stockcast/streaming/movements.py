@@ -147,16 +147,17 @@ def stock_position_table(path: str, buckets: int = 64) -> Derived:
     return Derived(path, build, "bucket", key_of)
 
 
-def watermarked_monthly_shipments(feed: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def watermarked_monthly_shipments(feed: DataFrame, delay: str = "31 days") -> DataFrame:
     """Streaming units shipped per product and month, closed by an event-time watermark.
 
     The watermark follows the month of the events: once the feed has moved
-    ``delay`` past the start of a later month, earlier months are closed, their
+    ``delay`` past the start of a month, earlier months are closed, their
     rows are emitted once, and rows that still arrive for them are dropped as
     too late.  Repeats of a (movement_id, revision) inside the watermark are
     dropped.  Corrections are counted as they arrive, so this is the
     low-latency view; the corrected monthly table is the one kept by
-    :func:`monthly_shipments_table`.
+    :func:`monthly_shipments_table`.  All events of a month carry its start as
+    their time, so ``delay`` must be a month at least to keep the running one open.
     """
     rows = mv.normalize_movements(feed).withColumn(
         "month_ts", F.date_trunc("month", F.col("event_time").cast("timestamp")))
