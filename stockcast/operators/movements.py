@@ -250,3 +250,22 @@ def hospital_reorder_intervals(current: DataFrame, as_of=None) -> DataFrame:
     return pairs.filter(F.col("shipment_days") >= 2).select(
         "hospital_id", "productid", "shipment_days", "median_gap_days", "last_shipment",
         since.alias("days_since_last"), (since > 2 * F.col("median_gap_days")).alias("overdue"))
+
+
+def lot_recall_trace(current: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Units of each lot that each hospital received and sent back, and when they were shipped.
+
+    Units whose hospital is not known form a row of their own: a recall must
+    find them too.  Movements are summed per lot and hospital before hospitals'
+    names are joined, so a lot with very many shipments costs a row per task.
+    """
+    shipped = F.col("movement_type") == "shipment"
+    moved = current.filter(F.col("movement_type").isin("shipment", "return") & F.col("lot_code").isNotNull() & (F.col("quantity") != 0))
+    day = F.when(shipped, F.to_date("event_time"))
+    lots = moved.groupBy("productid", "lot_code", "hospital_id").agg(
+        F.sum(F.when(shipped, F.col("quantity")).otherwise(0.0)).alias("shipped_units"),
+        F.sum(F.when(shipped, 0.0).otherwise(F.col("quantity"))).alias("returned_units"),
+        F.min(day).alias("first_shipped"), F.max(day).alias("last_shipped"))
+    return lots.join(hospitals.select("hospital_id", "hospital_name", "city"), "hospital_id", "left").select(
+        "productid", "lot_code", "hospital_id", "hospital_name", "city", "shipped_units", "returned_units",
+        (F.col("shipped_units") - F.col("returned_units")).alias("outstanding_units"), "first_shipped", "last_shipped")

@@ -836,3 +836,14 @@ SELECT hospital_id, productid, shipment_days, CAST(median_gap_days AS DOUBLE) AS
        CAST(date_diff('day', last_shipment, (SELECT d FROM as_of)) AS BIGINT) AS days_since_last,
        date_diff('day', last_shipment, (SELECT d FROM as_of)) > 2 * median_gap_days AS overdue
 FROM pairs WHERE shipment_days >= 2""")
+
+LOT_RECALL_TRACE_SQL = _with(CURRENT_CTE, """
+SELECT c.productid, c.lot_code, c.hospital_id, any_value(h.hospital_name) AS hospital_name, any_value(h.city) AS city,
+       sum(CASE WHEN movement_type = 'shipment' THEN quantity ELSE 0 END) AS shipped_units,
+       sum(CASE WHEN movement_type = 'return' THEN quantity ELSE 0 END) AS returned_units,
+       sum(CASE WHEN movement_type = 'shipment' THEN quantity ELSE -quantity END) AS outstanding_units,
+       CAST(min(event_time) FILTER (movement_type = 'shipment') AS DATE) AS first_shipped,
+       CAST(max(event_time) FILTER (movement_type = 'shipment') AS DATE) AS last_shipped
+FROM cur c LEFT JOIN hospitals h ON c.hospital_id = h.hospital_id
+WHERE movement_type IN ('shipment', 'return') AND lot_code IS NOT NULL AND quantity <> 0
+GROUP BY c.productid, c.lot_code, c.hospital_id""")

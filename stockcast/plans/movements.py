@@ -118,6 +118,14 @@ def late_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def lot_recall_trace_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each lot went, written so that one lot can be looked up."""
+    out = output_path(spark, "lot_recall_trace")
+    rows = mv.lot_recall_trace(current_rows(spark, base_dir), read_raw(spark, base_dir, "hospitals"))
+    write_parquet(rows.sort("productid", "lot_code"), out)
+    return spark.read.parquet(out)
+
+
 def hospital_monthly_demand_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mv.hospital_monthly_demand(current_rows(spark, base_dir), read_raw(spark, base_dir, "hospitals"))
 

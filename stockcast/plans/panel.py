@@ -15,7 +15,7 @@ from stockcast.operators import features as feat
 from stockcast.operators import metrics as met
 from stockcast.operators import panel as pan
 from stockcast.session import output_path
-from stockcast.sources.tables import read_raw, write_parquet
+from stockcast.sources.tables import read_planning_csv, read_raw, write_parquet
 
 
 def panel_rows(spark: SparkSession, base_dir: str, with_test: bool = True) -> DataFrame:
@@ -56,6 +56,13 @@ def build_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_and_read(spark, panel_rows(spark, base_dir), "panel")
 
 
+def panel_from_csv_job(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Write the merged panel from the planning files ``<name>.csv`` in a folder."""
+    tables = [read_planning_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name)
+              for name in ("measures_train", "measures_test", "product_parameters", "financial_plan")]
+    return _write_and_read(spark, pan.build_panel(*tables), "panel_from_csv")
+
+
 def trim_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the panel without the dimension name columns."""
     return _write_and_read(spark, trimmed_rows(spark, base_dir), "panel_trimmed")

@@ -58,6 +58,8 @@ def measures_schema(months: list[str]) -> StructType:
 
 MEASURES_TRAIN = measures_schema(TRAIN_MONTHS)
 MEASURES_TEST = measures_schema(TEST_MONTHS)
+# The columns of a measure file that are not months.
+MEASURE_IDS = ("ProductID", "Product_name", "Type")
 # Tables with one column per month, for any months.
 WIDE_MEASURES = ("measures_train", "measures_test")
 

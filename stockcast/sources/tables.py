@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockcast.sources.schemas import RAW_SCHEMAS, WIDE_MEASURES
+from stockcast.sources.schemas import MEASURE_IDS, RAW_SCHEMAS, WIDE_MEASURES
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -44,12 +45,44 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
         reader = reader.option("inferSchema", True)
     df = reader.csv(path)
     if date_columns and schema is None:
-        from pyspark.sql import functions as F
-
         df = df.withColumns({c: F.to_date(F.col(c).cast("string"), date_format) for c in date_columns})
     return df
 
 
+# Fields that stand for a missing value in the planning files, quoted or not.
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A"]
+
+
+def read_planning_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one of the planning tables from a CSV file, or a folder of files with the same header.
+
+    Types are those of the Parquet table of that ``name``; every measure column
+    besides the three identifiers is a number.  Missing-value tokens become null
+    before anything is trimmed, and all else in a text survives, line breaks
+    included.  A number field that is neither a number nor missing fails the job.
+    """
+    # With the separator given, the reader leaves line breaks inside fields alone;
+    # of rows that end in CR LF, the CR is then left at the end of the last field.
+    rows = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("lineSep", "\n").option("mode", "FAILFAST").csv(path))
+    *first, last = rows.columns
+    rows = rows.select(*[F.col(f"`{c}`") for c in first], F.regexp_replace(f"`{last}`", "\r$", "").alias(last.rstrip("\r")))
+    types = {f.name: f.dataType.simpleString() for f in RAW_SCHEMAS[name].fields}
+    if name in WIDE_MEASURES:
+        types = {c: types[c] if c in MEASURE_IDS else "double" for c in rows.columns}
+
+    def typed(column: str, kind: str) -> Column:
+        text = F.when(~F.col(f"`{column}`").isin(MISSING_TOKENS), F.col(f"`{column}`"))
+        if kind == "string":
+            return text.alias(column)
+        number = text.try_cast("double")
+        value = F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint"))) if kind == "bigint" else number
+        wrong = F.raise_error(F.concat(F.lit(f"{name}.{column} holds no number: "), text)).cast(kind)
+        return F.when(text.isNotNull() & value.isNull(), wrong).otherwise(value).alias(column)
+
+    return rows.select(*[typed(c, kind) for c, kind in types.items()])
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table, replacing any earlier output at the path with all its partitions.
 

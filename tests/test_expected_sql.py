@@ -68,6 +68,7 @@ CASES = [
     (movements.monthly_shipments_job, ref.MONTHLY_SHIPMENTS_SQL),
     (movements.stock_position_by_month_job, ref.STOCK_POSITION_BY_MONTH_SQL),
     (movements.late_movements_job, ref.LATE_MOVEMENTS_SQL),
+    (movements.lot_recall_trace_job, ref.LOT_RECALL_TRACE_SQL),
     (movements.hospital_monthly_demand_job, ref.HOSPITAL_MONTHLY_DEMAND_SQL),
     (movements.hospital_region_demand_job, ref.HOSPITAL_REGION_DEMAND_SQL),
     (movements.reconcile_feed_vs_measures_job, ref.RECONCILE_FEED_VS_MEASURES_SQL),
