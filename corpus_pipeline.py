@@ -7,6 +7,7 @@ written and read back, and all but the last return documents again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockcast.llm import jobs, mixing, packing, quality, repeats, simhash
 from stockcast.llm.frames import stage
@@ -15,8 +16,10 @@ from stockcast.llm.frames import stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit_quality(docs, jobs.read_table(spark, tables_dir, "labels"))
-    scored = quality.score_quality(docs, model, docs.columns)
-    return scored.where(scored["score"] >= jobs.QUALITY_THRESHOLD).select(*docs.columns)
+    # the row stays in one piece, so that a column of its own named "score" survives
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    scored = quality.score_quality(rows, model, ["row"])
+    return scored.where(F.col("score") >= jobs.QUALITY_THRESHOLD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

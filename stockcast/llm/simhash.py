@@ -145,6 +145,14 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     return connected_components(links)
 
 
+def _fingerprint_groups(rows: DataFrame) -> DataFrame:
+    """Each distinct ``fingerprint`` of the rows with its ``component``, written."""
+    prints = stage(rows.select("fingerprint").distinct(), "classes")
+    near = near_fingerprints(prints).toDF("fingerprint", "component")
+    named = prints.join(near, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    return stage(named, "classes")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's fingerprint and near-duplicate group.
 
@@ -155,11 +163,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_i
     are returned; their group's id comes from the other rows, or is null.
     """
     rows = stage(add_fingerprints(docs, [id_col], shingle_words, text_col).toDF("id", "fingerprint"), "fingerprints")
-    classes = stage(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "classes")
-    near = near_fingerprints(classes.select("fingerprint")).toDF("fingerprint", "component")
-    named = classes.join(near, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    named = stage(named, "classes")
-    groups = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = _fingerprint_groups(rows)
+    least = rows.groupBy("fingerprint").agg(F.min("id").alias("least")).join(named, "fingerprint")
+    groups = least.groupBy("component").agg(F.min("least").alias("component_id"))
     return (
         rows.join(named.join(groups, "component").select("fingerprint", "component_id"), "fingerprint")
         .select(F.col("id").alias(id_col), "fingerprint", "component_id")
@@ -167,13 +173,22 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_i
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id.
+    """Keep exactly one row of each near-duplicate group, with all its columns.
 
-    All columns are kept.  Of rows that share that id, the one whose text
-    hashes lowest stays; a group without any id keeps one row likewise.
+    It is the row with the smallest id, a null id last.  Of rows that share that
+    id, the one whose columns hash lowest stays, so reruns agree; of rows equal
+    in every column, one stays.  Columns must be of types that can be hashed.
     """
-    groups = simhash_groups(docs, shingle_words, id_col, text_col)
-    first = groups.select(F.col("component_id").alias("_id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(id_col).alias("_id"))
-    kept = rows.join(first, rows["_id"].eqNullSafe(first["_id"]), "left_semi")
-    return replace_columns(kept, "_row").select(*docs.columns)
+    # two hashes of the whole row, 128 bits together, name a row without its text
+    row = F.struct(*docs.columns).alias("_row")
+    hashed = docs.select(row, F.col(text_col).alias("_text"), F.col(id_col).alias("_id"),
+                         F.xxhash64(*docs.columns).alias("_a"), F.xxhash64(F.lit(1), *docs.columns).alias("_b"))
+    rows = stage(add_fingerprints(hashed, ["_id", "_a", "_b"], shingle_words, "_text"), "fingerprints")
+    copies = rows.groupBy("fingerprint", "_id", "_a", "_b").agg(F.count("*").alias("copies"))
+    rank = F.struct(F.col("_id").isNull().alias("last"), "_id", "_a", "_b", "copies")
+    first = copies.groupBy("fingerprint").agg(F.min(rank).alias("first")).join(_fingerprint_groups(rows), "fingerprint")
+    first = stage(first.groupBy("component").agg(F.min("first").alias("first")).select("first.*"), "kept")
+    single = hashed.join(first.where("copies = 1"), ["_a", "_b"], "left_semi")
+    # only rows that are repeated in full have to be brought together
+    repeated = hashed.join(first.where("copies > 1"), ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"])
+    return replace_columns(single.unionByName(repeated).select("_row"), "_row").select(*docs.columns)

@@ -61,7 +61,18 @@ def test_simhash_groups_equal_brute_force(spark, odd_docs, no_docs):
     assert simhash.simhash_groups(no_docs).count() == 0
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {r["component_id"] for r in found}
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(str(c) for c in {least[g] if least[g] < 1 << 60 else None for g in groups.values()})
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # made up for the test: repeated rows, one id on two texts, a group without ids
+    one, two, three = "alpha beta gamma delta", "some other words entirely here", "nothing like those two at all"
+    rows = [(1, one, "a"), (1, one, "a"), (1, one, "b"), (2, one, "a"), (1, two, "a"), (None, two, "a"), (None, three, "a"), (None, three, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(r[:2] for r in kept if r[0]) == [(1, one), (1, two)]
+    assert len(kept) == 3 and (None, three, "a") in kept
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
 def test_no_link_up_to_three_bits_is_lost(spark):
