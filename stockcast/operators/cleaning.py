@@ -111,29 +111,32 @@ def _single_row(df: DataFrame, aggs: list[Column]) -> dict:
     return row.asDict() if row is not None else {}
 
 
-def fill_with_statistic(df: DataFrame, columns: list[str], statistic: str) -> DataFrame:
-    """Fill nulls of each column with one statistic of its non-null values.
+def column_statistics(df: DataFrame, columns: list[str], statistic: str) -> dict:
+    """One statistic of the non-null values of each column; None for a column without any.
 
     ``statistic`` is ``median`` (exact, the mean of the two middle values for
     an even count), ``mean``, ``approx_median`` (a quantile sketch with a rank
     error of at most 1/10,000 of the count, for very large tables) or ``mode``
     (most frequent value, the smallest on ties).  All columns share one
-    aggregate.  An all-null column stays null.
+    aggregate.
     """
     if not columns:
-        return df
+        return {}
     makers = {
         "median": lambda c: F.median(c),
         "mean": lambda c: F.avg(c),
         "approx_median": lambda c: F.percentile_approx(c, 0.5, 10000),
     }
     if statistic == "mode":
-        stats = most_frequent(df, columns)
-    elif statistic in makers:
-        stats = _single_row(df, [makers[statistic](F.col(c)).alias(c) for c in columns])
-    else:
-        raise ValueError(f"unknown statistic {statistic!r}")
-    fills = {c: stats.get(c) for c in columns if stats.get(c) is not None}
+        return most_frequent(df, columns)
+    if statistic in makers:
+        return _single_row(df, [makers[statistic](F.col(c)).alias(c) for c in columns])
+    raise ValueError(f"unknown statistic {statistic!r}")
+
+
+def fill_values(df: DataFrame, fills: dict) -> DataFrame:
+    """Fill nulls of each named column with its value; a value of None fills nothing."""
+    fills = {c: v for c, v in fills.items() if v is not None}
     if not fills:
         return df
     return df.withColumns({
@@ -141,6 +144,11 @@ def fill_with_statistic(df: DataFrame, columns: list[str], statistic: str) -> Da
     })
 
 
+def fill_with_statistic(df: DataFrame, columns: list[str], statistic: str) -> DataFrame:
+    """Fill nulls of each column with its :func:`column_statistics`; an all-null column stays null."""
+    return fill_values(df, column_statistics(df, columns, statistic))
+
+
 def most_frequent(df: DataFrame, columns: list[str]) -> dict:
     """The most frequent non-null value of each column, the smallest on ties.
 
@@ -202,6 +210,36 @@ def handle_missing(df: DataFrame, num_strategy: str = "median", cat_strategy: st
     return out
 
 
+def handle_missing_in_order(df: DataFrame, num_strategy: str = "mean", cat_strategy: str = "drop",
+                            ids: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, int]]:
+    """Fill or drop nulls column by column, from left to right.
+
+    Strategies are those of :func:`handle_missing`.  A column's statistic sees
+    the rows that the columns to its left have left over, and no later drop
+    changes it.  Filling never decides a drop, so all statistics and the
+    dropped rows come from one look at the table, each column masked by what is
+    dropped before it.  Number columns become double, except ``ids``, which are
+    neither filled nor judged.  Returns the rows and how many each column dropped.
+    """
+    numbers = [c for c in numeric_columns(df) if c not in ids]
+    out = df.withColumns({c: F.col(c).cast("double") for c in numbers})
+    alive, seen, drops = F.lit(True), {}, {}
+    strategy = {c: num_strategy for c in numbers} | {c: cat_strategy for c in string_columns(df)}
+    strategy = {c: strategy[c] for c in df.columns if c in strategy and c not in ids}
+    for c, how in strategy.items():
+        if how == "drop":
+            drops[c] = F.count_if(alive & F.col(c).isNull()).alias(c)
+            alive = alive & F.col(c).isNotNull()
+        else:
+            seen[c] = F.when(alive, F.col(c)).alias(c)
+    dropped = _single_row(out, list(drops.values())) if drops else {}
+    masked = out.select(*seen.values())
+    fills = {c: PLACEHOLDER for c, how in strategy.items() if how == "placeholder"}
+    for how in sorted(set(strategy.values()) - {"drop", "placeholder"}):
+        fills |= column_statistics(masked, [c for c in seen if strategy[c] == how], how)
+    return fill_values(drop_nulls(out, list(drops)), fills), dropped
+
+
 def normalize_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Strip Unicode white space and lower-case every text column; empty becomes null."""
     columns = string_columns(df) if columns is None else columns

@@ -19,6 +19,8 @@ from stockcast.functions.scalars import clean_text, month_start
 from stockcast.operators.features import fill_month_gaps
 
 MOVEMENT_TYPES = ["shipment", "receipt", "return", "write_off", "adjustment"]
+# Parts that the movements of one product or hospital are dealt to when joined with a dimension.
+JOIN_PARTS = 16
 COLUMNS = ["movement_id", "revision", "productid", "hospital_id", "movement_type", "quantity", "unit_price",
            "lot_code", "expires_on", "event_time", "loaded_at", "note"]
 
@@ -100,13 +102,17 @@ def late_movements(feed: DataFrame, close_day: int = 4) -> DataFrame:
 def quarantine(current: DataFrame, parameters: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Current movements that fail validation, each with its first failing reason.
 
-    Known products and hospitals come from small dimension tables, joined on
-    their keys; the optimizer broadcasts them while their measured size allows.
+    Known products and hospitals are joined on their ids.  Each id is repeated
+    once per part and movements are dealt to the parts by their own id, so that
+    when a dimension is too large to broadcast, neither a product with much of
+    the feed nor the movements without a hospital end up in one task.
     """
+    part = F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).alias("__part")
     products = parameters.select(clean_text(F.col("ProductID")).alias("productid")).filter(
-        F.col("productid").isNotNull()).distinct().withColumn("__known_product", F.lit(True))
-    known_hospitals = hospitals.select("hospital_id").distinct().withColumn("__known_hospital", F.lit(True))
-    rows = current.join(products, "productid", "left").join(known_hospitals, "hospital_id", "left")
+        F.col("productid").isNotNull()).distinct().select("productid", part, F.lit(True).alias("__known_product"))
+    known_hospitals = hospitals.select("hospital_id").distinct().select("hospital_id", part, F.lit(True).alias("__known_hospital"))
+    rows = current.withColumn("__part", F.pmod(F.xxhash64("movement_id"), F.lit(JOIN_PARTS)).cast("int"))
+    rows = rows.join(products, ["productid", "__part"], "left").join(known_hospitals, ["hospital_id", "__part"], "left")
     t, h = F.col("movement_type"), F.col("hospital_id")
     reason = (
         F.when(~F.coalesce(t.isin(MOVEMENT_TYPES), F.lit(False)), "unknown_type")
@@ -174,11 +180,16 @@ def product_hospital_concentration(current: DataFrame) -> DataFrame:
                       (F.col("__top.net") / F.col("__total")).alias("top_share"))
 
 
-def approx_distinct_hospitals(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct receiving hospitals per product and month."""
+def approx_distinct_hospitals(current: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct receiving hospitals per product and month.
+
+    The sketch lists the ids while they are few and only then takes its full
+    ``2 ** log_registers`` bytes, so the usual small group shuffles few bytes.
+    The standard error is about ``1 / sqrt(2 ** log_registers)``, here 0.8%.
+    """
     rows = with_month(current).filter((F.col("movement_type") == "shipment") & F.col("hospital_id").isNotNull())
     return rows.groupBy("productid", "month").agg(
-        F.approx_count_distinct("hospital_id", rsd).cast("long").alias("hospitals_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("hospital_id", log_registers)).cast("long").alias("hospitals_estimate"))
 
 
 def approx_shipment_size_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:

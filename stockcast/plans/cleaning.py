@@ -16,7 +16,7 @@ from stockcast.operators import cleaning as cl
 from stockcast.operators.panel import clean_keys, unpivot_months
 from stockcast.session import output_path
 from stockcast.sources.schemas import BUSINESS_TABLES
-from stockcast.sources.tables import read_raw, write_parquet
+from stockcast.sources.tables import read_raw, table_path, write_parquet
 
 
 def _report(spark: SparkSession, name: str, values: dict) -> None:
@@ -42,6 +42,23 @@ def clean_raw_table(spark: SparkSession, base_dir: str, table: str, num_strategy
     return spark.read.parquet(path)
 
 
+def clean_named_table_job(spark: SparkSession, base_dir: str, table: str = "hospitals", num_strategy: str = "mean",
+                          cat_strategy: str = "drop", ids: tuple[str, ...] = ("hospital_id",)) -> DataFrame:
+    """Clean any table by name, with the columns and types that its file has.
+
+    Missing values are handled from left to right, so a mean counts just the
+    rows that the columns before it kept.  ``ids`` are number columns to leave
+    as they are.  The rows dropped per column are written as a report.
+    """
+    rows = cl.drop_duplicates(cl.normalize_headers(spark.read.parquet(table_path(base_dir, table))))
+    kept, dropped = cl.handle_missing_in_order(rows, num_strategy, cat_strategy, ids)
+    path = output_path(spark, f"{table}_clean")
+    write_parquet(cl.normalize_text(kept), path)
+    report = spark.createDataFrame(list(dropped.items()), "column_name string, rows_dropped long")
+    write_parquet(report.coalesce(1), output_path(spark, f"{table}_clean_report"))
+    return spark.read.parquet(path)
+
+
 def clean_product_parameters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_raw_table(spark, base_dir, "product_parameters")
 

@@ -639,6 +639,12 @@ def _clean_table_sql(table: str) -> str:
             f"SELECT {', '.join(out)} FROM d CROSS JOIN m")
 
 
+CLEAN_HOSPITALS_SQL = f"""
+SELECT hospital_id, {clean("hospital_name")} AS hospital_name, {clean("city")} AS city, {clean("region")} AS region,
+       coalesce(CAST(beds AS DOUBLE), avg(beds) OVER ()) AS beds
+FROM (SELECT DISTINCT * FROM hospitals)
+WHERE hospital_name IS NOT NULL AND city IS NOT NULL AND region IS NOT NULL"""
+
 CLEAN_PRODUCT_PARAMETERS_SQL = _clean_table_sql("product_parameters")
 CLEAN_FINANCIAL_PLAN_SQL = _clean_table_sql("financial_plan")
 CLEAN_MEASURES_TRAIN_SQL = _clean_table_sql("measures_train")

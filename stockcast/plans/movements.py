@@ -80,14 +80,14 @@ def current_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_shipments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed and keep the monthly shipment table revised month by month."""
     paths = stream_feed(spark, base_dir, ("monthly_shipments",))
-    return spark.read.parquet(paths["monthly_shipments"]).select(
+    return st.read_derived(spark, paths["monthly_shipments"]).select(
         "productid", "month", "shipped_units", "returned_units", "net_units", "revenue")
 
 
 def stock_position_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed and keep running month-end stock positions revised per product bucket."""
     paths = stream_feed(spark, base_dir, ("stock_position",))
-    return spark.read.parquet(paths["stock_position"]).select("productid", "month", "net_flow", "position")
+    return st.read_derived(spark, paths["stock_position"]).select("productid", "month", "net_flow", "position")
 
 
 def watermarked_monthly_shipments_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from stockcast.operators import metrics as met
 from stockcast.operators import panel as pan
 from stockcast.plans.panel import panel_rows
 from stockcast.session import STATE_VERSION, output_path
-from stockcast.sources.tables import read_raw, write_parquet
+from stockcast.sources.tables import files_version, read_raw, write_parquet
 
 PANEL_KEY = ["productid", "product_name", "year_month"]
 FACT_SCHEMA = StructType([StructField("productid", StringType()), StructField("product_name", StringType()),
@@ -121,8 +121,13 @@ def apply_measure_batch(spark: SparkSession, root: str, base_dir: str, table: st
 
 
 def panel_refresh_with_test_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The training-year panel first, then the test year merged in as a later batch."""
-    root = output_path(spark, f"panel_refresh/{STATE_VERSION}/{source_tag(base_dir)}")
+    """The training-year panel first, then the test year merged in as a later batch.
+
+    Progress belongs to the files as they are: once one of them has been
+    rewritten, cells already merged may be wrong, and the panel is built anew.
+    """
+    version = files_version(spark, base_dir, ["measures_train", "measures_test", "product_parameters", "financial_plan"])
+    root = output_path(spark, f"panel_refresh/{STATE_VERSION}/{source_tag(f'{base_dir} {version}')}")
     for table in ("measures_train", "measures_test"):
         apply_measure_batch(spark, root, base_dir, table)
     return spark.read.parquet(f"{root}/panel")

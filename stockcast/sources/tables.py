@@ -30,6 +30,13 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, schema: StructType |
     return reader.parquet(table_path(base_dir, name))
 
 
+def files_version(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """A text that changes whenever a file of the named tables is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(base_dir, n) for n in names])
+    one = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return "{} {}".format(*files.agg(F.count("*"), F.sum(one)).first())
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              date_columns: list[str] | None = None, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Read a headed CSV file.

@@ -12,7 +12,9 @@ Derived tables are revised per batch: only the partitions (months, or
 buckets of products) that the batch touches, including the partitions of
 the revisions it supersedes, are recomputed, from the movements that have a
 revision in those partitions, and replaced with a dynamic partition
-overwrite.
+overwrite.  That replaces only partitions which receive rows, so one that a
+correction empties gets a single row marked as not ``present``;
+:func:`read_derived` leaves such rows out.
 """
 
 from __future__ import annotations
@@ -50,6 +52,11 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return mv.latest_revisions(log)
 
 
+def read_derived(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a derived table."""
+    return spark.read.parquet(path).filter("present").drop("present")
+
+
 @dataclass
 class Derived:
     """A table kept current from the resolved movements.
@@ -103,8 +110,8 @@ class MovementSink:
             feeding = everything.withColumn(d.partition, d.key_of()).join(keys, d.partition, "left_semi").select(
                 "movement_id").distinct()
             current = mv.latest_revisions(everything.join(feeding, "movement_id", "left_semi"))
-            rows = d.build(current)
-            revised = rows.join(keys, d.partition, "left_semi")
+            rows = d.build(current).withColumn("present", F.lit(True))
+            revised = keys.filter(F.col(d.partition).isNotNull()).join(rows, d.partition, "left").fillna(False, ["present"])
             (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(d.partition).parquet(d.path))
 

@@ -56,6 +56,7 @@ CASES = [
     (cleaning.impute_mode_job, ref.IMPUTE_MODE_SQL),
     (cleaning.iqr_cap_job, ref.IQR_CAP_SQL),
     (cleaning.iqr_remove_job, ref.IQR_REMOVE_SQL),
+    (cleaning.clean_named_table_job, ref.CLEAN_HOSPITALS_SQL),
     (cleaning.clean_product_parameters_job, ref.CLEAN_PRODUCT_PARAMETERS_SQL),
     (cleaning.clean_financial_plan_job, ref.CLEAN_FINANCIAL_PLAN_SQL),
     (cleaning.clean_measures_train_job, ref.CLEAN_MEASURES_TRAIN_SQL),

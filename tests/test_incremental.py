@@ -51,7 +51,7 @@ def test_stream_survives_restart_and_replay(spark, tables_small, feed_parts):
     batch = movements.current_rows(spark, tables_small)
     _same(st.read_current(spark, table).select(*mv.COLUMNS), batch.select(*mv.COLUMNS))
     expected = mv.monthly_shipments(batch)
-    got = spark.read.parquet(os.path.join(out, "monthly")).select(*expected.columns)
+    got = st.read_derived(spark, os.path.join(out, "monthly")).select(*expected.columns)
     _same(got, expected)
 
 

@@ -12,8 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockcast.operators import analytics as an
+from stockcast.operators import cleaning as cl
+from stockcast.operators import movements as mv
 from stockcast.plans import movements
 from stockcast.plans import panel as panel_jobs
+from stockcast.plans import refresh
 from stockcast.sources.tables import write_parquet
 from stockcast.streaming import movements as st
 
@@ -98,3 +101,49 @@ def test_abc_shares_equal_a_plain_running_sum(spark, tmp_path, ranges):
     assert {r["productid"]: r["prior_share"] for r in shares} == pytest.approx(expected)
     classes = {r["productid"]: r["abc_class"] for r in an.abc_classification(stored).collect()}
     assert len(classes) == 3000 and all(classes[k] == ("A" if s < 0.8 else "B" if s < 0.95 else "C") for k, s in expected.items())
+
+
+def test_month_that_a_correction_empties_is_gone(spark, tables_small, tmp_path):
+    # made-up shipment of March that a later revision moves to April
+    schema = pq.read_schema(f"{tables_small}/stock_movements.parquet")
+    (tmp_path / "feed").mkdir()
+    monthly = st.monthly_shipments_table(f"{tmp_path}/monthly")
+    for revision, day in enumerate([datetime(2025, 3, 5), datetime(2025, 4, 5)]):
+        row = {"movement_id": 1, "revision": revision, "productid": "p1", "movement_type": "shipment", "quantity": 5.0, "event_time": day, "loaded_at": day}
+        pq.write_table(pa.Table.from_pylist([row], schema=schema), f"{tmp_path}/feed/{revision}.parquet")
+        st.run_movement_stream(spark, f"{tmp_path}/feed", f"{tmp_path}/current", f"{tmp_path}/state", [monthly])
+        assert [r["month"].month for r in st.read_derived(spark, f"{tmp_path}/monthly").collect()] == [day.month]
+
+
+def test_hot_product_is_checked_in_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    # made-up movements: all of one product, with a quantity that is not allowed and no hospital
+    rows = spark.range(400).selectExpr("id movement_id", "0 revision", "'p1' productid", "'receipt' movement_type",
+                                       "cast(null as bigint) hospital_id", "-1D quantity")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = mv.quarantine(rows, spark.sql("select 'P1' ProductID"), spark.sql("select 1L hospital_id"))
+        tasks = found.groupBy(F.spark_partition_id().alias("task"), "reason").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["reason"] for r in tasks} == {"bad_quantity"} and sum(r["count"] for r in tasks) == 400
+    assert len(tasks) > 1
+
+
+def test_missing_values_from_left_to_right(spark):
+    rows = spark.createDataFrame([(1, 1.0, "x", 10), (2, 3.0, None, 90), (3, None, "y", None), (4, None, "x", 20)], "id long, a double, t string, b int")
+    kept, dropped = cl.handle_missing_in_order(rows, "mean", "drop", ids=("id",))
+    assert dropped == {"t": 1}
+    assert sorted(map(tuple, kept.collect())) == [(1, 1.0, "x", 10.0), (3, 2.0, "y", 15.0), (4, 2.0, "x", 20.0)]
+    kept, dropped = cl.handle_missing_in_order(rows, "drop", "mode", ids=("id",))
+    assert dropped == {"a": 2, "b": 0} and [r["t"] for r in kept.orderBy("id").collect()] == ["x", "x"]
+
+
+def test_panel_refresh_takes_in_a_corrected_file(spark, tables_copy):
+    refresh.panel_refresh_with_test_year_job(spark, tables_copy)
+    rename_month(tables_copy, "m202512", "m202601")
+    months = {r[0] for r in refresh.panel_refresh_with_test_year_job(spark, tables_copy).select("year_month").distinct().collect()}
+    assert "202601" in months and "202512" not in months
