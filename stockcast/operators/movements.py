@@ -166,6 +166,36 @@ def expiring_lots(current: DataFrame, horizon_end: date = date(2026, 4, 1),
         "productid", "lot_code", "expires_on", "net_units", (F.col("expires_on") < F.lit(period_end)).alias("expired"))
 
 
+def lot_expiry_projection(current: DataFrame, start: date = date(2026, 1, 1), demand_months: int = 3) -> DataFrame:
+    """Units of each lot in stock that will be used, or expire unsold, at the recent rate of demand.
+
+    From ``start`` on, a product's daily demand (shipments less returns of the
+    ``demand_months`` before) uses up its lots in the order of their expiry.
+    By the expiry of a lot the product has used the smaller of the demand until
+    then and what the lots so far can give.  With S the stock of the lots up to
+    each one and D the demand until its expiry, that is S plus the least D - S
+    so far, if below 0: two running windows, and no loop over lots.
+    """
+    t, day = F.col("movement_type"), F.to_date("event_time")
+    recent = (day >= F.add_months(F.lit(start), -demand_months)) & (day < F.lit(start))
+    demand = F.when(recent & (t == "shipment"), F.col("quantity")).when(recent & (t == "return"), -F.col("quantity"))
+    lots = current.groupBy("productid", "lot_code").agg(
+        F.sum(signed_flow()).alias("net_units"), F.max("expires_on").alias("expires_on"), F.sum(demand).alias("__demand"))
+    days = F.datediff(F.lit(start), F.add_months(F.lit(start), -demand_months))
+    total = F.coalesce(F.sum("__demand").over(Window.partitionBy("productid")), F.lit(0.0))
+    lots = lots.withColumn("daily_demand", F.greatest(total, F.lit(0.0)) / days)
+    lots = lots.filter(F.col("lot_code").isNotNull() & (F.col("net_units") > 0) & (F.col("expires_on") >= F.lit(start)))
+    order = Window.partitionBy("productid").orderBy("expires_on", "lot_code")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.col("daily_demand") * (F.datediff("expires_on", F.lit(start)) + 1)
+    lots = lots.withColumn("__stock", F.sum("net_units").over(so_far)).withColumn("__spare", until - F.col("__stock"))
+    lots = lots.withColumn("__used", F.col("__stock") + F.least(F.lit(0.0), F.min("__spare").over(so_far)))
+    used = F.col("__used") - F.lag("__used", 1, 0.0).over(order)
+    return lots.withColumn("used_units", used).select(
+        "productid", "lot_code", "expires_on", "net_units", "daily_demand", "used_units",
+        (F.col("net_units") - F.col("used_units")).alias("unsold_units"))
+
+
 def product_hospital_concentration(current: DataFrame) -> DataFrame:
     """Buying hospitals per product and the share of the top one (smallest id on ties)."""
     t, q = F.col("movement_type"), F.col("quantity")

@@ -781,6 +781,31 @@ lots AS (SELECT productid, lot_code, sum({_FLOW}) AS net_units, max(expires_on)
 SELECT productid, lot_code, expires_on, net_units, expires_on < DATE '2026-01-01' AS expired
 FROM lots WHERE net_units > 0 AND expires_on < DATE '2026-04-01'""")
 
+# Lots are used up one after another, stated as the recursion that it is.
+LOT_EXPIRY_PROJECTION_SQL = "WITH RECURSIVE" + _with(CURRENT_CTE + f""",
+demand AS (
+    SELECT productid, greatest(0, sum(CASE WHEN movement_type = 'shipment' THEN quantity ELSE -quantity END)) / 92 AS daily
+    FROM cur WHERE movement_type IN ('shipment', 'return')
+      AND event_time >= DATE '2025-10-01' AND event_time < DATE '2026-01-01' GROUP BY productid
+),
+lots AS (SELECT productid, lot_code, sum({_FLOW}) AS net_units, max(expires_on) AS expires_on
+         FROM cur WHERE lot_code IS NOT NULL GROUP BY productid, lot_code),
+ranked AS (
+    SELECT l.*, coalesce(d.daily, 0) AS daily, date_diff('day', DATE '2026-01-01', l.expires_on) + 1 AS days,
+           row_number() OVER (PARTITION BY l.productid ORDER BY l.expires_on, l.lot_code) AS rn
+    FROM lots l LEFT JOIN demand d ON l.productid IS NOT DISTINCT FROM d.productid
+    WHERE l.net_units > 0 AND l.expires_on >= DATE '2026-01-01'
+),
+steps AS (
+    SELECT *, least(net_units, daily * days) AS used, least(net_units, daily * days) AS before FROM ranked WHERE rn = 1
+    UNION ALL
+    SELECT r.*, greatest(0, least(r.net_units, r.daily * r.days - s.before)),
+           s.before + greatest(0, least(r.net_units, r.daily * r.days - s.before))
+    FROM steps s JOIN ranked r ON r.productid IS NOT DISTINCT FROM s.productid AND r.rn = s.rn + 1
+)""", """
+SELECT productid, lot_code, expires_on, net_units, daily AS daily_demand, used AS used_units, net_units - used AS unsold_units
+FROM steps""").removeprefix("WITH")
+
 PRODUCT_HOSPITAL_CONCENTRATION_SQL = _with(CURRENT_CTE + """,
 pairs AS (
     SELECT productid, hospital_id,

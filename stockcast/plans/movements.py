@@ -147,6 +147,11 @@ def expiring_lots_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mv.expiring_lots(current_rows(spark, base_dir))
 
 
+def lot_expiry_projection_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which lots in stock at the end of 2025 will expire unsold, and how many units."""
+    return mv.lot_expiry_projection(current_rows(spark, base_dir))
+
+
 def product_hospital_concentration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mv.product_hospital_concentration(current_rows(spark, base_dir))
 

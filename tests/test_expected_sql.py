@@ -75,6 +75,7 @@ CASES = [
     (movements.reconcile_feed_vs_measures_job, ref.RECONCILE_FEED_VS_MEASURES_SQL),
     (movements.monthly_writeoffs_job, ref.MONTHLY_WRITEOFFS_SQL),
     (movements.expiring_lots_job, ref.EXPIRING_LOTS_SQL),
+    (movements.lot_expiry_projection_job, ref.LOT_EXPIRY_PROJECTION_SQL),
     (movements.product_hospital_concentration_job, ref.PRODUCT_HOSPITAL_CONCENTRATION_SQL),
     (movements.stock_cover_forecast_job, ref.STOCK_COVER_FORECAST_SQL),
     (backtest.forecast_bias_job, ref.FORECAST_BIAS_SQL),
