@@ -111,6 +111,37 @@ def _single_row(df: DataFrame, aggs: list[Column]) -> dict:
     return row.asDict() if row is not None else {}
 
 
+# Columns with fewer values are judged whole; the sketch below is exact to one in SKETCH ranks.
+WHOLE_VALUES, SKETCH = 100_000, 10_000
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], fractions: list[float], whole: int = WHOLE_VALUES,
+                    sketch: int = SKETCH) -> tuple[int, dict[str, list[float] | None]]:
+    """The number of rows, and the exact interpolated quantiles of each column, None for one without values.
+
+    A sketch of bounded size first brackets each quantile.  Values outside a
+    bracket are then moved to its edges, which leaves the quantile as it is, so
+    the exact aggregate keeps only the distinct values inside: a few in
+    ``sketch`` of a large column.  ``whole`` must be ten times ``sketch`` at least.
+    """
+    if not columns:
+        return df.count(), {}
+    edges = F.array(*[F.lit(min(1.0, max(0.0, f + d / sketch))) for f in fractions for d in (-3, 3)])
+    seen = df.agg(F.count(F.lit(1)).alias("rows"), *[a for i, c in enumerate(columns) for a in (
+        F.count(c).alias(f"n{i}"), F.percentile_approx(F.col(c).cast("double"), edges, sketch).alias(f"e{i}"))]).first()
+    exact = []
+    for i, c in enumerate(columns):
+        for k, f in enumerate(fractions):
+            value = F.col(c).cast("double")
+            if seen[f"n{i}"] >= whole:
+                low, high = seen[f"e{i}"][2 * k: 2 * k + 2]
+                value = F.when(value.isNotNull(), F.greatest(F.lit(low), F.least(F.lit(high), value)))
+            exact.append(F.percentile(value, F.lit(f)).alias(f"q{i}_{k}"))
+    row = df.agg(*exact).first()
+    return seen["rows"], {c: [row[f"q{i}_{k}"] for k in range(len(fractions))] if seen[f"n{i}"] else None
+                          for i, c in enumerate(columns)}
+
+
 def column_statistics(df: DataFrame, columns: list[str], statistic: str) -> dict:
     """One statistic of the non-null values of each column; None for a column without any.
 
@@ -123,12 +154,13 @@ def column_statistics(df: DataFrame, columns: list[str], statistic: str) -> dict
     if not columns:
         return {}
     makers = {
-        "median": lambda c: F.median(c),
         "mean": lambda c: F.avg(c),
         "approx_median": lambda c: F.percentile_approx(c, 0.5, 10000),
     }
     if statistic == "mode":
         return most_frequent(df, columns)
+    if statistic == "median":
+        return {c: q[0] if q else None for c, q in exact_quantiles(df, columns, [0.5])[1].items()}
     if statistic in makers:
         return _single_row(df, [makers[statistic](F.col(c)).alias(c) for c in columns])
     raise ValueError(f"unknown statistic {statistic!r}")
@@ -246,19 +278,16 @@ def normalize_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return df.withColumns({c: clean_text(F.col(c)) for c in columns}) if columns else df
 
 
+def _widened(quartiles: list[float] | None, factor: float) -> tuple:
+    if quartiles is None:
+        return None, None
+    low, high = quartiles
+    return low - factor * (high - low), high + factor * (high - low)
+
+
 def quartile_bounds(df: DataFrame, columns: list[str], factor: float = 1.5) -> dict[str, tuple]:
     """Exact interpolated first and third quartiles of each column, widened by ``factor`` IQRs."""
-    row = _single_row(df, [F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in columns])
-    bounds = {}
-    for c in columns:
-        q = row.get(c)
-        if q is None or q[0] is None:
-            bounds[c] = (None, None)
-            continue
-        q1, q3 = q
-        spread = q3 - q1
-        bounds[c] = (q1 - factor * spread, q3 + factor * spread)
-    return bounds
+    return {c: _widened(q, factor) for c, q in exact_quantiles(df, columns, [0.25, 0.75])[1].items()}
 
 
 @dataclass
@@ -274,9 +303,8 @@ def iqr_remove(df: DataFrame, columns: list[str] | None = None, factor: float =
     """Remove outlying rows column by column with the interquartile-range rule.
 
     Each column's quartiles are computed on the rows that survived the columns
-    before it, so the columns run in turn: one aggregate per column returns
-    the row count, which gives the previous column's removals, and the new
-    bounds.  Rows with a null in the judged column are removed too.
+    before it, so the columns run in turn; each column's aggregates also return
+    the row count, which gives the previous column's removals.  Rows with a null in the judged column are removed too.
     """
     columns = numeric_columns(df) if columns is None else columns
     current = df
@@ -285,22 +313,12 @@ def iqr_remove(df: DataFrame, columns: list[str] | None = None, factor: float =
     previous_rows = None
     previous_col = None
     for c in columns:
-        row = _single_row(current, [
-            F.count(F.lit(1)).alias("n"),
-            F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-        ])
+        rows, quartiles = exact_quantiles(current, [c], [0.25, 0.75])
         if previous_col is not None:
-            removed[previous_col] = previous_rows - row["n"]
-        q = row.get("q")
-        if q is None or q[0] is None:
-            lo = hi = None
-            current = current.filter(F.lit(False))
-        else:
-            spread = q[1] - q[0]
-            lo, hi = q[0] - factor * spread, q[1] + factor * spread
-            current = current.filter(F.col(c).between(F.lit(lo), F.lit(hi)))
-        bounds[c] = (lo, hi)
-        previous_rows, previous_col = row["n"], c
+            removed[previous_col] = previous_rows - rows
+        lo, hi = bounds[c] = _widened(quartiles[c], factor)
+        current = current.filter(F.lit(False) if lo is None else F.col(c).between(F.lit(lo), F.lit(hi)))
+        previous_rows, previous_col = rows, c
     if previous_col is not None:
         removed[previous_col] = previous_rows - current.count()
     return IqrRemoval(current, removed, bounds)

@@ -128,10 +128,12 @@ def fit(train: DataFrame, holdout_months: int = 4, candidates: list[tuple[float,
     return candidates[best], full[best]
 
 
-def learned_forecast(features: DataFrame, train_start: date = date(2023, 12, 1),
+def learned_forecast(rows: DataFrame, train_start: date = date(2023, 12, 1),
                      train_end: date = date(2024, 12, 31), test_year: int = 2025):
-    """Fit on the training months and predict every row of the test year from its own features."""
-    rows = model_inputs(features)
+    """Fit on the training months and predict every row of the test year from its own features.
+
+    ``rows`` holds :func:`model_inputs`; it is read several times, so pass a stored table.
+    """
     weights, train_mape = fit(rows.filter(F.col("date").between(F.lit(train_start), F.lit(train_end))))
     test = rows.filter(F.year("date") == test_year)
     predictions = test.select("productid", "date", blend(weights).alias("predicted_sales"),
@@ -140,8 +142,10 @@ def learned_forecast(features: DataFrame, train_start: date = date(2023, 12, 1),
 
 
 def learned_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit, write the fitted weights as the model table, write the 2025 predictions and return them."""
-    weights, train_mape, predictions = learned_forecast(feature_rows(spark, base_dir))
+    """Write the model's inputs, fit, write the fitted weights and the 2025 predictions, and return the latter."""
+    inputs = output_path(spark, "learned_demand_inputs")
+    write_parquet(model_inputs(feature_rows(spark, base_dir)), inputs)
+    weights, train_mape, predictions = learned_forecast(spark.read.parquet(inputs))
     model = spark.createDataFrame([tuple(weights) + (None if train_mape is None else train_mape * 100,)],
                                   "weight_sales_lag_1 double, weight_sales_roll_mean_3 double, "
                                   "weight_sales_roll_mean_6 double, weight_sales_lag_12 double, train_mape double")

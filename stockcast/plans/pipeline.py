@@ -38,23 +38,34 @@ def _stage(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str
     return spark.read.parquet(path).select(*df.columns)
 
 
+def metrics_stage(spark: SparkSession, base_dir: str, prefix: str) -> DataFrame:
+    """Write the panel, the rows of products with repeated months, and the metrics of all others."""
+    panel = _stage(spark, panel_rows(spark, base_dir), f"{prefix}/panel")
+    good, rejected = met.split_repeated_dates(trim_panel(panel))
+    write_parquet(rejected, output_path(spark, f"{prefix}/panel_metrics_rejects"))
+    return _stage(spark, met.add_derived_metrics(good), f"{prefix}/panel_metrics")
+
+
+def score_stage(spark: SparkSession, metrics: DataFrame, prefix: str) -> dict[str, DataFrame]:
+    """Write the predictions of all backtest runs and their scores."""
+    preds = _stage(spark, bt.all_predictions(metrics.select(bt.KEY, bt.DATE, bt.TARGET)),
+                   f"{prefix}/predictions", ["Model"])
+    return {
+        "predictions": preds,
+        "horizon_mape": _stage(spark, bt.horizon_mape(preds), f"{prefix}/horizon_mape", ["Model"]),
+        "product_mape": _stage(spark, bt.product_mape(preds), f"{prefix}/product_mape", ["Model"]),
+        "summary": _stage(spark, bt.summary(spark, preds), f"{prefix}/summary"),
+    }
+
+
 def raw_to_scores(spark: SparkSession, base_dir: str, prefix: str = "scores") -> dict[str, DataFrame]:
     """Run every stage from the raw tables to the backtest scores; returns the written tables."""
     for table in ("product_parameters", "financial_plan", "measures_train", "measures_test"):
         clean_raw_table(spark, base_dir, table)
-    panel = _stage(spark, panel_rows(spark, base_dir), f"{prefix}/panel")
-    good, rejected = met.split_repeated_dates(trim_panel(panel))
-    write_parquet(rejected, output_path(spark, f"{prefix}/panel_metrics_rejects"))
-    metrics = _stage(spark, met.add_derived_metrics(good), f"{prefix}/panel_metrics")
+    metrics = metrics_stage(spark, base_dir, prefix)
     features = _stage(spark, feat.feature_table(metrics), f"{prefix}/feature_table")
     write_parquet(rows_per_product(features), output_path(spark, f"{prefix}/rows_per_product"))
-    preds = _stage(spark, bt.all_predictions(metrics.select(bt.KEY, bt.DATE, bt.TARGET)),
-                   f"{prefix}/predictions", ["Model"])
-    horizon = _stage(spark, bt.horizon_mape(preds), f"{prefix}/horizon_mape", ["Model"])
-    product = _stage(spark, bt.product_mape(preds), f"{prefix}/product_mape", ["Model"])
-    summary = _stage(spark, bt.summary(spark, preds), f"{prefix}/summary")
-    return {"panel": panel, "panel_metrics": metrics, "feature_table": features, "predictions": preds,
-            "horizon_mape": horizon, "product_mape": product, "summary": summary}
+    return {"panel_metrics": metrics, "feature_table": features, **score_stage(spark, metrics, prefix)}
 
 
 def raw_to_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,8 +119,8 @@ def export_backtest_csv(spark: SparkSession, predictions: DataFrame, horizon: Da
 
 
 def backtest_csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the backtest results of the full job as CSV files and list them."""
-    tables = raw_to_scores(spark, base_dir, prefix="export")
+    """Run all backtests, export their results as CSV files and list them."""
+    tables = score_stage(spark, metrics_stage(spark, base_dir, "export"), "export")
     out_dir = output_path(spark, "backtest_csv")
     return export_backtest_csv(spark, tables["predictions"], tables["horizon_mape"], tables["product_mape"],
                                tables["summary"], out_dir)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -144,27 +144,51 @@ def _add_month(d: date, n: int = 1) -> date:
     return date(d.year + m // 12, m % 12 + 1, 1)
 
 
-def new_feature_rows(spark: SparkSession, panel: DataFrame, month: date) -> tuple[DataFrame, DataFrame]:
+# Rows of a product before a new one that its metrics and features look at: a
+# year of lags, and as many rows for the trailing sums.  With that many there,
+# the product has also left the months that feature tables skip at its start.
+STATE_ROWS = 12
+
+
+def _state_path(root: str, label: str) -> str:
+    return f"{root}/recent/{label}"
+
+
+def recent_rows(panel: DataFrame) -> DataFrame:
+    """What later months need of the panel so far: each product's last rows.
+
+    ``rejected`` marks products that have had two rows in one month; of those
+    a single row stays, to remember them by.
+    """
+    product = Window.partitionBy("productid")
+    rows = panel if "rejected" in panel.columns else panel.withColumn("rejected", F.lit(False))
+    rows = rows.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("productid", "date")))
+    rows = rows.withColumn("rejected", F.max(F.col("rejected") | (F.col("__n") > 1)).over(product))
+    rows = rows.withColumn("__age", F.row_number().over(product.orderBy(F.desc("date")))).drop("__n")
+    return rows.filter(F.col("__age") <= F.when(F.col("rejected"), 1).otherwise(STATE_ROWS)).drop("__age")
+
+
+def new_feature_rows(recent: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Feature rows a new month adds, and the products the month newly rejects.
 
-    Products with a row in ``month`` get their features recomputed from
-    their own history (at most a few dozen rows each); only rows after the
-    product's previous latest date are new: the month itself and any gap
-    months before it.  A product whose new month repeats a date is rejected
-    from then on, so its earlier rows must go.
+    ``recent`` is the state left by the month before (see :func:`recent_rows`)
+    and ``arrived`` the panel's rows of the new month; nothing older is read.
+    New are the rows after a product's previous latest date: the month itself
+    and any gap months before it.  A product whose new month repeats a date is
+    rejected from then on, so its earlier rows must go.
     """
-    good, rejected = met.split_repeated_dates(panel.filter(F.col("date") <= F.lit(month)))
-    touched = good.filter(F.col("date") == F.lit(month)).select("productid").distinct()
-    history = met.add_derived_metrics(good.join(touched, "productid", "left_semi"))
-    previous = good.filter(F.col("date") < F.lit(month)).groupBy("productid").agg(F.max("date").alias("__prev"))
-    rows = feat.feature_table(history).join(previous, "productid", "left").filter(
+    known = recent.filter("rejected").select("productid")
+    arrived = arrived.join(known, "productid", "left_anti")
+    good, rejected = met.split_repeated_dates(arrived)
+    history = recent.join(good.select("productid"), "productid", "left_semi").drop("rejected")
+    previous = history.groupBy("productid").agg(F.max("date").alias("__prev"))
+    rows = feat.feature_table(met.add_derived_metrics(history.unionByName(good))).join(previous, "productid", "left").filter(
         F.col("__prev").isNull() | (F.col("date") > F.col("__prev"))).drop("__prev")
-    newly_rejected = rejected.filter(F.col("date") == F.lit(month)).select("productid").distinct()
-    return rows, newly_rejected
+    return rows, rejected.select("productid").distinct()
 
 
 def apply_feature_month(spark: SparkSession, root: str, panel: DataFrame, month: date) -> None:
-    """Add one month to the feature table unless it was processed before.
+    """Add one month to the feature table, and to the state, unless it was processed before.
 
     The month's new rows are computed once and staged.  In the common case
     they all fall in the new month and no product is newly rejected, so the
@@ -176,7 +200,9 @@ def apply_feature_month(spark: SparkSession, root: str, panel: DataFrame, month:
     if log.done(label):
         return
     path, stage = f"{root}/features", f"{root}/_staging/{label}"
-    fresh, dropped = new_feature_rows(spark, panel, month)
+    recent = spark.read.parquet(_state_path(root, _month_label(_add_month(month, -1))))
+    arrived = panel.filter(F.col("year_month") == label)
+    fresh, dropped = new_feature_rows(recent, arrived)
     # New rows and newly rejected products are staged together in one job.
     marked = fresh.withColumn("__dropped", F.lit(False)).unionByName(
         dropped.withColumn("__dropped", F.lit(True)), allowMissingColumns=True)
@@ -199,6 +225,7 @@ def apply_feature_month(spark: SparkSession, root: str, panel: DataFrame, month:
                 .join(rows.select("productid", "date"), ["productid", "date"], "left_anti"))
         _swap_partitions(spark, keep.unionByName(rows), path, f"{stage}/merged", "year_month")
     _remove(spark, stage)
+    write_parquet(recent_rows(recent.unionByName(arrived.withColumn("rejected", F.lit(False)))), _state_path(root, label))
     log.record(label)
 
 
@@ -213,23 +240,26 @@ def start_feature_table(spark: SparkSession, root: str, panel: DataFrame, throug
     log = BatchLog(spark, root)
     if log.done("start"):
         return
-    good, _ = met.split_repeated_dates(panel.filter(F.col("date") <= F.lit(through)))
+    known = panel.filter(F.col("date") <= F.lit(through))
+    good, _ = met.split_repeated_dates(known)
     table = feat.feature_table(met.add_derived_metrics(good))
     write_parquet(table, f"{root}/features", ["year_month"])
+    write_parquet(recent_rows(known), _state_path(root, _month_label(through)))
     log.record("start")
 
 
 def feature_refresh_by_month(spark: SparkSession, base_dir: str, root: str, start_through: date,
                              months: list[date]) -> DataFrame:
-    """Start the feature table at ``start_through``, then add ``months`` in order.
+    """Start the feature table at ``start_through``, then add ``months``, which follow it without a gap.
 
-    The trimmed panel is written once per run under ``root`` and every month
-    reads it back with a pushed-down date filter, instead of rebuilding the
-    panel from the raw files twelve times.
+    The trimmed panel is written once per run under ``root``, by month.  Each
+    month then reads its own partition and the last rows of every product that
+    the month before left, never the history.
     """
     staged = f"{root}/panel_input"
-    write_parquet(pan.trim_panel(panel_rows(spark, base_dir)), staged)
-    panel = spark.read.parquet(staged)
+    rows = pan.trim_panel(panel_rows(spark, base_dir))
+    write_parquet(rows, staged, ["year_month"])
+    panel = read_partitioned(spark, staged, rows)
     start_feature_table(spark, root, panel, start_through)
     for m in months:
         apply_feature_month(spark, root, panel, m)

@@ -174,3 +174,8 @@ def test_watermark_drops_rows_of_closed_months(spark, tables_small):
     months = {r.month.month for r in got.select("month").distinct().collect()}
     assert 1 not in months
     assert 3 in months
+
+
+def test_feature_months_need_only_recent_rows(spark, tables_odd):
+    """Repeated months, gaps and late starts give the same table as a full build."""
+    _same(refresh.feature_refresh_by_month_job(spark, tables_odd), panel.feature_rows(spark, tables_odd))

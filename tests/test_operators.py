@@ -218,3 +218,15 @@ def test_profile_counts(spark):
     rows = {r.column_name: r for r in cl.profile(df, "t").collect()}
     assert rows["a"].data_type == "bigint" and rows["a"].non_null == 2 and rows["b"].nulls == 2
     assert rows["b"].position == 2 and rows["a"].rows == 3
+
+
+def test_quantiles_of_large_columns_are_exact(spark):
+    # small limits, so that the sketch brackets a few values of 3000; heavy ties, nulls and an empty column
+    rows = spark.range(3000).select(
+        ((F.col("id") * 7919) % 3000 / 7.0).alias("spread"), F.when(F.col("id") % 3 > 0, F.floor(F.sqrt("id"))).alias("ties"),
+        F.lit(None).cast("double").alias("none"))
+    count, got = cl.exact_quantiles(rows, ["spread", "ties", "none"], [0.25, 0.5, 0.75], whole=1000, sketch=100)
+    frame = rows.toPandas()
+    assert count == 3000 and got.pop("none") is None
+    for column, values in got.items():
+        assert values == pytest.approx(frame[column].quantile([0.25, 0.5, 0.75]).tolist(), abs=1e-12)
