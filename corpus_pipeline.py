@@ -34,12 +34,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources stand in the target weights."""
-    return mixing.repeat_by_mix(docs, jobs.SOURCE_WEIGHTS)
+    return mixing.repeat_by_mix(docs, jobs.SOURCE_WEIGHTS, copy_col="copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=2)
+    """Place the documents' tokens in training sequences.
+
+    The rows hold the tokens themselves, as earlier stages have changed the texts.
+    """
+    return packing.pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=2, with_ids=True, copy_col="copy")
 
 
 STAGES = [

@@ -114,11 +114,12 @@ def mix_documents(docs: DataFrame, weights: list[float], epochs: float = 1.5, mo
     return mix, report
 
 
-def repeat_by_mix(docs: DataFrame, weights: list[float], **options) -> DataFrame:
+def repeat_by_mix(docs: DataFrame, weights: list[float], copy_col: str | None = None, **options) -> DataFrame:
     """The documents as often as the mix takes them, whole and with all their columns.
 
     A document that the mix takes in part stays if at least half of it is taken.
     Texts without words are not taken.  Rows that share an id are repeated alike.
+    ``copy_col`` names a column to add that numbers each row's copies from 0.
     """
     id_col = options.get("id_col", "doc_id")
     _, report = mix_documents(docs, weights, **options)
@@ -126,4 +127,5 @@ def repeat_by_mix(docs: DataFrame, weights: list[float], **options) -> DataFrame
         F.floor(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1)) + 0.5).cast("int").alias("_times")).where("_times > 0")
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(id_col).alias("_key"))
     rows = rows.join(times, rows["_key"].eqNullSafe(times["_id"]))
-    return replace_columns(rows.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("_times")))), "_row")
+    copies = rows.select("_row", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("_copy"))
+    return replace_columns(copies, "_row", **({copy_col: F.col("_copy")} if copy_col else {}))

@@ -57,7 +57,8 @@ def sum_of_squares_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
-                 id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False,
+                 copy_col: str | None = None) -> DataFrame:
     """Tokenise each document, append ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
     Only a longer document is cut; its first piece takes what is left over, so
@@ -65,14 +66,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     (ids before it), ``length``, ``ids_crc32`` of its little-endian 32-bit ids
     and, with ``with_ids``, those bytes as ``token_ids``.  A null or empty text
     is the end id alone; null and repeated document ids are kept as they are.
+    ``copy_col`` names a column that tells rows with one id apart; it follows the id.
     """
-    key_type = docs.schema[id_col].dataType.simpleString()
+    keys = [id_col, copy_col] if copy_col else [id_col]
+    key_types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keys)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path).encode, end_id.to_bytes(ID_BYTES, "little")
         for batch in batches:
             rows: list[tuple] = []
-            for i, ids in enumerate(encode(s.as_py() for s in batch.column(1))):
+            for i, ids in enumerate(encode(s.as_py() for s in batch.column(len(keys)))):
                 ids += end
                 n = len(ids) // ID_BYTES
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
@@ -80,15 +83,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
                     part = ids[a * ID_BYTES: b * ID_BYTES]
                     rows.append((i, k, a, b - a, zlib.crc32(part), part if with_ids else None))
             which, piece, start, length, crc, part = zip(*rows, strict=True) if rows else [()] * 6
-            columns = [batch.column(0).take(pa.array(which, pa.int64())), pa.array(piece, pa.int32()),
+            which = pa.array(which, pa.int64())
+            columns = [*(c.take(which) for c in batch.columns[: len(keys)]), pa.array(piece, pa.int32()),
                        *(pa.array(x, pa.int64()) for x in (start, length, crc))]
-            names = [id_col, "piece", "start", "length", "ids_crc32"]
+            names = [*keys, "piece", "start", "length", "ids_crc32"]
             if with_ids:
                 columns, names = [*columns, pa.array(part, pa.binary())], [*names, "token_ids"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = f"`{id_col}` {key_type}, piece int, start long, length long, ids_crc32 long"
-    return docs.select(id_col, text_col).mapInArrow(cut, schema + ", token_ids binary" * with_ids)
+    schema = f"{key_types}, piece int, start long, length long, ids_crc32 long"
+    return docs.select(*keys, text_col).mapInArrow(cut, schema + ", token_ids binary" * with_ids)
 
 
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFrame:
@@ -117,11 +121,13 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFra
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False,
+                   copy_col: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of ``capacity`` ids as the rule can.
 
     One row per piece as in :func:`token_pieces`, with ``sequence_id`` and
     ``offset``.  An empty table gives an empty result.
     """
     groups = max(1, -(-docs.count() // GROUP_DOCUMENTS))
-    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col, with_ids), groups, capacity)
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col, with_ids, copy_col)
+    return pack_pieces(pieces, groups, capacity)

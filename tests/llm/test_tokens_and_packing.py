@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stockcast.llm import packing, token_store
 from stockcast.llm.frames import new_folder
 from stockcast.llm.tokens import encoder
+from tests.llm.conftest import made_up_text
 
 
 def plain_ids(path: str, text: str | None, end: int) -> list[int]:
@@ -82,6 +85,20 @@ def test_pack_documents_keeps_every_token(odd_docs, no_docs, byte_tokenizer):
     assert packing.pack_documents(no_docs, byte_tokenizer).count() == 0
 
 
+def test_packed_rows_hold_every_copy_of_the_mixed_texts(spark, byte_tokenizer):
+    rng = random.Random(8)
+    rows = [(i, made_up_text(rng, 1500), f"s{i % 3}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").cache()
+    copies = Counter(r["doc_id"] for r in mixed.collect())
+    found = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, mixed, "").collect():
+        found[r["doc_id"], r["copy"]].append((r["piece"], bytes(r["token_ids"])))
+    assert max(copies.values()) > 1 and found.keys() == {(i, k) for i, n in copies.items() for k in range(n)}
+    for (i, _), pieces in found.items():
+        assert b"".join(ids for _, ids in sorted(pieces)) == np.array(plain_ids(byte_tokenizer, rows[i][1], 2), "<u4").tobytes()
+
+
 def test_token_store_returns_what_was_written(spark, odd_docs, no_docs, word_tokenizer):
     folder = new_folder(spark, "tokens")
     token_store.write_store(odd_docs, folder, word_tokenizer, end_id=1)
