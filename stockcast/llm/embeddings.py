@@ -9,6 +9,7 @@ bound leaves open are computed exactly.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ MISS = 1e-6
 BUCKET_VECTORS = 256  # the bands' width is chosen for buckets of about this size
 BLOCK_VECTORS = 2048  # larger buckets are compared in blocks of this size, in tasks of their own
 BOUND = 6.0  # standard errors of the estimate
+LONG = 4096  # longer vectors are compared exactly, as a rotation of all their coordinates takes too much memory
 
 
 def band_plan(vectors: int, threshold: float) -> tuple[int, int]:
@@ -37,23 +39,23 @@ def band_plan(vectors: int, threshold: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISS) / math.log1p(-same))
 
 
-def rotations(dimensions: int, count: int, seed: int = 7) -> np.ndarray:
-    """Random orthogonal matrices, one below the other."""
+@functools.lru_cache(maxsize=4)
+def rotations(dimensions: int, rows: int, seed: int = 7) -> np.ndarray:
+    """The first rows of random orthogonal matrices that lie one below the other."""
     rng = np.random.default_rng(seed)
-    return np.concatenate([np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0] for _ in range(count)])
+    sizes = [min(dimensions, rows - at) for at in range(0, rows, dimensions)]
+    return np.concatenate([np.linalg.qr(rng.standard_normal((dimensions, k)))[0].T for k in sizes])
 
 
-def _unit(vectors: list, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors can be compared, and those in double precision at length 1."""
-    fits = [v is not None and len(v) == dimensions and None not in v for v in vectors]
-    x = np.array([v for v, ok in zip(vectors, fits, strict=True) if ok], np.float64).reshape(-1, dimensions)
+def _unit(vector: list | None) -> bytes | None:
+    """A vector in double precision at length 1; None if it cannot be compared."""
+    if not vector or None in vector:
+        return None
+    x = np.array(vector, np.float64)
     with np.errstate(all="ignore"):
-        x = x / np.abs(x).max(1, keepdims=True, initial=0)  # no overflow of the squares
-        x = x / np.sqrt((x * x).sum(1, keepdims=True))
-    good = np.isfinite(x).all(1)
-    fits = np.array(fits, bool)
-    fits[fits] = good
-    return fits, x[good]
+        x = x / np.abs(x).max()  # no overflow of the squares
+        x = x / np.sqrt((x * x).sum())
+    return x.tobytes() if np.isfinite(x).all() else None
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, rotation: np.ndarray, threshold: float) -> np.ndarray:
@@ -80,58 +82,62 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, id_col: str = "
 
     Returns a row per vector: its id, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable, itself included) and
-    ``kept`` (whether it has that id).  Vectors that are null, zero or of another
-    length than the first, and those with null or non-finite components, link
-    with nothing.  Equal vectors are compared once and counted as often as they
+    ``kept`` (whether it has that id).  Vectors link with those of their own
+    length only.  Those that are null, empty or zero, and those with null or
+    non-finite components, link with nothing.  Equal vectors are compared once and counted as often as they
     occur; rows that share an id are vectors of their own with one id.
     """
-    first = vectors.where(F.size(vector_col) > 0).select(F.size(vector_col)).first()
-    d = first[0] if first else 1
     kind = vectors.schema[id_col].dataType.simpleString()
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits, x = _unit(batch.column(1).to_pylist(), d)
-            data = iter([v.tobytes() for v in x])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([next(data) if ok else None for ok in fits], pa.binary())], ["id", "unit"])
+            units = [_unit(v.as_py()) for v in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(units, pa.binary())], ["id", "unit"])
 
     rows = stage(vectors.select(id_col, vector_col).mapInArrow(normalise, f"id {kind}, unit binary"), "vectors")
     classes = rows.where("unit is not null").groupBy("unit").agg(F.count("*").alias("copies"), F.min("id").alias("least"))
     classes = stage(classes.withColumn("class", F.monotonically_increasing_id()), "vectors")
     bits, bands = band_plan(classes.count(), threshold)
-    turns = rotations(d, -(-bits * bands // d))[: bits * bands]
     powers = 1 << np.arange(bits, dtype=np.int64)
 
     def codes_of(x: np.ndarray) -> np.ndarray:
-        return ((x @ turns.T > 0).reshape(len(x), bands, bits) * powers).sum(2)
+        return ((x @ rotations(x.shape[1], bits * bands).T > 0).reshape(len(x), bands, bits) * powers).sum(2)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each band and vector, under the band's code."""
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                x = np.frombuffer(b"".join(part.column(0).to_pylist()), np.float64).reshape(-1, d)
+                units = part.column(0).to_pylist()
+                lengths = np.array([len(u) // 8 for u in units], np.int64)
+                codes = np.empty((len(part), bands), np.int64)
+                for d in np.unique(lengths).tolist():
+                    at_d = np.flatnonzero(lengths == d)
+                    codes[at_d] = codes_of(np.frombuffer(b"".join([units[k] for k in at_d]), np.float64).reshape(-1, d))
                 taken = part.take(pa.array(np.repeat(np.arange(len(part)), bands)))
                 band = np.tile(np.arange(bands, dtype=np.int64), len(part))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(band << 40 | codes_of(x).ravel())], [*part.schema.names, "bucket"])
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(np.repeat(lengths, bands)), pa.array(band << 40 | codes.ravel())],
+                                                 [*part.schema.names, "length", "bucket"])
 
-    sent = classes.select("unit", "copies", "class").mapInArrow(send, "unit binary, copies long, class long, bucket long")
+    sent_type = "unit binary, copies long, class long, length long, bucket long"
+    sent = classes.select("unit", "copies", "class").mapInArrow(send, sent_type)
     # Large buckets: deal the vectors to blocks, and bring each two blocks together in a task of their own.
-    sizes = classes.select("unit", "copies", "class").mapInArrow(send, "unit binary, copies long, class long, bucket long")
-    sizes = sizes.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = classes.select("unit", "copies", "class").mapInArrow(send, sent_type)
+    sizes = sizes.groupBy("length", "bucket").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_VECTORS)
-    sent = sent.join(sizes.select("bucket", blocks.alias("blocks")), "bucket").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    sent = sent.join(sizes.select("length", "bucket", blocks.alias("blocks")), ["length", "bucket"]).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    sent = sent.select("bucket", "unit", "copies", "class", "block", other)
-    sent = sent.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "unit", "copies", "class")
+    sent = sent.select("length", "bucket", "unit", "copies", "class", "block", other)
+    sent = sent.select("length", "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "unit", "copies", "class")
 
     def compare(table: pa.Table) -> pa.Table:
         band = table.column("bucket")[0].as_py() >> 40
         i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        d = table.column("length")[0].as_py()
         x = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(-1, d)
         ids, copies, block = (table.column(c).to_numpy() for c in ("class", "copies", "block"))
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        linked = linked_pairs(x[left], x[right], turns[:d] if len(turns) >= d else rotations(d, 1), threshold)
+        linked = x[left] @ x[right].T >= threshold if d > LONG else linked_pairs(x[left], x[right], rotations(d, d), threshold)
         if i == j:
             np.fill_diagonal(linked, False)
         a, b = np.nonzero(linked)
@@ -151,7 +157,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, id_col: str = "
         found = links > 0
         return pa.table({"class": ids[found], "links": links[found], "root": ids[root][found]})
 
-    found = stage(sent.groupBy("bucket", "i", "j").applyInArrow(compare, "class long, links long, root long"), "links")
+    found = stage(sent.groupBy("length", "bucket", "i", "j").applyInArrow(compare, "class long, links long, root long"), "links")
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("class", "root"))
     named = classes.join(links, "class", "left").join(groups.withColumnRenamed("node", "class"), "class", "left")

@@ -116,3 +116,13 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_rows} == expected
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
     assert embeddings.embedding_links(frame.limit(0)).count() == 0
+
+
+def test_vectors_link_with_those_of_their_length(spark):
+    """The first row has a length of its own, as a malformed row would."""
+    x = np.random.default_rng(3).standard_normal((3, 24))
+    long = np.random.default_rng(4).standard_normal(5000)
+    rows = [(0, [1.0] * 5), (1, x[0]), (2, x[0] + 0.01), (3, x[1]), (4, long), (5, long + 0.01), (6, x[2][:7]), (7, x[2][:7] * 3 + 0.01)]
+    frame = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in rows], "vec_id long, embedding array<double>").coalesce(1)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embeddings.embedding_links(frame).collect()}
+    assert found == {0: (0, 0), 1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 6)}
