@@ -2,8 +2,9 @@
 
 A block of text that repeats a known notice compresses far better when the
 notice serves as the compressor's dictionary.  Each candidate block is
-compressed with every template; the templates that save most are then compared
-with the block word by word, and a match needs nearly equal wording.
+compressed with every template; the templates that save enough are then compared
+with the block word by word, and a match needs nearly equal wording.  Short
+notices may differ in function words only.  SPDX tags are read as they stand.
 """
 
 from __future__ import annotations
@@ -23,13 +24,21 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
     "ISC": ["ISC License"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "EPL 2.0"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "EUPL-1.2": ["European Union Public Licence, version 1.2", "EUPL 1.2"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -38,7 +47,7 @@ NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
-PHRASES = ["Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}."]
+PHRASES = ["Licensed under the {}.", "Released under the {}.", "Distributed under the {}.", "This work is licensed under the {}."]
 
 # Notices with a wording of their own.
 NOTICES = {
@@ -52,17 +61,26 @@ NOTICES = {
             "Public License as published by the Free Software Foundation"],
     "Apache-2.0": ["you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software."],
+    "BSL-1.0": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+                "distribute, execute, and transmit the Software"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
 # Every template holds one of these, so a block without any cannot match.
-_ANCHORS = re.compile(r"licen[sc]e|permission|redistribution|free software|public domain|rights reserved", re.IGNORECASE)
+_ANCHORS = re.compile(r"licen[sc]e|permission|redistribution|free software|public domain|rights reserved|(?:released|distributed)\s+under|as-is",
+                      re.IGNORECASE)
+_SPDX_ID = r"\(*[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?\)*"
+_SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
-BLOCK_WORDS = 60  # words around an anchor that make a candidate block
+BLOCK_CHARS = 720  # on each side of an anchor; more where a template is longer
 MIN_SAVING = 0.2  # of the block's compressed size within the template's reach
-SHORTLIST = 4
 MAX_DIFFERENCE = 0.1  # of the template's words
+# Templates too short for a differing word may still lack or add these.
+FUNCTION_WORDS = frozenset(["the", "a", "an", "of", "and", "terms", "conditions"])
 
 
 def templates() -> list[tuple[str, str]]:
@@ -76,13 +94,54 @@ def _words(text: str) -> list[tuple[str, int, int]]:
     return [(m.group().lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
 
 
+def _differing(words: list[str], notice: list[str]) -> int:
+    codes = SequenceMatcher(None, words, notice, autojunk=False).get_opcodes()
+    return sum(max(b - a, d - c) for tag, a, b, c, d in codes if tag != "equal")
+
+
+def _short_spans(words: list[str], content: list[int], notice: list[str]) -> Iterator[tuple[int, int, int]]:
+    """Where a notice stands if function words are passed over: first word, end and differing words.
+
+    ``content`` holds the places of the other words.
+    """
+    wanted = [w for w in notice if w not in FUNCTION_WORDS]
+    for k in range(len(content) - len(wanted) + 1):
+        if all(words[i] == w for i, w in zip(content[k:], wanted, strict=False)):
+            first, end = content[k], content[k + len(wanted) - 1] + 1
+            yield first, end, _differing(words[first:end], notice)
+
+
+def _long_spans(words: list[str], notice: list[str]) -> Iterator[tuple[int, int, int]]:
+    """Where a notice stands with few differing words; what is left beside each place is searched again."""
+    versions, slack = {w for w in notice if any(c.isdigit() for c in w)}, int(MAX_DIFFERENCE * len(notice))
+    ranges = [(0, len(words))]
+    while ranges:
+        low, high = ranges.pop()
+        core = SequenceMatcher(None, words[low:high], notice, autojunk=False).find_longest_match()
+        if not core.size:
+            continue
+        start = low + core.a - core.b
+        a, b = max(low, start - slack), min(high, start + len(notice) + slack)
+        same = [m for m in SequenceMatcher(None, words[a:b], notice, autojunk=False).get_matching_blocks() if m.size]
+        first = max(a, a + same[0].a - same[0].b)
+        end = min(b, a + same[-1].a + len(notice) - same[-1].b)
+        wrong = _differing(words[first:end], notice)
+        if wrong <= slack and versions <= set(words[first:end]):
+            yield first, end, wrong
+            ranges += [(low, first), (end, high)]
+
+
 class LicenseScanner:
-    """Scans texts for the notices of :func:`templates` or of the caller's own."""
+    """Scans texts for SPDX tags and the notices of :func:`templates`, or for the caller's own notices."""
 
     def __init__(self, notices: list[tuple[str, str]] | None = None):
         import zstandard
 
         self._notices = [(key, [w for w, _, _ in _words(text)], text.lower().encode()) for key, text in notices or templates()]
+        self._reads_tags = notices is None
+        longest = max((len(text) for _, _, text in self._notices), default=0)
+        self._reach = max(BLOCK_CHARS, longest * 3 // 2)  # wider spacing and added words take room
+        self._spans_paragraphs = any(re.search(rb"\n\s*\n", text) for _, _, text in self._notices)
         self._plain = zstandard.ZstdCompressor(level=3, write_content_size=False, write_checksum=False)
         self._primed = [zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
             text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, _, text in self._notices]
@@ -91,30 +150,16 @@ class LicenseScanner:
     def _match_block(self, block: str) -> list[tuple[int, int, str, float, int]]:
         """Notices in a block: start, end, licence, saving and number of differing words."""
         data = block.lower().encode("utf-8", "replace")
-        plain, words = len(self._plain.compress(data)), _words(block)
-        savings = []
-        for k, (_, _, text) in enumerate(self._notices):
-            saved = plain - len(self._primed[k].compress(data))
-            savings.append((saved / min(plain, len(text)), saved, k))
-        savings.sort(reverse=True)
-        by_total = sorted(savings, key=lambda s: -s[1])
-        found = []
-        for saving, _, k in dict.fromkeys(savings[:SHORTLIST] + by_total[:SHORTLIST]):
-            key, notice, _ = self._notices[k]
+        plain, places = len(self._plain.compress(data)), _words(block)
+        words, found = [w for w, _, _ in places], []
+        content = [i for i, w in enumerate(words) if w not in FUNCTION_WORDS]
+        for (key, notice, text), primed in zip(self._notices, self._primed, strict=True):
+            saving = (plain - len(primed.compress(data))) / max(1, min(plain, len(text)))
             if saving < MIN_SAVING:
                 continue
-            match = SequenceMatcher(None, [w for w, _, _ in words], notice, autojunk=False)
-            same = [m for m in match.get_matching_blocks() if m.size]
-            if not same:
-                continue
-            first = max(0, same[0].a - same[0].b)
-            last = min(len(words), same[-1].a + same[-1].size + len(notice) - same[-1].b - same[-1].size)
-            spanned = [w for w, _, _ in words[first:last]]
-            wrong = sum(max(b - a, d - c) for tag, a, b, c, d in
-                        SequenceMatcher(None, spanned, notice, autojunk=False).get_opcodes() if tag != "equal")
-            versions = {w for w in notice if any(c.isdigit() for c in w)}
-            if wrong <= MAX_DIFFERENCE * len(notice) and versions <= set(spanned):
-                found.append((words[first][1], words[last - 1][2], key, round(saving, 3), wrong))
+            is_short = len(notice) * MAX_DIFFERENCE < 1 and not FUNCTION_WORDS & {*notice[:1], *notice[-1:]}
+            spans = _short_spans(words, content, notice) if is_short else _long_spans(words, notice)
+            found += [(places[a][1], places[b - 1][2], key, round(saving, 3), wrong) for a, b, wrong in spans]
         return self._closest(found)
 
     @staticmethod
@@ -129,20 +174,21 @@ class LicenseScanner:
     def scan(self, text: str) -> list[tuple[int, int, str, float, int]]:
         """All notices in a text, with character offsets."""
         found: list[tuple] = []
+        for m in _SPDX_TAG.finditer(text) if self._reads_tags else ():
+            name = m.group(1)
+            while name.endswith(")") and name.count(")") > name.count("("):
+                name = name[:-1]
+            found.append((m.start(), m.start(1) + len(name), name, 1.0, 0))
         for m in _ANCHORS.finditer(text):
-            # the words around the anchor within its paragraph
-            low = text.rfind("\n\n", 0, m.start()) + 1
-            high = text.find("\n\n", m.end())
-            before = text[max(low, m.start() - 12 * BLOCK_WORDS): m.start()]
-            after = text[m.end(): min(high if high >= 0 else len(text), m.end() + 12 * BLOCK_WORDS)]
+            # the words around the anchor, within its paragraph unless a template has several
+            before, after = text[max(0, m.start() - self._reach): m.start()], text[m.end(): m.end() + self._reach]
+            if not self._spans_paragraphs:
+                before, after = before[before.rfind("\n\n") + 1:], after.split("\n\n", 1)[0]
             line_start = before.rfind("\n") + 1
             line_end = after.find("\n")
             for a, b in {(line_start, line_end if line_end >= 0 else len(after)), (0, len(after))}:
                 start = m.start() - len(before) + a
-                hits = self._match(text[start: m.end() + b])
-                found += [(start + s, start + e, *rest) for s, e, *rest in hits]
-                if hits:
-                    break
+                found += [(start + s, start + e, *rest) for s, e, *rest in self._match(text[start: m.end() + b])]
         return self._closest(found)
 
 

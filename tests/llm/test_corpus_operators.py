@@ -142,3 +142,21 @@ def test_license_notices_are_found_with_their_version(odd_docs, no_docs, spark):
         assert list(notices)[r["doc_id"]][r["start"]: r["end"]] == r["matched"]
     assert [found[i] for i in range(len(notices))] == list(notices.values())
     assert licenses.find_licenses(odd_docs).count() == licenses.find_licenses(no_docs).count() == 0
+
+
+def test_license_notices_may_differ_in_function_words_and_share_a_line():
+    def names(text, notices=None):
+        return [f[2] for f in licenses.LicenseScanner(notices).scan(text)]
+
+    assert names("Licensed under Apache 2.0") == ["Apache-2.0"]
+    assert names("It is licensed under the terms of the MIT License, see below.") == ["MIT"]
+    assert names("Released under the GPLv3.") == ["GPL-3.0"]
+    assert names("Licensed under the terms of the Apache License, Version 3.0.") == []
+    assert names("Licensed under the Eclipse Public License, version 2.0") == ["EPL-2.0"]
+    assert names("// SPDX-License-Identifier: (MIT OR Apache-2.0)\n# SPDX-License-Identifier: GPL-2.0-only.") == ["(MIT OR Apache-2.0)", "GPL-2.0-only"]
+    long_names = ["CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0", "CC-BY-NC-4.0", "LGPL-2.1", "AGPL-3.0"]
+    line = " ".join(f"Licensed under the {licenses.NAMES[n][-1 if n[0] == 'C' else 0]}." for n in long_names)
+    assert names(f"{line} Licensed under the MIT License. {line}") == [*long_names, "MIT", *long_names]
+    # a made-up licence of several paragraphs
+    own = "\n\n".join(made_up_text(random.Random(i), 150) + " license" for i in range(4))
+    assert names(f"Before.\n\n{own}\n\nAfter.", [("Own", own)]) == ["Own"]
