@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import embeddings, licenses, mixing, packing, quality, repeats, sharding, simhash, token_store
+from stockcast.llm import (
+    alignment, embeddings, filter_audit, language, licenses, mixing, packing, quality, repeats, sharding, simhash, token_store,
+)
 from stockcast.llm.frames import new_folder
 from stockcast.sources.tables import table_path
 
@@ -79,3 +81,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half epochs takes."""
     _, report = mixing.mix_documents(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, epochs=1.5, most=2.0)
     return report.drop("row")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in all 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model fitted without the held-out third."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)), ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "outlier")
