@@ -111,8 +111,9 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
     centroids of a language are made in one task from at most ``fit_rows`` of its
     texts, so neither a task nor what reaches the driver grows with the corpus:
     that is ``centroids`` rows of ``SLOTS`` numbers per language.  Rows with a
-    null language, and texts without letters, are left out; with none left,
-    every text is of unknown language.
+    null language, and texts without letters, are left out, and rows that share
+    an id or have none count once; with none left, every text is of unknown
+    language.
     """
     known = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("at"))
@@ -141,7 +142,8 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
     places = known.select("lang", "at").withColumn("rank", rank).where(F.col("rank") <= fit_rows)
     last = F.broadcast(places.groupBy("lang").agg(F.max("at").alias("last")))  # a row per language
-    chosen = stage(known.join(last, "lang").where(F.col("at") <= F.col("last")).drop("last"), "language-texts")
+    chosen = known.join(last, "lang").where(F.col("at") <= F.col("last")).groupBy("lang", "at").agg(F.min("text").alias("text"))
+    chosen = stage(chosen, "language-texts")
     found = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<double>, reach double").collect()
     found.sort(key=lambda r: (r.lang, r.reach))
     return LanguageModel(weights, [r.lang for r in found], np.array([r.centroid for r in found], np.float32).reshape(-1, SLOTS), np.array([r.reach for r in found]))
