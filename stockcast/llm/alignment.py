@@ -6,9 +6,9 @@ found by pointer jumping: every token points to the overlapping token that
 reaches farthest to the right, and following pointers of pointers leads each
 token to the last one of its group in a logarithmic number of vectorised steps.
 
-Both tokenizers treat a word with the space before it apart from its neighbours,
-and words repeat.  So each distinct word is encoded and aligned once, and a
-document is put together from its words.
+Both tokenizers treat a word with the white space before it apart from the
+punctuation and the words around it, and words repeat.  So each distinct word is
+encoded and aligned once, and a document is put together from its words.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ from pyspark.sql.window import Window
 
 from stockcast.llm.frames import stage
 
-# A word and the white space after it, up to the space that the next one begins with.
-_CUT = re.compile(r"(?<=\S) ")
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_WORDS = re.compile(
+    f"[{_SPACE}]*[A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u024f]++(?=[\\x00-@\\[-`{{-\\x7f]|$)"  # Latin letters that surely end here
+    f"|[{_SPACE}]*[^{_SPACE}]+(?:\\r[{_SPACE}]*[^{_SPACE}]*)*"  # some pieces join punctuation to a carriage return
+    f"|[{_SPACE}]+"
+)
 # Documents whose words are looked up, and their new words aligned, at once.
 SLICE = 256
 # Id pairs whose counts are sent to every task, at most: the most frequent ones.
@@ -68,7 +72,7 @@ def _byte_of_char() -> dict[str, int]:
 class WordAligner:
     """Encodes and aligns words, remembering up to ``cache_words`` of them."""
 
-    def __init__(self, byte_path: str, piece_path: str, cache_words: int = 300_000):
+    def __init__(self, byte_path: str, piece_path: str, cache_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -84,7 +88,7 @@ class WordAligner:
         pieces = range(self._b.get_piece_size())
         self._bytes_b = [bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
                          else self._b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
-        self._space = self._b.piece_to_id("▁")
+        self._line = len(self._b.encode("\n"))
         self._size_a, self._size_b = (np.array([len(x) for x in t]) for t in (self._bytes_a, self._bytes_b))
         # the text of each id in a list of groups: amid its side of a group, and at the end
         self._text_a, self._text_b = (np.array([[f"{i}," for i in range(n)], [f"{i}{end}" for i in range(n)]], object)
@@ -93,11 +97,12 @@ class WordAligner:
         self._cache_words = cache_words
 
     def _learn(self, words: list[str]) -> None:
-        ids_a = [e.ids for e in self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        ids_b = [ids or [self._space] for ids in self._b.encode(words, num_threads=1)]
+        ids_a = [e.ids for e in self._a.encode_batch_fast(words, add_special_tokens=False)]
+        # after a line break, which no piece joins to anything, no space is put before the word
+        ids_b = [ids[self._line:] for ids in self._b.encode(["\n" + w for w in words], num_threads=1)]
         known = []
         for w, a, b in zip(words, ids_a, ids_b, strict=True):
-            data = b" " + w.encode()
+            data = w.encode()
             if b"".join(map(self._bytes_a.__getitem__, a)) == data == b"".join(map(self._bytes_b.__getitem__, b)):
                 known.append((w, a, b))
             else:
@@ -125,7 +130,7 @@ class WordAligner:
 
         Texts without tokens, or which either side does not give back, have none.
         """
-        cut = [_CUT.split(t) if t else [] for t in texts]
+        cut = [_WORDS.findall(" " + t) if t else [] for t in texts]
         words = {w for one in cut for w in one}
         if len(self._cache) + len(words) > self._cache_words:
             self._cache.clear()

@@ -81,7 +81,7 @@ ODD_TEXTS = ["", None, " ", "a ", "  two  spaces ", "line\n\n next\r\n\t tab", "
 @pytest.mark.parametrize("common", [3, 1 << 16])
 def test_alignment_equals_token_by_token(spark, odd_docs, byte_tokenizer, piece_model, common):
     rng = random.Random(3)
-    noise = ["".join(rng.choice(" \n\t　abX19é.'-") for _ in range(rng.randint(1, 80))) for _ in range(300)]
+    noise = ["".join(rng.choice(" \n\t\r\r　abX19é½.;'-_日") for _ in range(rng.randint(1, 80))) for _ in range(1500)]
     texts = [*ODD_TEXTS, *noise, *[r.text for r in odd_docs.collect()]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_a string").repartition(3)
     got = alignment.align_tokenizers(docs, byte_tokenizer, piece_model, common_pairs=common)
