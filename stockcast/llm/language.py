@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.frames import stage
@@ -24,7 +24,7 @@ from stockcast.llm.frames import stage
 UNKNOWN = "und"
 SLOTS = 4096
 CENTROIDS = 4
-# Texts per language that centroids are made from, at most: those whose ids hash lowest.
+# Texts per language that centroids are made from, about: those whose ids hash lowest.
 FIT_ROWS = 1000
 # Share of those texts that lie within a centroid's reach.
 REACH = 0.999
@@ -108,9 +108,9 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
     """Learn from documents whose language is given.
 
     The number of texts that have each slot is counted over all of them.  The
-    centroids of a language are made in one task from at most ``fit_rows`` of its
-    texts, so neither a task nor what reaches the driver grows with the corpus:
-    that is ``centroids`` rows of ``SLOTS`` numbers per language.  Rows with a
+    centroids of a language are made in one task from about ``fit_rows`` of its
+    texts, or all if it has fewer.  So neither a task nor what reaches the driver
+    grows with the corpus: ``centroids`` rows of ``SLOTS`` numbers per language.  Rows with a
     null language, and texts without letters, are left out, and rows that share
     an id or have none count once; with none left, every text is of unknown
     language.
@@ -138,11 +138,9 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
         found, reach = cluster(vectors, centroids)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.astype(float) for c in found], "reach": reach})
 
-    # Spark keeps the first rows per language within each task before it sorts a language's rows together
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
-    places = known.select("lang", "at").withColumn("rank", rank).where(F.col("rank") <= fit_rows)
-    last = F.broadcast(places.groupBy("lang").agg(F.max("at").alias("last")))  # a row per language
-    chosen = known.join(last, "lang").where(F.col("at") <= F.col("last")).groupBy("lang", "at").agg(F.min("text").alias("text"))
+    texts_of = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("n")))  # a row per language
+    place = F.col("at") / 2.0**64 + 0.5  # evenly from 0 to 1
+    chosen = known.join(texts_of, "lang").where(place * F.col("n") <= fit_rows).groupBy("lang", "at").agg(F.min("text").alias("text"))
     chosen = stage(chosen, "language-texts")
     found = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<double>, reach double").collect()
     found.sort(key=lambda r: (r.lang, r.reach))
