@@ -878,3 +878,29 @@ SELECT c.productid, c.lot_code, c.hospital_id, any_value(h.hospital_name) AS hos
 FROM cur c LEFT JOIN hospitals h ON c.hospital_id = h.hospital_id
 WHERE movement_type IN ('shipment', 'return') AND lot_code IS NOT NULL AND quantity <> 0
 GROUP BY c.productid, c.lot_code, c.hospital_id""")
+
+# Every judged shipment beside all earlier movements of its product's other lots.
+LOT_FEFO_VIOLATIONS_SQL = _with(CURRENT_CTE + f""",
+moves AS (SELECT movement_id, coalesce(productid, '') AS p, lot_code, movement_type, quantity, event_time, {_FLOW} AS flow,
+                 max(expires_on) OVER (PARTITION BY productid, lot_code) AS expires_on FROM cur WHERE lot_code IS NOT NULL),
+judged AS (SELECT * FROM moves WHERE movement_type = 'shipment' AND quantity > 0 AND expires_on IS NOT NULL),
+sooner AS (SELECT s.movement_id FROM judged s JOIN moves m ON m.p = s.p AND m.expires_on < s.expires_on
+           AND m.expires_on >= CAST(s.event_time AS DATE) AND m.event_time < s.event_time
+           GROUP BY s.movement_id, m.lot_code HAVING sum(m.flow) > 0)""", """
+SELECT nullif(p, '') AS productid, CAST(date_trunc('month', event_time) AS DATE) AS month, count(*) AS shipments,
+       count(*) FILTER (WHERE movement_id IN (SELECT movement_id FROM sooner)) AS breaches,
+       coalesce(sum(quantity) FILTER (WHERE movement_id IN (SELECT movement_id FROM sooner)), 0) AS breach_units
+FROM judged GROUP BY ALL""")
+
+LOT_AGE_AT_SHIPMENT_SQL = _with(CURRENT_CTE + f""",
+released AS (SELECT nullif(lower(regexp_replace(productid, '^{_WS}+|{_WS}+$', '', 'g')), '') AS productid, lot_code,
+                    min(released_on) AS released_on FROM production_orders GROUP BY 1, 2),
+shipped AS (SELECT c.productid, CAST(date_trunc('month', event_time) AS DATE) AS month, quantity,
+                   date_diff('day', released_on, CAST(event_time AS DATE)) AS age
+            FROM cur c LEFT JOIN released r ON c.productid IS NOT DISTINCT FROM r.productid AND c.lot_code = r.lot_code
+            WHERE movement_type = 'shipment' AND c.lot_code IS NOT NULL AND quantity > 0)""", """
+SELECT productid, month, sum(quantity) AS shipped_units, coalesce(sum(quantity) FILTER (WHERE age IS NULL), 0) AS undated_units,
+       coalesce(sum(quantity) FILTER (WHERE age < 0), 0) AS premature_units,
+       sum(quantity * age) FILTER (WHERE age >= 0) / sum(quantity) FILTER (WHERE age >= 0) AS mean_age_days,
+       max(age) FILTER (WHERE age >= 0) AS oldest_age_days
+FROM shipped GROUP BY productid, month""")

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.operators import lots
 from stockcast.operators import movements as mv
 from stockcast.plans.panel import metrics_rows
 from stockcast.session import STATE_VERSION, output_path
@@ -152,6 +153,17 @@ def lot_expiry_projection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mv.lot_expiry_projection(current_rows(spark, base_dir))
 
 
+def lot_fefo_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipments that left an earlier-expiring lot in stock; the history of all lots is written first and read back."""
+    out = output_path(spark, "lot_history")
+    write_parquet(lots.lot_history(current_rows(spark, base_dir)), out)
+    return lots.fefo_violations(spark.read.parquet(out))
+
+
+def lot_age_at_shipment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lots.lot_age_at_shipment(current_rows(spark, base_dir), read_raw(spark, base_dir, "production_orders"))
+
+
 def product_hospital_concentration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mv.product_hospital_concentration(current_rows(spark, base_dir))
 

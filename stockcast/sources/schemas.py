@@ -86,6 +86,14 @@ STOCK_MOVEMENTS = _fields([
     ("note", StringType()),
 ])
 
+PRODUCTION_ORDERS = _fields([
+    ("order_id", LongType()),
+    ("productid", StringType()),
+    ("lot_code", StringType()),
+    ("ordered_on", DateType()),
+    ("released_on", DateType()),
+])
+
 LINEITEM = _fields([
     ("l_orderkey", LongType()),
     ("l_partkey", LongType()),
@@ -107,6 +115,7 @@ RAW_SCHEMAS = {
     "measures_test": MEASURES_TEST,
     "hospitals": HOSPITALS,
     "stock_movements": STOCK_MOVEMENTS,
+    "production_orders": PRODUCTION_ORDERS,
     "lineitem": LINEITEM,
 }
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["product_parameters", "financial_plan", "measures_train", "measures_test", "hospitals",
-          "stock_movements", "lineitem", "part"]
+          "stock_movements", "production_orders", "lineitem", "part"]
 
 
 def duckdb_frame(sql: str, base_dir: str) -> pd.DataFrame:

@@ -76,6 +76,8 @@ CASES = [
     (movements.monthly_writeoffs_job, ref.MONTHLY_WRITEOFFS_SQL),
     (movements.expiring_lots_job, ref.EXPIRING_LOTS_SQL),
     (movements.lot_expiry_projection_job, ref.LOT_EXPIRY_PROJECTION_SQL),
+    (movements.lot_fefo_violations_job, ref.LOT_FEFO_VIOLATIONS_SQL),
+    (movements.lot_age_at_shipment_job, ref.LOT_AGE_AT_SHIPMENT_SQL),
     (movements.product_hospital_concentration_job, ref.PRODUCT_HOSPITAL_CONCENTRATION_SQL),
     (movements.stock_cover_forecast_job, ref.STOCK_COVER_FORECAST_SQL),
     (backtest.forecast_bias_job, ref.FORECAST_BIAS_SQL),
