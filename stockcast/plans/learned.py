@@ -1,4 +1,7 @@
-"""A learned one-step-ahead demand forecast on the feature table.
+"""Learned demand forecasts: one month ahead, and a whole year at once.
+
+The year-ahead forecast is described in :mod:`stockcast.operators.seasonal_model`.
+The rest of this text is about the next month's.
 
 The model learns next month's sales as a blend of demand levels known before
 the month starts: last month's sales, the trailing three- and six-month means
@@ -27,6 +30,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.operators import evaluate as ev
+from stockcast.operators import forecast as fc
+from stockcast.operators import seasonal_model as sm
+from stockcast.plans.backtest import sales_history, split_a_predictions
 from stockcast.plans.panel import feature_rows
 from stockcast.session import output_path
 from stockcast.sources.tables import write_parquet
@@ -153,3 +160,52 @@ def learned_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame
     path = output_path(spark, "learned_demand_forecast")
     write_parquet(predictions, path)
     return spark.read.parquet(path)
+
+
+# A whole year ahead ------------------------------------------------------------------------------
+
+# Months known at the origins inside the two training years that settings are judged from.
+ORIGINS = [12, 15, 18, 21]
+
+
+def learned_year_ahead(history: DataFrame, products: DataFrame, settings: sm.Settings, origin: date = date(2024, 12, 1)) -> tuple[DataFrame, DataFrame]:
+    """The fitted model, and all baselines' predictions for the year after ``origin`` beside its own.
+
+    ``products`` holds the months up to the origin and is all that the model
+    sees.  A product that never had sales in them gets its moving average, and
+    otherwise 0.
+    """
+    model = sm.fit_model(products, settings)
+    ahead = fc.month_index(F.col("date")) - (origin.year * 12 + origin.month - 1)
+    baselines = split_a_predictions(history).groupBy("productid", "date", "horizon", "actual_sales").pivot("Model", fc.BASELINE_MODELS).agg(
+        F.first("predicted_sales"))
+    own = F.coalesce(sm.model_forecast(ahead), F.greatest(F.col(fc.MOVING_AVERAGE), F.lit(0.0)), F.lit(0.0))
+    return model, baselines.join(model, "productid", "left").select(
+        "productid", "date", "horizon", own.alias("predicted_sales"), "actual_sales", *[F.col(m) for m in fc.BASELINE_MODELS])
+
+
+def model_errors(predictions: DataFrame) -> DataFrame:
+    """Error of each baseline, and of the learned forecast on the same rows: those with sales that the baseline predicts."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("Model"), F.col(m).alias("p")) for m in fc.BASELINE_MODELS])
+    rows = predictions.select("actual_sales", "predicted_sales", F.inline(pairs)).filter(F.col("p").isNotNull() & (F.col("actual_sales") != 0))
+    actual = F.col("actual_sales")
+    return rows.groupBy("Model").agg(
+        F.count("*").alias("rows"), ev.mape(actual, F.col("p")).alias("mape"), ev.mape(actual, F.col("predicted_sales")).alias("learned_mape"))
+
+
+def learned_year_ahead_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the model fitted on 2023 and 2024, its forecast of all of 2025, and its error beside the baselines'."""
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = output_path(spark, f"learned_year_ahead_{name}")
+        write_parquet(df, path)
+        return spark.read.parquet(path)
+
+    history = kept(sales_history(spark, base_dir), "history")
+    products = kept(sm.monthly_arrays(history, date(2023, 1, 1), date(2024, 12, 1)), "inputs")
+    settings, error = sm.choose_settings(products, ORIGINS)
+    kept(spark.createDataFrame([sm.settings_row(settings, error)], "growth_pull double, season_pull double, deviation double, error double").coalesce(1), "settings")
+    model, predictions = learned_year_ahead(history, products, settings)
+    kept(model, "model")
+    predictions = kept(predictions, "predictions")
+    kept(model_errors(predictions).coalesce(1), "errors")
+    return predictions.select("productid", "date", "horizon", "predicted_sales", "actual_sales")
