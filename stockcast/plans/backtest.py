@@ -19,8 +19,7 @@ from stockcast.functions.scalars import safe_div
 from stockcast.operators import evaluate as ev
 from stockcast.operators import forecast as fc
 from stockcast.plans.panel import metrics_rows
-from stockcast.session import output_path
-from stockcast.sources.tables import write_parquet
+from stockcast.sources.releases import publish
 
 KEY, DATE, TARGET = "productid", "date", "sales_units"
 HORIZON = 12
@@ -115,32 +114,26 @@ def summary_scores(spark: SparkSession, predictions: DataFrame, models: list[str
                       "forecast_sum", "mape", "mape_nonzero")
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    path = output_path(spark, name)
-    write_parquet(df, path, partition_by)
-    return spark.read.parquet(path).select(*df.columns)
-
-
 def backtest_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write split-A predictions of the three baselines, one partition per model."""
-    return _write(spark, split_a_predictions(sales_history(spark, base_dir)), "backtest_predictions", ["Model"])
+    return publish(split_a_predictions(sales_history(spark, base_dir)), "backtest_predictions", ["Model"])
 
 
 def backtest_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the 2024 validation predictions of the naive model."""
-    return _write(spark, validation_predictions(sales_history(spark, base_dir)), "backtest_validation")
+    return publish(validation_predictions(sales_history(spark, base_dir)), "backtest_validation")
 
 
 def backtest_horizon_mape_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, horizon_mape(all_predictions(sales_history(spark, base_dir))), "backtest_horizon_mape")
+    return publish(horizon_mape(all_predictions(sales_history(spark, base_dir))), "backtest_horizon_mape")
 
 
 def backtest_product_mape_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, product_mape(all_predictions(sales_history(spark, base_dir))), "backtest_product_mape")
+    return publish(product_mape(all_predictions(sales_history(spark, base_dir))), "backtest_product_mape")
 
 
 def backtest_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, summary(spark, all_predictions(sales_history(spark, base_dir))), "backtest_summary")
+    return publish(summary(spark, all_predictions(sales_history(spark, base_dir))), "backtest_summary")
 
 
 def mape_without_zero_actuals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,15 +155,15 @@ def next_year_forecast(history: DataFrame, model: str, horizon: int = HORIZON) -
 
 
 def forecast_naive_next_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, next_year_forecast(sales_history(spark, base_dir), fc.NAIVE), "forecast_naive")
+    return publish(next_year_forecast(sales_history(spark, base_dir), fc.NAIVE), "forecast_naive")
 
 
 def forecast_seasonal_next_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, next_year_forecast(sales_history(spark, base_dir), fc.SEASONAL), "forecast_seasonal")
+    return publish(next_year_forecast(sales_history(spark, base_dir), fc.SEASONAL), "forecast_seasonal")
 
 
 def forecast_moving_average_next_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, next_year_forecast(sales_history(spark, base_dir), fc.MOVING_AVERAGE),
+    return publish(next_year_forecast(sales_history(spark, base_dir), fc.MOVING_AVERAGE),
                   "forecast_moving_average")
 
 
@@ -198,10 +191,10 @@ def backtest_custom_forecaster_job(spark: SparkSession, base_dir: str) -> DataFr
     """
     bt = custom_backtest(sales_history(spark, base_dir), fc.moving_average_forecast,
                          model="Moving Average (6)", window=6)
-    _write(spark, bt.by_horizon, "custom_backtest_horizon_mape")
-    _write(spark, bt.by_product, "custom_backtest_product_mape")
-    _write(spark, bt.overall, "custom_backtest_overall")
-    return _write(spark, bt.predictions, "custom_backtest_predictions")
+    publish(bt.by_horizon, "custom_backtest_horizon_mape")
+    publish(bt.by_product, "custom_backtest_product_mape")
+    publish(bt.overall, "custom_backtest_overall")
+    return publish(bt.predictions, "custom_backtest_predictions")
 
 
 # Accuracy across origins and per-product model choice -------------------------------------------
@@ -346,7 +339,7 @@ def inventory_recommendations(metrics: DataFrame, window: int = 3) -> DataFrame:
 
 
 def inventory_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, inventory_recommendations(metrics_rows(spark, base_dir)), "inventory_recommendations")
+    return publish(inventory_recommendations(metrics_rows(spark, base_dir)), "inventory_recommendations")
 
 
 # Bias of the baselines ------------------------------------------------------------------------------

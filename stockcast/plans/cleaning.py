@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from stockcast.operators import cleaning as cl
 from stockcast.operators.panel import clean_keys, unpivot_months
-from stockcast.session import output_path
 from stockcast.sources.schemas import BUSINESS_TABLES
-from stockcast.sources.tables import read_raw, table_path, write_parquet
+from stockcast.sources.releases import publish
+from stockcast.sources.tables import read_raw, table_path
 
 
 def _report(spark: SparkSession, name: str, values: dict) -> None:
     """Write a one-row report table of counts gathered by a job."""
     row = spark.createDataFrame([tuple(values.values())], list(values.keys()))
-    write_parquet(row.coalesce(1), output_path(spark, name))
+    publish(row.coalesce(1), name)
 
 
 def clean_raw_table(spark: SparkSession, base_dir: str, table: str, num_strategy: str = "median",
@@ -33,13 +33,12 @@ def clean_raw_table(spark: SparkSession, base_dir: str, table: str, num_strategy
     deduped = cl.drop_duplicates(raw.observe(before, F.count(F.lit(1)).alias("rows")))
     deduped = deduped.observe(after, F.count(F.lit(1)).alias("rows"))
     cleaned = cl.normalize_text(cl.handle_missing(deduped, num_strategy, cat_strategy))
-    path = output_path(spark, f"{table}_clean")
-    write_parquet(cleaned, path)
+    written = publish(cleaned, f"{table}_clean")
     rows_in, rows_out = before.get["rows"], after.get["rows"]
     _report(spark, f"{table}_clean_report", {
         "table_name": table, "rows_in": rows_in, "rows_out": rows_out, "repeated_rows_dropped": rows_in - rows_out,
     })
-    return spark.read.parquet(path)
+    return written
 
 
 def clean_named_table_job(spark: SparkSession, base_dir: str, table: str = "hospitals", num_strategy: str = "mean",
@@ -52,11 +51,10 @@ def clean_named_table_job(spark: SparkSession, base_dir: str, table: str = "hosp
     """
     rows = cl.drop_duplicates(cl.normalize_headers(spark.read.parquet(table_path(base_dir, table))))
     kept, dropped = cl.handle_missing_in_order(rows, num_strategy, cat_strategy, ids)
-    path = output_path(spark, f"{table}_clean")
-    write_parquet(cl.normalize_text(kept), path)
+    written = publish(cl.normalize_text(kept), f"{table}_clean")
     report = spark.createDataFrame(list(dropped.items()), "column_name string, rows_dropped long")
-    write_parquet(report.coalesce(1), output_path(spark, f"{table}_clean_report"))
-    return spark.read.parquet(path)
+    publish(report.coalesce(1), f"{table}_clean_report")
+    return written
 
 
 def clean_product_parameters_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,10 +100,9 @@ def _drop_with_report(spark: SparkSession, df: DataFrame, columns: list[str], na
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows_in"),
                           F.count_if(cl.null_in_any(columns)).alias("dropped"))
     kept = cl.drop_nulls(observed, columns)
-    path = output_path(spark, name)
-    write_parquet(kept, path)
+    written = publish(kept, name)
     _report(spark, f"{name}_report", {"rows_in": obs.get["rows_in"], "rows_dropped": obs.get["dropped"]})
-    return spark.read.parquet(path)
+    return written
 
 
 def drop_null_numeric_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,23 +126,21 @@ def impute_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def iqr_remove_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product parameter rows that survive the column-by-column interquartile rule."""
     result = cl.iqr_remove(_parameters(spark, base_dir))
-    path = output_path(spark, "parameters_iqr_remove")
-    write_parquet(result.rows, path)
+    written = publish(result.rows, "parameters_iqr_remove")
     removed = spark.createDataFrame(
         [(c, int(n), result.bounds[c][0], result.bounds[c][1]) for c, n in result.removed.items()],
         "column_name string, rows_removed long, low double, high double")
-    write_parquet(removed.coalesce(1), output_path(spark, "parameters_iqr_remove_report"))
-    return spark.read.parquet(path)
+    publish(removed.coalesce(1), "parameters_iqr_remove_report")
+    return written
 
 
 def iqr_cap_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product parameters clipped to interquartile bounds, with clipped counts per column."""
     df = _parameters(spark, base_dir)
     capped, bounds = cl.iqr_cap(df)
-    path = output_path(spark, "parameters_iqr_cap")
-    write_parquet(capped, path)
-    write_parquet(cl.clip_counts(df, bounds), output_path(spark, "parameters_iqr_cap_report"))
-    return spark.read.parquet(path)
+    written = publish(capped, "parameters_iqr_cap")
+    publish(cl.clip_counts(df, bounds), "parameters_iqr_cap_report")
+    return written
 
 
 def impute_median_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,14 +151,15 @@ def impute_median_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dimension_key_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product ids with more than one distinct row in the parameters or the plan.
+    """Product ids with more than one row in the parameters or the plan, leaving out exact repeats.
 
-    Each would multiply panel rows in the dimension joins.  ``differing``
-    tells whether the rows disagree beyond the id.
+    Ids count as equal however they are written, while rows that differ in the
+    writing of an id or name are two rows all the same: each would multiply panel
+    rows.  ``differing`` tells whether they disagree in more than the writing.
     """
     parts = []
     for table in ("product_parameters", "financial_plan"):
-        dim = cl.drop_duplicates(clean_keys(cl.normalize_headers(read_raw(spark, base_dir, table)), ("productid",)))
+        dim = clean_keys(cl.drop_duplicates(cl.normalize_headers(read_raw(spark, base_dir, table))))
         others = [c for c in dim.columns if c != "productid"]
         per_key = dim.groupBy("productid").agg(
             F.count(F.lit(1)).alias("rows"),

@@ -654,10 +654,9 @@ WIDE_TO_LONG_MEASURES_SQL = f"SELECT productid, product_name, type, year_month,
     f"FROM ({LONG_MEASURES})"
 
 DIMENSION_KEY_CONFLICTS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, productid, count(*) AS rows, count(DISTINCT rest) > 1 AS differing FROM ("
-    f"SELECT DISTINCT {clean('ProductID')} AS productid, "
-    f"row({', '.join(chr(34) + n + chr(34) for n, _ in _raw_columns(t) if n != 'ProductID')}) AS rest FROM {t}) "
-    f"GROUP BY productid HAVING count(*) > 1" for t in ("product_parameters", "financial_plan"))
+    f"SELECT '{t}' AS table_name, {clean('ProductID')} AS productid, count(*) AS rows, count(DISTINCT row({clean('Product_name')}, "
+    f"{', '.join(chr(34) + n + chr(34) for n, _ in _raw_columns(t) if n not in ('ProductID', 'Product_name'))})) > 1 AS differing "
+    f"FROM (SELECT DISTINCT * FROM {t}) GROUP BY 2 HAVING count(*) > 1" for t in ("product_parameters", "financial_plan"))
 
 ORPHAN_PRODUCTS_SQL = f"""
 WITH m AS (SELECT DISTINCT {clean('ProductID')} AS productid FROM measures_train

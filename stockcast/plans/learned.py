@@ -35,8 +35,7 @@ from stockcast.operators import forecast as fc
 from stockcast.operators import seasonal_model as sm
 from stockcast.plans.backtest import sales_history, split_a_predictions
 from stockcast.plans.panel import feature_rows
-from stockcast.session import output_path
-from stockcast.sources.tables import write_parquet
+from stockcast.sources.releases import publish
 
 # Demand levels known before the predicted month begins, most recent first.
 LEVELS = ["sales_lag_1", "sales_roll_mean_3", "sales_roll_mean_6", "sales_lag_12"]
@@ -150,16 +149,13 @@ def learned_forecast(rows: DataFrame, train_start: date = date(2023, 12, 1),
 
 def learned_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the model's inputs, fit, write the fitted weights and the 2025 predictions, and return the latter."""
-    inputs = output_path(spark, "learned_demand_inputs")
-    write_parquet(model_inputs(feature_rows(spark, base_dir)), inputs)
-    weights, train_mape, predictions = learned_forecast(spark.read.parquet(inputs))
+    written = publish(model_inputs(feature_rows(spark, base_dir)), "learned_demand_inputs")
+    weights, train_mape, predictions = learned_forecast(written)
     model = spark.createDataFrame([tuple(weights) + (None if train_mape is None else train_mape * 100,)],
                                   "weight_sales_lag_1 double, weight_sales_roll_mean_3 double, "
                                   "weight_sales_roll_mean_6 double, weight_sales_lag_12 double, train_mape double")
-    write_parquet(model.coalesce(1), output_path(spark, "learned_demand_model"))
-    path = output_path(spark, "learned_demand_forecast")
-    write_parquet(predictions, path)
-    return spark.read.parquet(path)
+    publish(model.coalesce(1), "learned_demand_model")
+    return publish(predictions, "learned_demand_forecast")
 
 
 # A whole year ahead ------------------------------------------------------------------------------
@@ -195,17 +191,12 @@ def model_errors(predictions: DataFrame) -> DataFrame:
 
 def learned_year_ahead_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the model fitted on 2023 and 2024, its forecast of all of 2025, and its error beside the baselines'."""
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        path = output_path(spark, f"learned_year_ahead_{name}")
-        write_parquet(df, path)
-        return spark.read.parquet(path)
-
-    history = kept(sales_history(spark, base_dir), "history")
-    products = kept(sm.monthly_arrays(history, date(2023, 1, 1), date(2024, 12, 1)), "inputs")
+    history = publish(sales_history(spark, base_dir), "learned_year_ahead_history")
+    products = publish(sm.monthly_arrays(history, date(2023, 1, 1), date(2024, 12, 1)), "learned_year_ahead_inputs")
     settings, error = sm.choose_settings(products, ORIGINS)
-    kept(spark.createDataFrame([sm.settings_row(settings, error)], "growth_pull double, season_pull double, deviation double, error double").coalesce(1), "settings")
+    publish(spark.createDataFrame([sm.settings_row(settings, error)], "growth_pull double, season_pull double, deviation double, error double").coalesce(1), "learned_year_ahead_settings")
     model, predictions = learned_year_ahead(history, products, settings)
-    kept(model, "model")
-    predictions = kept(predictions, "predictions")
-    kept(model_errors(predictions).coalesce(1), "errors")
+    publish(model, "learned_year_ahead_model")
+    predictions = publish(predictions, "learned_year_ahead_predictions")
+    publish(model_errors(predictions).coalesce(1), "learned_year_ahead_errors")
     return predictions.select("productid", "date", "horizon", "predicted_sales", "actual_sales")

@@ -18,8 +18,9 @@ from stockcast.operators import movements as mv
 from stockcast.plans.panel import metrics_rows
 from stockcast.session import STATE_VERSION, output_path
 from stockcast.sources.schemas import STOCK_MOVEMENTS
-from stockcast.sources.tables import read_raw, table_path, write_parquet
+from stockcast.sources.tables import read_raw, table_path
 from stockcast.streaming import movements as st
+from stockcast.sources.releases import publish
 
 FEED = "stock_movements"
 
@@ -73,9 +74,7 @@ def stream_feed(spark: SparkSession, base_dir: str, derived_names: tuple[str, ..
 def current_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed into the change log and write the resolved current table."""
     paths = stream_feed(spark, base_dir)
-    out = output_path(spark, "current_movements")
-    write_parquet(st.read_current(spark, paths["log"]), out)
-    return spark.read.parquet(out).select(*mv.COLUMNS)
+    return publish(st.read_current(spark, paths["log"]), "current_movements").select(*mv.COLUMNS)
 
 
 def monthly_shipments_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,24 +106,18 @@ def movement_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current movements failing validation, written to their own table with the reason."""
     rows = mv.quarantine(current_rows(spark, base_dir), read_raw(spark, base_dir, "product_parameters"),
                          read_raw(spark, base_dir, "hospitals"))
-    out = output_path(spark, "movement_quarantine")
-    write_parquet(rows, out)
-    return spark.read.parquet(out)
+    return publish(rows, "movement_quarantine")
 
 
 def late_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows loaded after their month closed, written to a quarantine table."""
-    out = output_path(spark, "late_movements")
-    write_parquet(mv.late_movements(feed_rows(spark, base_dir)), out)
-    return spark.read.parquet(out)
+    return publish(mv.late_movements(feed_rows(spark, base_dir)), "late_movements")
 
 
 def lot_recall_trace_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each lot went, written so that one lot can be looked up."""
-    out = output_path(spark, "lot_recall_trace")
     rows = mv.lot_recall_trace(current_rows(spark, base_dir), read_raw(spark, base_dir, "hospitals"))
-    write_parquet(rows.sort("productid", "lot_code"), out)
-    return spark.read.parquet(out)
+    return publish(rows.sort("productid", "lot_code"), "lot_recall_trace")
 
 
 def hospital_monthly_demand_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,9 +148,8 @@ def lot_expiry_projection_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lot_fefo_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipments that left an earlier-expiring lot in stock; the history of all lots is written first and read back."""
-    out = output_path(spark, "lot_history")
-    write_parquet(lots.lot_history(current_rows(spark, base_dir)), out)
-    return lots.fefo_violations(spark.read.parquet(out))
+    written = publish(lots.lot_history(current_rows(spark, base_dir)), "lot_history")
+    return lots.fefo_violations(written)
 
 
 def lot_age_at_shipment_job(spark: SparkSession, base_dir: str) -> DataFrame:

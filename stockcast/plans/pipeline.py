@@ -21,7 +21,8 @@ from stockcast.plans.cleaning import clean_raw_table
 from stockcast.plans.panel import panel_rows, rows_per_product
 from stockcast.operators.panel import trim_panel
 from stockcast.session import output_path
-from stockcast.sources.tables import write_csv, write_parquet
+from stockcast.sources.releases import publish
+from stockcast.sources.tables import write_csv
 
 # File stem of each run in the exported CSV names.
 RUN_FILES = {
@@ -32,29 +33,23 @@ RUN_FILES = {
 }
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    path = output_path(spark, name)
-    write_parquet(df, path, partition_by)
-    return spark.read.parquet(path).select(*df.columns)
-
-
 def metrics_stage(spark: SparkSession, base_dir: str, prefix: str) -> DataFrame:
     """Write the panel, the rows of products with repeated months, and the metrics of all others."""
-    panel = _stage(spark, panel_rows(spark, base_dir), f"{prefix}/panel")
+    panel = publish(panel_rows(spark, base_dir), f"{prefix}/panel")
     good, rejected = met.split_repeated_dates(trim_panel(panel))
-    write_parquet(rejected, output_path(spark, f"{prefix}/panel_metrics_rejects"))
-    return _stage(spark, met.add_derived_metrics(good), f"{prefix}/panel_metrics")
+    publish(rejected, f"{prefix}/panel_metrics_rejects")
+    return publish(met.add_derived_metrics(good), f"{prefix}/panel_metrics")
 
 
 def score_stage(spark: SparkSession, metrics: DataFrame, prefix: str) -> dict[str, DataFrame]:
     """Write the predictions of all backtest runs and their scores."""
-    preds = _stage(spark, bt.all_predictions(metrics.select(bt.KEY, bt.DATE, bt.TARGET)),
+    preds = publish(bt.all_predictions(metrics.select(bt.KEY, bt.DATE, bt.TARGET)),
                    f"{prefix}/predictions", ["Model"])
     return {
         "predictions": preds,
-        "horizon_mape": _stage(spark, bt.horizon_mape(preds), f"{prefix}/horizon_mape", ["Model"]),
-        "product_mape": _stage(spark, bt.product_mape(preds), f"{prefix}/product_mape", ["Model"]),
-        "summary": _stage(spark, bt.summary(spark, preds), f"{prefix}/summary"),
+        "horizon_mape": publish(bt.horizon_mape(preds), f"{prefix}/horizon_mape", ["Model"]),
+        "product_mape": publish(bt.product_mape(preds), f"{prefix}/product_mape", ["Model"]),
+        "summary": publish(bt.summary(spark, preds), f"{prefix}/summary"),
     }
 
 
@@ -63,8 +58,8 @@ def raw_to_scores(spark: SparkSession, base_dir: str, prefix: str = "scores") ->
     for table in ("product_parameters", "financial_plan", "measures_train", "measures_test"):
         clean_raw_table(spark, base_dir, table)
     metrics = metrics_stage(spark, base_dir, prefix)
-    features = _stage(spark, feat.feature_table(metrics), f"{prefix}/feature_table")
-    write_parquet(rows_per_product(features), output_path(spark, f"{prefix}/rows_per_product"))
+    features = publish(feat.feature_table(metrics), f"{prefix}/feature_table")
+    publish(rows_per_product(features), f"{prefix}/rows_per_product")
     return {"panel_metrics": metrics, "feature_table": features, **score_stage(spark, metrics, prefix)}
 
 

@@ -1,17 +1,19 @@
 """Incremental jobs: merge a later year into the panel, add feature months one by one.
 
-Both keep a table partitioned by ``year_month`` and touch only the months a
-batch brings: the touched partitions are merged with the new rows, staged,
-and swapped in with a dynamic partition overwrite.  A marker per processed
-batch records progress, so replaying a batch changes nothing and a restart
-continues where the job stopped.  The merges are idempotent as well
-(smallest value per cell; one row per product and month), so even a batch
-whose marker was lost merges to the same table.
+A marker per processed batch records progress, so replaying a batch changes
+nothing and a restart continues where the job stopped.
+
+The panel is partitioned by ``year_month``, and a batch touches only its own
+months: their partitions are merged with the new rows, staged, and swapped in
+with a dynamic partition overwrite.  The merge keeps the smallest value per cell,
+so even a batch whose marker was lost merges to the same table.  The feature
+table is kept as one folder of new rows per month; see :func:`feature_refresh`.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ from stockcast.operators import metrics as met
 from stockcast.operators import panel as pan
 from stockcast.plans.panel import panel_rows
 from stockcast.session import STATE_VERSION, output_path
+from stockcast.sources.releases import publish, read_release, source_tag
 from stockcast.sources.tables import files_version, read_raw, write_parquet
 
 PANEL_KEY = ["productid", "product_name", "year_month"]
@@ -69,9 +72,11 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFra
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def source_tag(base_dir: str) -> str:
-    """A stable folder name per input location, so two sources never share progress markers."""
-    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this run created."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -135,23 +140,17 @@ def panel_refresh_with_test_year_job(spark: SparkSession, base_dir: str) -> Data
 
 # Features: one new month at a time ---------------------------------------------------------------
 
-def _month_label(d: date) -> str:
-    return f"{d.year}{d.month:02d}"
-
-
-def _add_month(d: date, n: int = 1) -> date:
-    m = d.month - 1 + n
-    return date(d.year + m // 12, m % 12 + 1, 1)
-
-
 # Rows of a product before a new one that its metrics and features look at: a
 # year of lags, and as many rows for the trailing sums.  With that many there,
 # the product has also left the months that feature tables skip at its start.
 STATE_ROWS = 12
 
 
-def _state_path(root: str, label: str) -> str:
-    return f"{root}/recent/{label}"
+def month_digests(panel: DataFrame) -> dict[date, str]:
+    """A digest of the panel's rows of each month, whatever their order."""
+    one = F.xxhash64(F.to_json(F.struct(*sorted(panel.columns)))).cast("decimal(38,0)")
+    rows = panel.groupBy("date").agg(F.count("*").alias("n"), F.sum(one).alias("h")).collect()  # a row per month
+    return {r.date: f"{r.n} {r.h}" for r in rows}
 
 
 def recent_rows(panel: DataFrame) -> DataFrame:
@@ -168,107 +167,112 @@ def recent_rows(panel: DataFrame) -> DataFrame:
     return rows.filter(F.col("__age") <= F.when(F.col("rejected"), 1).otherwise(STATE_ROWS)).drop("__age")
 
 
-def new_feature_rows(recent: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feature rows a new month adds, and the products the month newly rejects.
+def step_rows(recent: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of a new month beside the state left by the month before (see :func:`recent_rows`).
 
-    ``recent`` is the state left by the month before (see :func:`recent_rows`)
-    and ``arrived`` the panel's rows of the new month; nothing older is read.
-    New are the rows after a product's previous latest date: the month itself
-    and any gap months before it.  A product whose new month repeats a date is
-    rejected from then on, so its earlier rows must go.
+    ``known`` marks products that an earlier month rejected, ``repeated`` those
+    that have two rows in the new one, and ``previous`` is the product's latest
+    date before it.
     """
-    known = recent.filter("rejected").select("productid")
-    arrived = arrived.join(known, "productid", "left_anti")
-    good, rejected = met.split_repeated_dates(arrived)
-    history = recent.join(good.select("productid"), "productid", "left_semi").drop("rejected")
-    previous = history.groupBy("productid").agg(F.max("date").alias("__prev"))
-    rows = feat.feature_table(met.add_derived_metrics(history.unionByName(good))).join(previous, "productid", "left").filter(
-        F.col("__prev").isNull() | (F.col("date") > F.col("__prev"))).drop("__prev")
-    return rows, rejected.select("productid").distinct()
-
-
-def apply_feature_month(spark: SparkSession, root: str, panel: DataFrame, month: date) -> None:
-    """Add one month to the feature table, and to the state, unless it was processed before.
-
-    The month's new rows are computed once and staged.  In the common case
-    they all fall in the new month and no product is newly rejected, so the
-    new partition is simply written (replacing any half-written attempt);
-    otherwise the touched partitions are merged and swapped in.
-    """
-    log = BatchLog(spark, root)
-    label = _month_label(month)
-    if log.done(label):
-        return
-    path, stage = f"{root}/features", f"{root}/_staging/{label}"
-    recent = spark.read.parquet(_state_path(root, _month_label(_add_month(month, -1))))
-    arrived = panel.filter(F.col("year_month") == label)
-    fresh, dropped = new_feature_rows(recent, arrived)
-    # New rows and newly rejected products are staged together in one job.
-    marked = fresh.withColumn("__dropped", F.lit(False)).unionByName(
-        dropped.withColumn("__dropped", F.lit(True)), allowMissingColumns=True)
-    write_parquet(marked, f"{stage}/rows")
-    staged = spark.read.parquet(f"{stage}/rows")
-    rows = staged.filter(~F.col("__dropped")).select(*fresh.columns)
-    dropped = staged.filter(F.col("__dropped")).select("productid")
-    facts = staged.agg(F.collect_set(F.when(~F.col("__dropped"), F.col("year_month"))).alias("months"),
-                       F.count_if(F.col("__dropped")).alias("dropped")).first()
-    months = sorted(facts["months"])
-    if months in ([], [label]) and facts["dropped"] == 0:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year_month").parquet(path))
-    else:
-        existing = read_partitioned(spark, path, rows)
-        touched = rows.select("year_month").unionByName(
-            existing.join(dropped, "productid", "left_semi").select("year_month")).distinct()
-        keep = (existing.join(touched, "year_month", "left_semi")
-                .join(dropped, "productid", "left_anti")
-                .join(rows.select("productid", "date"), ["productid", "date"], "left_anti"))
-        _swap_partitions(spark, keep.unionByName(rows), path, f"{stage}/merged", "year_month")
-    _remove(spark, stage)
-    write_parquet(recent_rows(recent.unionByName(arrived.withColumn("rejected", F.lit(False)))), _state_path(root, label))
-    log.record(label)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this run created."""
-    sc = spark.sparkContext
-    p = sc._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def start_feature_table(spark: SparkSession, root: str, panel: DataFrame, through: date) -> None:
-    log = BatchLog(spark, root)
-    if log.done("start"):
-        return
-    known = panel.filter(F.col("date") <= F.lit(through))
-    good, _ = met.split_repeated_dates(known)
-    table = feat.feature_table(met.add_derived_metrics(good))
-    write_parquet(table, f"{root}/features", ["year_month"])
-    write_parquet(recent_rows(known), _state_path(root, _month_label(through)))
-    log.record("start")
+    rows = recent.withColumn("new", F.lit(False)).unionByName(arrived.withColumns({"rejected": F.lit(False), "new": F.lit(True)}))
+    product, new = Window.partitionBy("productid"), F.col("new")
+    rows = rows.withColumn("repeated", new & (F.count(F.when(new, 1)).over(Window.partitionBy("productid", "date")) > 1))
+    return rows.withColumns({
+        "known": F.max("rejected").over(product), "repeated": F.max("repeated").over(product),
+        "previous": F.max(F.when(~new, F.col("date"))).over(product), "changed": F.max("new").over(product)})
 
 
-def feature_refresh_by_month(spark: SparkSession, base_dir: str, root: str, start_through: date,
-                             months: list[date]) -> DataFrame:
-    """Start the feature table at ``start_through``, then add ``months``, which follow it without a gap.
+def new_feature_rows(rows: DataFrame, panel_columns: list[str]) -> DataFrame:
+    """Feature rows a new month adds, and in rows marked ``dropped`` the products it newly rejects.
 
-    The trimmed panel is written once per run under ``root``, by month.  Each
-    month then reads its own partition and the last rows of every product that
-    the month before left, never the history.
+    ``rows`` comes from :func:`step_rows`, and nothing older is read.  New are the
+    rows after a product's previous latest date: the month itself and any gap
+    months before it.  A product whose new month repeats a date is rejected from
+    then on, so its earlier rows no longer count.
     """
-    staged = f"{root}/panel_input"
-    rows = pan.trim_panel(panel_rows(spark, base_dir))
-    write_parquet(rows, staged, ["year_month"])
-    panel = read_partitioned(spark, staged, rows)
-    start_feature_table(spark, root, panel, start_through)
-    for m in months:
-        apply_feature_month(spark, root, panel, m)
-    good, _ = met.split_repeated_dates(panel.limit(0))
-    return read_partitioned(spark, f"{root}/features", feat.feature_table(met.add_derived_metrics(good)))
+    changed = rows.filter("changed AND NOT known")
+    features = feat.feature_table(met.add_derived_metrics(changed.filter("NOT repeated").select(*panel_columns)))
+    previous = changed.filter("previous IS NOT NULL").select("productid", "previous").distinct()
+    added = features.join(previous, "productid", "left").filter("previous IS NULL OR date > previous").drop("previous")
+    dropped = changed.filter("repeated").select("productid").distinct().withColumn("dropped", F.lit(True))
+    return added.withColumn("dropped", F.lit(False)).unionByName(dropped, allowMissingColumns=True)
+
+
+def read_steps(spark: SparkSession, root: str, steps: list[str]) -> DataFrame:
+    """The feature table that the steps add up to."""
+    rows = spark.read.parquet(*[f"{root}/steps/{s}/rows" for s in steps])
+    dropped = rows.filter("dropped").select("productid")
+    return rows.filter("NOT dropped").drop("dropped").join(dropped, "productid", "left_anti").select(*rows.drop("dropped").columns)
+
+
+def feature_refresh(spark: SparkSession, panel: DataFrame, name: str, start_through: date) -> DataFrame:
+    """Keep the feature table of a growing panel current, month by month, and return it.
+
+    The first step holds the features up to ``start_through``, and each later
+    one what a month adds; it reads that month and each product's last rows.  A
+    step is named by a digest of all months up to it.  So a month that is
+    replayed, or found done after a restart, is not worked on again, and when a
+    month has been corrected, added or removed, just the steps from there on are
+    made anew.  After every month the list of steps that make up the table is
+    published; :func:`read_features` reads it.
+
+    ``panel`` is read once per new month: pass a stored table, partitioned by
+    ``year_month``.
+    """
+    root = output_path(spark, name)
+    log, digests = BatchLog(spark, root), month_digests(panel)
+    months = [d for d in digests if d > start_through]
+    later, month = [], start_through.replace(day=1)
+    while months and month < max(months):
+        month = _next_month(month)
+        later.append(month)
+    chain = hashlib.sha1(repr(sorted((d, x) for d, x in digests.items() if d <= start_through)).encode())
+    steps = [f"start-{chain.hexdigest()[:16]}"]
+    if not log.done(steps[0]):
+        known = panel.filter(F.col("date") <= F.lit(start_through))
+        good, _ = met.split_repeated_dates(known)
+        first = feat.feature_table(met.add_derived_metrics(good)).withColumn("dropped", F.lit(False))
+        write_parquet(first, f"{root}/steps/{steps[0]}/rows")
+        write_parquet(recent_rows(known), f"{root}/steps/{steps[0]}/recent")
+        log.record(steps[0])
+    for month in later:
+        chain.update(f"{month} {digests.get(month)}".encode())
+        step = f"{month:%Y%m}-{chain.hexdigest()[:16]}"
+        if not log.done(step):
+            recent = spark.read.parquet(f"{root}/steps/{steps[-1]}/recent")
+            arrived = panel.filter(F.col("year_month") == f"{month:%Y%m}")
+            write_parquet(step_rows(recent, arrived), f"{root}/steps/{step}/input")
+            rows = spark.read.parquet(f"{root}/steps/{step}/input")
+            write_parquet(new_feature_rows(rows, panel.columns), f"{root}/steps/{step}/rows")
+            write_parquet(recent_rows(rows.select(*panel.columns, "rejected")), f"{root}/steps/{step}/recent")
+            log.record(step)
+            publish(spark.createDataFrame([(s,) for s in [*steps, step]], "step string").coalesce(1), f"{name}/tables")
+        steps.append(step)
+    publish(spark.createDataFrame([(s,) for s in steps], "step string").coalesce(1), f"{name}/tables")
+    return read_steps(spark, root, steps)
+
+
+def read_features(spark: SparkSession, name: str) -> DataFrame:
+    """The feature table as the last finished month left it."""
+    steps = [r.step for r in read_release(spark, f"{name}/tables").collect()]
+    return read_steps(spark, output_path(spark, name), steps)
+
+
+def _next_month(d: date) -> date:
+    return date(d.year + d.month // 12, d.month % 12 + 1, 1)
+
+
+def feature_refresh_name(base_dir: str) -> str:
+    """Name of the refreshed feature table of an input folder."""
+    return f"feature_refresh/{STATE_VERSION}/{source_tag(base_dir)}"
 
 
 def feature_refresh_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Features through 2024, then each month of 2025 added in date order."""
-    months = [_add_month(date(2025, 1, 1), i) for i in range(12)]
-    root = output_path(spark, f"feature_refresh/{STATE_VERSION}/{source_tag(base_dir)}")
-    return feature_refresh_by_month(spark, base_dir, root, date(2024, 12, 31), months)
+    """Features through 2024, then each later month of the files in date order."""
+    rows = pan.trim_panel(panel_rows(spark, base_dir))
+    staged = output_path(spark, f"feature_refresh/input-{uuid.uuid4().hex}")
+    write_parquet(rows, staged, ["year_month"])
+    try:
+        return feature_refresh(spark, read_partitioned(spark, staged, rows), feature_refresh_name(base_dir), date(2024, 12, 31))
+    finally:
+        _remove(spark, staged)

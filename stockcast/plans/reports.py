@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcast.operators import analytics as an
 from stockcast.operators.metrics import reorder_point_additive
 from stockcast.plans.panel import metrics_rows
-from stockcast.session import output_path
-from stockcast.sources.tables import write_parquet
+from stockcast.sources.releases import publish
 
 
 def date_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,9 +70,8 @@ def short_shelf_life_exposure_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def abc_classification_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores revenue per product first: the classes read it several times."""
-    path = output_path(spark, "yearly_revenue")
-    write_parquet(an.yearly_revenue(metrics_rows(spark, base_dir)), path)
-    return an.abc_classification(spark.read.parquet(path))
+    written = publish(an.yearly_revenue(metrics_rows(spark, base_dir)), "yearly_revenue")
+    return an.abc_classification(written)
 
 
 def demand_intermittency_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:

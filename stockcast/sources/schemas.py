@@ -108,6 +108,15 @@ LINEITEM = _fields([
     ("l_shipdate", TimestampNTZType()),
 ])
 
+# The metrics table, as far as features are built from it.
+METRICS = _fields(
+    [(c, StringType()) for c in ("productid", "product_name", "year_month")] + [("date", DateType())]
+    + [(c, LongType()) for c in ("shelf_life_months", "lead_time_months")]
+    + [(c, DoubleType()) for c in (
+        "inventory_level", "sales_units", "price_pln_per_unit", "storage_cost_pln_per_unit_month", "safety_stock_months",
+        "monthly_revenue", "inventory_carrying_cost", "annual_sales", "average_inventory", "average_monthly_demand",
+        "excess_inventory", "inventory_turnover", "lead_time_demand", "reorder_point", "expiration_risk")])
+
 RAW_SCHEMAS = {
     "product_parameters": PRODUCT_PARAMETERS,
     "financial_plan": FINANCIAL_PLAN,

@@ -39,21 +39,18 @@ def files_version(spark: SparkSession, base_dir: str, names: list[str]) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              date_columns: list[str] | None = None, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Read a headed CSV file.
+    """Read a CSV file with a header row, or a folder of such files.
 
-    With a schema the types are declared; without one they are inferred, which
-    costs an extra pass and should be kept to exploration.  ``date_columns``
-    parses the named string columns as dates.
+    With a schema, each column gets the type declared under its name, wherever it
+    stands; the file may lack some.  Without one, types are inferred, which costs
+    an extra pass and should be kept to exploration.  ``date_columns`` are read as
+    dates of ``date_format``.  An empty field is null.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema).option("dateFormat", date_format)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if date_columns and schema is None:
-        df = df.withColumns({c: F.to_date(F.col(c).cast("string"), date_format) for c in date_columns})
-    return df
+    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("multiLine", True).option("escape", '"')
+    df = reader.option("inferSchema", schema is None).csv(path)
+    types = {f.name: f.dataType for f in schema or [] if f.name in df.columns and f.name not in (date_columns or [])}
+    dates = {c: F.to_date(F.col(c).cast("string"), date_format) for c in date_columns or []}
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()} | dates)
 
 
 # Fields that stand for a missing value in the planning files, quoted or not.

@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 
 from stockcast.plans import panel, planning
-from stockcast.session import output_path
+from stockcast.sources.releases import read_release
 
 
 @pytest.fixture(params=["tables_small", "tables_odd"])
@@ -91,5 +91,5 @@ def test_ordering_replay_equals_a_loop(spark, tables):
     assert expected and len(got) == len(replay) and got.keys() == expected.keys()
     for key, row in expected.items():
         assert got[key] == pytest.approx(row, rel=1e-9, abs=1e-6), key
-    totals = {r.policy: r for r in spark.read.parquet(output_path(spark, "planning_impact_2025_totals")).collect()}
+    totals = {r.policy: r for r in read_release(spark, "planning_impact_2025_totals").collect()}
     assert totals["plan"].lost_units == pytest.approx(sum(v[1] for k, v in expected.items() if k[0] == "plan"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockcast.operators import forecast as fc
 from stockcast.operators import seasonal_model as sm
 from stockcast.plans import backtest, learned
-from stockcast.session import output_path
+from stockcast.sources.releases import read_release
 from tests.conftest import data_root
 
 
@@ -33,7 +33,7 @@ def test_beats_the_moving_average(spark, tables):
             errors.append([abs(r.actual_sales - p) / abs(r.actual_sales) for p in (mine.predicted_sales, r.predicted_sales)])
     own, baseline = np.mean(errors, axis=0)
     assert own <= 0.9 * baseline
-    report = {r.Model: r for r in spark.read.parquet(output_path(spark, "learned_year_ahead_errors")).collect()}
+    report = {r.Model: r for r in read_release(spark, "learned_year_ahead_errors").collect()}
     assert set(report) == set(fc.BASELINE_MODELS) and report[fc.MOVING_AVERAGE].rows == len(errors)
     assert (report[fc.MOVING_AVERAGE].learned_mape, report[fc.MOVING_AVERAGE].mape) == pytest.approx((100 * own, 100 * baseline))
 
