@@ -55,12 +55,17 @@ def _schedule(spark, targets: list[int], block: int) -> DataFrame:
     ranked = add_positions(rows, "source", "bucket", ["slot"], "one", "rank")
     quota = F.array(*map(F.lit, quotas)).cast("array<long>")
     got = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.count("*").alias("n")).collect()}
-    missing = [(s, got.get(s, 0), q) for s, q in enumerate(quotas) if got.get(s, 0) < q]
+    missing, end = [], slots  # late blocks follow one another
+    for s, q in enumerate(quotas):
+        had = got.get(s, 0)
+        if had < q:
+            missing.append((s, had, q, end))
+            end += q - had
     ranked = ranked.where(F.col("rank") < F.element_at(quota, F.col("source") + 1)).select("slot", "source", "rank")
     if missing:
-        late = spark.createDataFrame(missing, "source int, had long, quota long")
-        late = late.select("source", F.explode(F.sequence("had", F.col("quota") - 1)).alias("rank"))
-        ranked = ranked.unionByName(late.select((F.lit(slots) + F.col("rank")).alias("slot"), "source", "rank"))
+        late = spark.createDataFrame(missing, "source int, had long, quota long, first long")
+        late = late.select("source", "had", "first", F.explode(F.sequence("had", F.col("quota") - 1)).alias("rank"))
+        ranked = ranked.unionByName(late.select((F.col("first") + F.col("rank") - F.col("had")).alias("slot"), "source", "rank"))
     return ranked
 
 

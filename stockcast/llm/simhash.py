@@ -140,7 +140,8 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     count = prints.count()
     per_print = (len(_ODD_FLIPS) + len(_EVEN_FLIPS)) / 2
     slices = max(1, int(-(-count * per_print // SLICE_POINTS)))
-    points = prints.mapInArrow(_send_points(slices), "slice long, prints binary, flips binary")
+    # a fingerprint grows to hundreds of points, so a task takes no more than make up a slice
+    points = prints.repartition(slices).mapInArrow(_send_points(slices), "slice long, prints binary, flips binary")
     links = points.groupBy("slice").applyInArrow(lambda t: _meet(t), "a long, b long")
     return connected_components(links)
 

@@ -231,7 +231,8 @@ def read_documents(keys: DataFrame, folder: str, key_col: str = "doc_id") -> Dat
                                                      [key_col, "start", "n_tokens", "token_ids"])
                     ids, size, done = [], 0, i + 1
 
-    places = asked.join(tables.select("table", "file"), "table").sortWithinPartitions("file").mapInArrow(
+    # keys of one index file go to one task, which opens it once
+    places = asked.repartition("table").join(tables.select("table", "file"), "table").sortWithinPartitions("file").mapInArrow(
         look_up, f"key {key_type}, shard string, first long, n_tokens long")
     shards = spark.read.parquet(f"{folder}/shards.parquet").select("shard", F.col("start").alias("base"))
     places = places.join(shards, "shard").select("key", "shard", "first", "n_tokens", (F.col("base") + F.col("first")).alias("start"))

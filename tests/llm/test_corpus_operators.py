@@ -160,3 +160,10 @@ def test_license_notices_may_differ_in_function_words_and_share_a_line():
     # a made-up licence of several paragraphs
     own = "\n\n".join(made_up_text(random.Random(i), 150) + " license" for i in range(4))
     assert names(f"Before.\n\n{own}\n\nAfter.", [("Own", own)]) == ["Own"]
+
+
+def test_late_blocks_of_the_mix_follow_one_another(spark):
+    """Three sources of 65 words in blocks of 64: each needs a second block, and no slot is left out or shared."""
+    slots = mixing._schedule(spark, [65, 65, 65], 64).collect()
+    assert sorted(r.slot for r in slots) == list(range(len(slots))) and len(slots) == 6
+    assert sorted((r.source, r["rank"]) for r in slots) == [(s, k) for s in range(3) for k in range(2)]
