@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm import jobs, mixing, packing, quality, repeats, simhash
-from stockcast.llm.frames import stage
+from stockcast.llm.frames import replace_columns, stage
+
+# Column that numbers the copies of a document in the mix.
+COPY = "mix_copy"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,12 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has."""
-    return repeats.remove_repeats(docs).select(*docs.columns)
+    # the row stays in one piece, so that a column of its own named "removed" survives
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    return replace_columns(repeats.remove_repeats(rows), "row", text=F.col("text")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources stand in the target weights."""
-    return mixing.repeat_by_mix(docs, jobs.SOURCE_WEIGHTS, copy_col="copy")
+    return mixing.repeat_by_mix(docs, jobs.SOURCE_WEIGHTS, copy_col=COPY)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     The rows hold the tokens themselves, as earlier stages have changed the texts.
     """
-    return packing.pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=2, with_ids=True, copy_col="copy")
+    return packing.pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=2, with_ids=True, copy_col=COPY)
 
 
 STAGES = [
