@@ -174,25 +174,40 @@ def lot_expiry_projection(current: DataFrame, start: date = date(2026, 1, 1), de
     By the expiry of a lot the product has used the smaller of the demand until
     then and what the lots so far can give.  With S the stock of the lots up to
     each one and D the demand until its expiry, that is S plus the least D - S
-    so far, if below 0: two running windows, and no loop over lots.
+    so far, if below 0: a running sum and a running minimum, and no loop over lots.
+
+    Both run inside each month of expiry, and then over the months' totals, so no
+    task has to hold all lots of a product.
     """
     t, day = F.col("movement_type"), F.to_date("event_time")
     recent = (day >= F.add_months(F.lit(start), -demand_months)) & (day < F.lit(start))
     demand = F.when(recent & (t == "shipment"), F.col("quantity")).when(recent & (t == "return"), -F.col("quantity"))
-    lots = current.groupBy("productid", "lot_code").agg(
-        F.sum(signed_flow()).alias("net_units"), F.max("expires_on").alias("expires_on"), F.sum(demand).alias("__demand"))
+    rows = current.fillna("", ["productid"])  # a blank id, which a join would lose
     days = F.datediff(F.lit(start), F.add_months(F.lit(start), -demand_months))
-    total = F.coalesce(F.sum("__demand").over(Window.partitionBy("productid")), F.lit(0.0))
-    lots = lots.withColumn("daily_demand", F.greatest(total, F.lit(0.0)) / days)
-    lots = lots.filter(F.col("lot_code").isNotNull() & (F.col("net_units") > 0) & (F.col("expires_on") >= F.lit(start)))
-    order = Window.partitionBy("productid").orderBy("expires_on", "lot_code")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    daily = rows.groupBy("productid").agg((F.greatest(F.coalesce(F.sum(demand), F.lit(0.0)), F.lit(0.0)) / days).alias("daily_demand"))
+    lots = rows.filter(F.col("lot_code").isNotNull()).groupBy("productid", "lot_code").agg(
+        F.sum(signed_flow()).alias("net_units"), F.max("expires_on").alias("expires_on"))
+    lots = lots.filter((F.col("net_units") > 0) & (F.col("expires_on") >= F.lit(start))).join(daily, "productid")
     until = F.col("daily_demand") * (F.datediff("expires_on", F.lit(start)) + 1)
-    lots = lots.withColumn("__stock", F.sum("net_units").over(so_far)).withColumn("__spare", until - F.col("__stock"))
-    lots = lots.withColumn("__used", F.col("__stock") + F.least(F.lit(0.0), F.min("__spare").over(so_far)))
-    used = F.col("__used") - F.lag("__used", 1, 0.0).over(order)
-    return lots.withColumn("used_units", used).select(
-        "productid", "lot_code", "expires_on", "net_units", "daily_demand", "used_units",
+    lots = lots.withColumns({"__month": month_start(F.col("expires_on")), "__until": until})
+
+    inside = Window.partitionBy("productid", "__month").orderBy("expires_on", "lot_code").rowsBetween(Window.unboundedPreceding, 0)
+    lots = lots.withColumn("__stock", F.sum("net_units").over(inside))
+    lots = lots.withColumn("__spare", F.min(F.col("__until") - F.col("__stock")).over(inside))
+    months = lots.groupBy("productid", "__month").agg(F.sum("net_units").alias("__total"), F.min("__spare").alias("__least"))
+    earlier = Window.partitionBy("productid").orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.withColumn("__before", F.coalesce(F.sum("__total").over(earlier), F.lit(0.0)))
+    months = months.withColumn("__floor", F.least(F.lit(0.0), F.min(F.col("__least") - F.col("__before")).over(earlier)))
+    lots = lots.join(months.select("productid", "__month", "__before", "__floor"), ["productid", "__month"])
+
+    def used_by(stock: Column, spare: Column) -> Column:
+        """Units that the product has used by then, from sums inside the month."""
+        return F.col("__before") + stock + F.least(F.col("__floor"), spare - F.col("__before"))
+
+    previous = Window.partitionBy("productid", "__month").orderBy("expires_on", "lot_code")
+    before = F.coalesce(used_by(F.lag("__stock").over(previous), F.lag("__spare").over(previous)), F.col("__before") + F.col("__floor"))
+    return lots.withColumn("used_units", used_by(F.col("__stock"), F.col("__spare")) - before).select(
+        F.nullif("productid", F.lit("")).alias("productid"), "lot_code", "expires_on", "net_units", "daily_demand", "used_units",
         (F.col("net_units") - F.col("used_units")).alias("unsold_units"))
 
 

@@ -1,19 +1,18 @@
 """From wide monthly measure files to the long product-by-month panel.
 
-The plan unpivots each measure file on its own (so the union never pads
-months that one file lacks), hash-partitions the cells by product once, and
-pivots the two measures with conditional aggregates whose values are known up
-front.  Because the pivot keys start with the product id, the product
-partitioning also serves the dimension joins and every per-product window
-downstream, so the whole panel-to-features chain needs a single exchange on
-the large side.
+Wide rows are hash-partitioned by product once, before their months become rows,
+so the shuffle has one row per product and measure.  Because all later keys start
+with the product id, the same partitioning also serves the dimension joins and
+every per-product window downstream: the whole panel-to-features chain needs a
+single exchange on the large side.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.scalars import clean_text, nan_to_null
@@ -67,36 +66,35 @@ def unpivot_months(df: DataFrame, id_cols: list[str] = MEASURE_IDS) -> DataFrame
     )
 
 
-def measure_cells(df: DataFrame) -> DataFrame:
-    """Cleaned long cells of one wide measure file.
+def measure_facts(measures: list[DataFrame], partitions: int | None = None) -> DataFrame:
+    """One row per (productid, product_name, year_month) with sales and stock, from wide measure files.
 
-    Ids, names and the measure type are trimmed and case-folded.  Repeated
-    rows need no removal here, because the pivot keeps the smallest value of
-    repeated cells and a repeat cannot change a minimum.
-    """
-    wide = clean_keys(normalize_headers(df)).withColumn("type", clean_text(F.col("type")))
-    return unpivot_months(wide)
+    Ids, names and measure names are trimmed and case-folded.  Cells with a null
+    id, name or value, and measures other than sales and stock, do not count;
+    disagreeing repeated cells keep the smallest value, so repeated rows need no
+    removal.
 
+    A wide row travels as it is, with its months as one array, and repeated rows
+    are merged month by month.  Only then do months become rows, inside the
+    product partitions.
+    """
+    files = [clean_keys(normalize_headers(m)).withColumn("type", clean_text(F.col("type"))) for m in measures]
+    months = sorted({c for m in files for c in month_columns(m)})
 
-def pivot_measures(cells: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per (productid, product_name, year_month) with a known measure.
+    def wide(m: DataFrame) -> DataFrame:
+        cells = [nan_to_null(F.col(c).cast("double")) if c in m.columns else F.lit(None).cast("double") for c in months]
+        return m.select(*MEASURE_IDS, *[v.alias(c) for v, c in zip(cells, months, strict=True)])
 
-    Cells with a null id, name or value, and measures other than sales and
-    stock, are dropped first.  Disagreeing repeated cells keep the smallest
-    value.  The conditional ``min`` aggregates are the pivot with its values
-    given, so Spark plans one partial and one final aggregate.
-    """
-    keep = (
-        F.col(KEY).isNotNull() & F.col(NAME).isNotNull() & F.col("value").isNotNull()
-        & F.col("type").isin(list(MEASURE_COLUMNS))
-    )
-    filtered = cells.filter(keep)
-    shuffled = filtered.repartition(partitions, KEY) if partitions else filtered.repartition(KEY)
-    aggs = [
-        F.min(F.when(F.col("type") == measure, F.col("value"))).alias(column)
-        for measure, column in sorted(MEASURE_COLUMNS.items())
-    ]
-    return shuffled.groupBy(KEY, NAME, "year_month").agg(*aggs)
+    rows = reduce(DataFrame.unionByName, map(wide, files))
+    rows = rows.filter(F.col(KEY).isNotNull() & F.col(NAME).isNotNull() & F.col("type").isin(list(MEASURE_COLUMNS)))
+    rows = rows.repartition(partitions, KEY) if partitions else rows.repartition(KEY)
+    merged = rows.groupBy(KEY, NAME).agg(*[
+        F.min(F.when(F.col("type") == measure, F.col(c))).alias(f"{column}_{c}")
+        for measure, column in sorted(MEASURE_COLUMNS.items()) for c in months])
+    columns = sorted(MEASURE_COLUMNS.values())
+    cells = F.array(*[F.struct(F.lit(c[1:]).alias("year_month"), *[F.col(f"{column}_{c}").alias(column) for column in columns]) for c in months])
+    facts = merged.select(KEY, NAME, F.inline(cells))
+    return facts.filter(reduce(Column.__or__, [F.col(c).isNotNull() for c in columns]))
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, suffix: str, key: str = KEY) -> DataFrame:
@@ -120,10 +118,7 @@ def build_panel(train: DataFrame, test: DataFrame | None, parameters: DataFrame,
 
     ``test`` may be None to build the panel from the training file alone.
     """
-    cells = measure_cells(train)
-    if test is not None:
-        cells = cells.unionByName(measure_cells(test))
-    panel = pivot_measures(cells, partitions)
+    panel = measure_facts([train] if test is None else [train, test], partitions)
     panel = join_dimension(panel, prepare_dimension(parameters), "_params")
     panel = join_dimension(panel, prepare_dimension(plan), "_plan")
     return panel.withColumn("date", parse_year_month(F.col("year_month")))

@@ -87,11 +87,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Panel: a later year of measures merged into the panel -------------------------------------------
 
-def measure_facts(measures: DataFrame) -> DataFrame:
-    """Pivoted measure cells of one wide file, keyed by product, name and month."""
-    return pan.pivot_measures(pan.measure_cells(measures))
-
-
 def merge_facts(spark: SparkSession, root: str, facts: DataFrame, batch: str) -> None:
     """Upsert measure cells by (productid, product_name, year_month), keeping the smallest value."""
     path = f"{root}/facts"
@@ -120,7 +115,7 @@ def apply_measure_batch(spark: SparkSession, root: str, base_dir: str, table: st
     log = BatchLog(spark, root)
     if log.done(table):
         return
-    merge_facts(spark, root, measure_facts(read_raw(spark, base_dir, table)), table)
+    merge_facts(spark, root, pan.measure_facts([read_raw(spark, base_dir, table)]), table)
     publish_panel(spark, root, base_dir)
     log.record(table)
 

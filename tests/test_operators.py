@@ -15,7 +15,7 @@ from stockcast.operators import evaluate as ev
 from stockcast.operators import features as feat
 from stockcast.operators import forecast as fc
 from stockcast.operators import metrics as met
-from stockcast.operators.panel import build_panel, pivot_measures, unpivot_months
+from stockcast.operators.panel import build_panel, measure_facts, unpivot_months
 
 D = date
 
@@ -149,14 +149,17 @@ def test_clean_table_keeps_case_variants_and_blank_names(spark):
                                        ("p3", "unknown", 5.0)]
 
 
-def test_pivot_keeps_smallest_non_null_and_drops_unknown_measures(spark):
-    cells = spark.createDataFrame(
-        [("p1", "n", "sales", "202301", None), ("p1", "n", "sales", "202301", 9.0),
-         ("p1", "n", "sales", "202301", 7.0), ("p1", "n", "returns", "202301", 5.0),
-         ("p1", None, "sales", "202302", 1.0)],
-        "productid string, product_name string, type string, year_month string, value double")
-    out = pivot_measures(cells).collect()
-    assert [(r.year_month, r.sales_units, r.inventory_level) for r in out] == [("202301", 7.0, None)]
+def test_facts_keep_smallest_non_null_and_drop_unknown_measures(spark):
+    ids = "ProductID string, Product_name string, Type string"
+    first = spark.createDataFrame([
+        ("A", "x", " Sales\t", 5.0, None), ("a ", "X", "sales", 3.0, 8.0), ("a", "x", "Inventory_level", None, 7.0),
+        ("a", "x", "Returns", 1.0, 1.0), ("b", None, "Sales", 1.0, 1.0), ("c", "z", "Sales", None, float("nan")),
+    ], f"{ids}, m202301 double, m202302 double")
+    second = spark.createDataFrame([("a", "x", "Sales", 2.0, 4.0)], f"{ids}, m202302 double, m202303 double")
+    out = measure_facts([first, second]).collect()
+    assert {(r.productid, r.product_name, r.year_month): (r.inventory_level, r.sales_units) for r in out} == {
+        ("a", "x", "202301"): (None, 3.0), ("a", "x", "202302"): (7.0, 2.0), ("a", "x", "202303"): (None, 4.0)}
+    assert len(out) == 3
 
 
 def test_unpivot_rejects_bad_month_headers(spark):
