@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockcast.operators import lots
 from stockcast.operators import movements as mv
+from stockcast.operators import reported_figures as rf
 from stockcast.plans.panel import metrics_rows
 from stockcast.session import STATE_VERSION, output_path
 from stockcast.sources.schemas import STOCK_MOVEMENTS
@@ -152,6 +153,11 @@ def lot_fefo_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lots.fefo_violations(written)
 
 
+def shipment_figures_as_reported_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every version of the monthly shipment figures; :func:`reported_figures.figures_at` reads one close back."""
+    return publish(rf.figures_as_reported(feed_rows(spark, base_dir)), "shipment_figures_as_reported")
+
+
 def lot_age_at_shipment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lots.lot_age_at_shipment(current_rows(spark, base_dir), read_raw(spark, base_dir, "production_orders"))
 
