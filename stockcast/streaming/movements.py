@@ -1,19 +1,22 @@
 """Keep movement tables current while the feed streams in.
 
 The feed is read with Structured Streaming and a declared schema.  Each
-micro-batch is reduced to its latest revision per movement and written to a
-change log under ``<table>/log/batch=<id>``; replaying a batch after a
-restart rewrites the same folder, so the log never holds a batch twice, and
+micro-batch is reduced to its latest revision per movement and added to a
+change log that is split into buckets by movement id; replaying a batch after
+a restart rewrites the same files, so the log never holds a batch twice, and
 the stream's checkpoint records which batches are committed.  The current
 table is the log resolved to the highest revision per movement, which makes
 it independent of arrival order, batch sizes and replays.
 
-Derived tables are revised per batch: only the partitions (months, or
-buckets of products) that the batch touches, including the partitions of
-the revisions it supersedes, are recomputed, from the movements that have a
-revision in those partitions, and replaced with a dynamic partition
-overwrite.  That replaces only partitions which receive rows, so one that a
-correction empties gets a single row marked as not ``present``;
+Derived tables are revised per batch, and no batch scans the whole log.  The
+earlier revisions of its movements lie in the log's buckets of their ids.
+What the batch changes goes to a second log that is split like the derived
+table, by month or by bucket of products: the valid revision to the partition
+where it belongs, and a row marked as ``gone`` to each partition that held
+another revision.  So a partition's movements can be told from its own rows.
+Only touched partitions are computed anew and replaced, with a dynamic
+partition overwrite.  That replaces only partitions which receive rows, so one
+that a correction empties gets a single row marked as not ``present``;
 :func:`read_derived` leaves such rows out.
 """
 
@@ -24,11 +27,14 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockcast.functions.scalars import month_start
 from stockcast.operators import movements as mv
 from stockcast.sources.schemas import STOCK_MOVEMENTS
-from stockcast.sources.tables import write_parquet
+
+# Parts of the change log, by a hash of the movement id.
+ID_BUCKETS = 32
 
 
 def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
@@ -46,10 +52,19 @@ def log_path(table: str) -> str:
     return f"{table.rstrip('/')}/log"
 
 
+def changes_path(table: str, partition: str) -> str:
+    return f"{table.rstrip('/')}/changes_by_{partition}"
+
+
+def read_log(spark: SparkSession, table: str) -> DataFrame:
+    """All logged revisions, with the ``id_bucket`` and the ``batch`` that they lie in."""
+    kept = mv.latest_revisions(spark.createDataFrame([], STOCK_MOVEMENTS)).schema
+    return spark.read.schema(kept.add("id_bucket", "integer").add("batch", "long")).parquet(log_path(table))
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current movements: the change log resolved to each movement's highest revision."""
-    log = spark.read.parquet(log_path(table)).drop("batch")
-    return mv.latest_revisions(log)
+    return mv.latest_revisions(read_log(spark, table))
 
 
 def read_derived(spark: SparkSession, path: str) -> DataFrame:
@@ -81,6 +96,34 @@ def product_bucket(column: str = "productid", buckets: int = 64):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+def _write_batch(rows: DataFrame, path: str, partition: str, batch_id: int) -> None:
+    """Add a batch to a log split by ``partition``, or replace it there.
+
+    Rows are dealt by partition, so that each gets few files; large ones are split over tasks.
+    """
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", partition)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition, "batch").parquet(path))
+
+
+def _values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a partition column, of which there are no more than partitions."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
+def changes(known: DataFrame, partition: str) -> DataFrame:
+    """What a partitioned log must hold so that each partition shows its own movements.
+
+    ``known`` holds all revisions of some movements.  Returns each movement's
+    highest revision in its partition and, for every other partition that one
+    of its revisions belongs to, the same revision marked as ``gone``.
+    """
+    revisions = Window.partitionBy("movement_id").orderBy(F.col("revision").desc())
+    newest = [F.first(c).over(revisions).alias(c) for c in [*mv.COLUMNS, partition]]
+    rows = known.select(F.col(partition).alias("_held"), *newest)
+    rows = rows.withColumn("gone", ~F.col("_held").eqNullSafe(F.col(partition))).withColumn(partition, F.col("_held"))
+    return rows.drop("_held").where(F.col(partition).isNotNull()).dropDuplicates(["movement_id", partition])
+
+
 @dataclass
 class MovementSink:
     """``foreachBatch`` target that appends the change log and revises derived tables."""
@@ -90,30 +133,38 @@ class MovementSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reduced = mv.latest_revisions(batch)
-        log = log_path(self.table)
-        has_log = _exists(spark, log)
-        write_parquet(reduced, f"{log}/batch={batch_id}")
+        has_log = _exists(spark, log_path(self.table))
+        reduced = mv.latest_revisions(batch).withColumn("id_bucket", product_bucket("movement_id", ID_BUCKETS))
+        _write_batch(reduced, log_path(self.table), "id_bucket", batch_id)
         if not self.derived:
             return
-        everything = spark.read.parquet(log).drop("batch")
+        log = read_log(spark, self.table)
+        known = added = log.where(F.col("batch") == batch_id)
         if has_log:
-            # Earlier revisions of this batch's movements may sit in other partitions.
-            previous = spark.read.parquet(log).filter(F.col("batch") != batch_id).drop("batch").join(
-                reduced.select("movement_id"), "movement_id", "left_semi")
-            touched_rows = previous.unionByName(reduced)
-        else:
-            touched_rows = reduced
+            ids = added.select(F.col("movement_id").alias("_id")).distinct()
+            known = log.where(F.col("id_bucket").isin(_values(added, "id_bucket")) & (F.col("batch") <= batch_id))
+            known = known.join(ids, F.col("movement_id").eqNullSafe(F.col("_id")), "left_semi")
         for d in self.derived:
-            keys = touched_rows.select(d.key_of().alias(d.partition)).distinct()
-            # Only movements with a revision in a touched partition can change it: resolve those alone.
-            feeding = everything.withColumn(d.partition, d.key_of()).join(keys, d.partition, "left_semi").select(
-                "movement_id").distinct()
-            current = mv.latest_revisions(everything.join(feeding, "movement_id", "left_semi"))
-            rows = d.build(current).withColumn("present", F.lit(True))
-            revised = keys.filter(F.col(d.partition).isNotNull()).join(rows, d.partition, "left").fillna(False, ["present"])
-            (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(d.partition).parquet(d.path))
+            path = changes_path(self.table, d.partition)
+            rows = known.withColumn(d.partition, d.key_of())
+            # the first batch supersedes nothing
+            rows = changes(rows, d.partition) if has_log else rows.where(F.col(d.partition).isNotNull()).withColumn("gone", F.lit(False))
+            _write_batch(rows.select(*mv.COLUMNS, "gone", d.partition), path, d.partition, batch_id)
+            self._revise(spark, d, path, batch_id)
+
+    @staticmethod
+    def _revise(spark: SparkSession, d: Derived, path: str, batch_id: int) -> None:
+        """Compute the partitions of a derived table anew that a batch has touched."""
+        if not _exists(spark, path):
+            return
+        logged = spark.read.parquet(path)
+        keys = logged.where(F.col("batch") == batch_id).select(d.partition).distinct()
+        newest_first = Window.partitionBy(d.partition, "movement_id").orderBy(F.col("revision").desc())
+        rows = logged.where(F.col(d.partition).isin(_values(keys, d.partition))).withColumn("_nth", F.row_number().over(newest_first))
+        rows = d.build(rows.where((F.col("_nth") == 1) & ~F.col("gone")).select(*mv.COLUMNS)).withColumn("present", F.lit(True))
+        revised = keys.join(rows, d.partition, "left").fillna(False, ["present"])
+        (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(d.partition).parquet(d.path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

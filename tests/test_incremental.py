@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockcast.operators import movements as mv
 from stockcast.plans import learned, movements, panel, pipeline, refresh
+from stockcast.sources.schemas import STOCK_MOVEMENTS
 from stockcast.streaming import movements as st
 
 
@@ -179,3 +180,33 @@ def test_watermark_drops_rows_of_closed_months(spark, tables_small):
 def test_feature_months_need_only_recent_rows(spark, tables_odd):
     """Repeated months, gaps and late starts give the same table as a full build."""
     _same(refresh.feature_refresh_by_month_job(spark, tables_odd), panel.feature_rows(spark, tables_odd))
+
+
+def test_small_batch_reads_only_its_part_of_the_log(spark, tmp_path):
+    """Corrections, late older revisions and moves between months, against the newest revision of each movement."""
+    monthly = st.monthly_shipments_table(f"{tmp_path}/monthly")
+    sink = st.MovementSink(f"{tmp_path}/current", [monthly])
+
+    def batch(*rows):  # made-up movements: id, revision, month, quantity
+        found = spark.createDataFrame(rows, "movement_id long, revision int, month int, quantity double")
+        given = {"productid": "'p'", "movement_type": "'shipment'", "event_time": "make_timestamp_ntz(2024, month, 5, 0, 0, 0)"}
+        columns = {f.name: given.get(f.name, f.name if f.name in found.columns else "null") for f in STOCK_MOVEMENTS}
+        return found.selectExpr(*[f"cast({columns[f.name]} as {f.dataType.simpleString()}) {f.name}" for f in STOCK_MOVEMENTS])
+
+    def units():
+        rows = st.read_derived(spark, f"{tmp_path}/monthly").collect()
+        return {r["month"].month: r["shipped_units"] for r in rows}
+
+    sink(batch(*[(i, 0, 1 + i % 3, 1.0) for i in range(300)], (1000, 2, 1, 5.0)), 0)
+    assert units() == {1: 105.0, 2: 100.0, 3: 100.0}
+    sink(batch((0, 1, 2, 7.0), (1000, 1, 3, 50.0)), 1)  # one moves from January to February, one is older than what is known
+    assert units() == {1: 104.0, 2: 107.0, 3: 100.0}
+    for _ in range(2):  # the second time as after a restart
+        sink(batch((0, 2, 4, 8.0)), 2)
+        assert units() == {1: 104.0, 2: 100.0, 3: 100.0, 4: 8.0}
+    sink(batch((0, 3, 1, 9.0)), 3)
+    assert units() == {1: 113.0, 2: 100.0, 3: 100.0}
+    bucket = spark.range(1).select(st.product_bucket("id", st.ID_BUCKETS)).first()[0]
+    log = st.read_log(spark, f"{tmp_path}/current")
+    assert log.where(F.col("id_bucket") == bucket).count() < 40 < log.count()
+    assert log.where("batch = 3").select("id_bucket").distinct().collect() == [(bucket,)]
