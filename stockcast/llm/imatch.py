@@ -5,6 +5,11 @@ hold them, form a lexicon.  A fingerprint hashes a document's sorted distinct
 lexicon terms, once for each of many random subsets of the lexicon.  Subsets
 come in several sizes: equal hashes of large ones show near-equal texts, and
 the share of equal hashes among the small ones measures the overlap of others.
+
+Some texts have few lexicon terms or none, such as short ones, and texts of
+which there are so many copies that all their words are common.  So every
+fingerprint also hashes random subsets of all the text's terms.  These count
+the more, the fewer lexicon terms the two compared texts have.
 """
 
 from __future__ import annotations
@@ -24,7 +29,9 @@ from pyspark.sql.types import DoubleType
 # document) / LOW_SHARE terms can be in as many documents.
 LOW_SHARE, HIGH_SHARE = 0.001, 0.1
 
-LEVELS, SUBSETS = 10, 12  # a subset of level k holds a term with probability 2^-(k+1)
+LEVELS = 10  # a subset of level k holds a term with probability 2^-(k+1)
+SUBSETS, ALL_SUBSETS = 12, 8  # of each level, over the lexicon's terms and over all terms
+FEW_TERMS = 4.0  # with so many lexicon terms, they and all terms count alike
 DIGITS = 4  # hexadecimal digits of each subset's hash; zeros: no term
 _COUNTER_TERMS = 200_000
 
@@ -60,43 +67,42 @@ def lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW_SHARE, hig
     return sorted(r["term"] for r in band.select("term").toLocalIterator())
 
 
-class Fingerprinter:
-    """Fingerprints texts by one lexicon.
+def _hashes(terms: list[str]) -> np.ndarray:
+    import xxhash
 
-    A text without any lexicon term is judged by all its terms instead, so that
-    such texts do not look alike.
-    """
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
 
-    def __init__(self, terms: list[str]):
-        self._at = {t: i for i, t in enumerate(terms)}
-        self._hashes, self._members = self._drawn(terms)
 
-    @staticmethod
-    def _drawn(terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each term, and which subsets hold it."""
-        import xxhash
+def _members(hashes: np.ndarray, subsets: int, seed: int) -> np.ndarray:
+    """Which terms each subset of every level holds; a row per subset."""
+    seeds = np.array([(seed + k) * 0x9E3779B97F4A7C15 % 2**64 for k in range(1, subsets + 1)], np.uint64)
+    draw = (hashes ^ seeds[:, None]) * np.uint64(0xD6E8FEB86659FD93)
+    draw = (draw ^ (draw >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    limits = np.uint32(2**31) >> np.arange(LEVELS, dtype=np.uint32)
+    return ((draw >> np.uint64(32)).astype(np.uint32) < limits[:, None, None]).reshape(LEVELS * subsets, len(hashes))
+
+
+def _digits(hashes: np.ndarray, members: np.ndarray) -> str:
+    # terms are distinct, and each one's hash is scrambled, so their sum stands for the sorted list
+    total = members @ hashes
+    total = (total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    short = (total >> np.uint64(64 - 4 * DIGITS)).astype(np.uint32)
+    return np.where(members.any(1), np.maximum(short, 1), 0).astype(">u2").tobytes().hex()
+
+
+class Fingerprinter:
+    """Fingerprints texts by one lexicon: subsets of the lexicon first, then those of all terms."""
 
-        hashes = np.array([xxhash.xxh3_64_intdigest(t.encode("utf-8", "replace")) for t in terms], np.uint64)
-        members = np.empty((len(terms), LEVELS * SUBSETS), bool)
-        for k in range(LEVELS * SUBSETS):
-            draw = (hashes ^ np.uint64((k + 1) * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xD6E8FEB86659FD93)
-            draw = (draw ^ (draw >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            members[:, k] = (draw >> np.uint64(33)) < np.uint64(2**31 >> (k // SUBSETS + 1))
-        return hashes, members
+    def __init__(self, terms: list[str]):
+        self._at = {t: i for i, t in enumerate(terms)}
+        self._hashes = _hashes(terms)
+        self._members = _members(self._hashes, SUBSETS, 0).T.copy()  # a row per term
 
     def fingerprint(self, text: str | None) -> str:
-        found = _terms(text)
-        known = sorted(i for i in map(self._at.get, found) if i is not None)
-        if known:
-            hashes, members = self._hashes[known], self._members[known]
-        else:
-            hashes, members = self._drawn(sorted(found))
-        # terms are distinct and in order; each one's hash is scrambled, so their sum stands for the list
-        total = (hashes[:, None] * members).sum(0, dtype=np.uint64)
-        total = (total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        short = (total >> np.uint64(64 - 4 * DIGITS)).astype(np.uint32)
-        short = np.where(members.any(0), np.maximum(short, 1), 0)
-        return short.astype(">u2").tobytes().hex()
+        found = list(_terms(text))
+        known = [i for i in map(self._at.get, found) if i is not None]
+        hashes = _hashes(found)
+        return _digits(self._hashes[known], self._members[known].T) + _digits(hashes, _members(hashes, ALL_SUBSETS, SUBSETS))
 
 
 def add_fingerprints(rows: DataFrame, terms: list[str], columns: dict[str, str]) -> DataFrame:
@@ -120,18 +126,41 @@ def add_fingerprints(rows: DataFrame, terms: list[str], columns: dict[str, str])
     return rows.select(*others, *columns).mapInArrow(run, ", ".join(fields))
 
 
+def _overlap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Estimated share of common terms among all terms of two texts.
+
+    If a subset holds m of these terms on average, it holds none with probability
+    exp(-m), and none that only one text has with probability exp(-m (1 - share)).
+    Levels at which every subset holds a term tell nothing more.
+    """
+    empty, same = ((x == 0) & (y == 0)).mean(2), (x == y).mean(2)
+    useful = empty > 0
+    terms, others = (-np.log(f, out=np.zeros_like(f), where=useful).sum(1) for f in (empty, same))
+    return 1 - np.divide(others, terms, out=np.ones_like(terms), where=terms > 0)
+
+
+def _term_count(x: np.ndarray) -> np.ndarray:
+    """About how many terms a text has, from the subsets that hold any.
+
+    With n terms, about log2(n) + 0.33 levels are full for a large n; the sum over levels of
+    1 - (1 - 2^-(k+1))^n is 1 for a single term.
+    """
+    return 2 ** (x > 0).mean(2).sum(1) - 1
+
+
 def fingerprint_likeness(a: list[str], b: list[str]) -> np.ndarray:
-    """How alike each two fingerprints are, from 0 to 1.
+    """How alike each two fingerprints are, from 0 to 1; equal ones are alike by 1.
 
-    Compares the subsets of the levels at which some hold no term of either
-    text: there a subset holds about one term, and the share of equal hashes
-    estimates the share of common terms.  Equal fingerprints are alike by 1.
+    This is the overlap of the texts' lexicon terms, blended with that of all
+    their terms where one of the two has few lexicon terms.
     """
-    x, y = (np.frombuffer(bytes.fromhex("".join(f)), ">u2").reshape(-1, LEVELS, SUBSETS) for f in (a, b))
-    held, same = (x > 0) | (y > 0), (x > 0) & (x == y)
-    sparse = ~held.all(2, keepdims=True)
-    either = (held & sparse).sum((1, 2))
-    return np.where((x == y).all((1, 2)), 1.0, (same & sparse).sum((1, 2)) / np.maximum(either, 1))
+    x, y = (np.frombuffer(bytes.fromhex("".join(f)), ">u2").reshape(-1, LEVELS * (SUBSETS + ALL_SUBSETS)) for f in (a, b))
+    (x_lexicon, x_all), (y_lexicon, y_all) = (
+        (f[:, : LEVELS * SUBSETS].reshape(-1, LEVELS, SUBSETS), f[:, LEVELS * SUBSETS:].reshape(-1, LEVELS, ALL_SUBSETS)) for f in (x, y))
+    terms = np.minimum(_term_count(x_lexicon), _term_count(y_lexicon))
+    weight = terms / (terms + FEW_TERMS)
+    near = weight * _overlap(x_lexicon, y_lexicon) + (1 - weight) * _overlap(x_all, y_all)
+    return np.where((x == y).all(1), 1.0, near)
 
 
 @F.pandas_udf(DoubleType())

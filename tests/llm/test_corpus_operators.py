@@ -104,6 +104,21 @@ def test_fingerprints_tell_edited_texts_from_others(spark, odd_docs, no_docs):
     assert imatch.lexicon(no_docs) == [] and imatch.add_fingerprints(no_docs, [], {"text": "print"}).count() == 0
 
 
+def test_texts_with_few_lexicon_terms_are_judged_by_all_their_terms():
+    words = [f"w{i}" for i in range(600)]
+    make = imatch.Fingerprinter(["rare", *words[400:]]).fingerprint
+
+    def near(a, b):
+        return imatch.fingerprint_likeness([make(" ".join(a))], [make(" ".join(b))])[0]
+
+    a, b, c = words[:150], words[200:350], words[400:550]
+    assert make(" ".join([*a, "rare"])) != make(" ".join([*b, "rare"])) and near([*a, "rare"], [*b, "rare"]) < 0.4
+    # an edit that brings lexicon terms into a text without any; 100 of 200 terms are common
+    assert 0.3 < near(a, a[:100] + c[:50]) < 0.7
+    assert 0.3 < near(c, c[:100] + a[:50]) < 0.8 and near(a, b) < 0.1 and near(a, reversed(a)) == 1
+    assert near(["one"], ["two"]) == near(["one"], []) == 0 and near([], []) == 1
+
+
 def test_quality_model_learns_held_out_labels(spark, odd_docs, no_docs):
     rng = random.Random(6)
     texts = [made_up_text(rng, rng.randint(20, 200)) for _ in range(400)]
