@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from stockcast.llm import packing, token_store
 from stockcast.llm.frames import new_folder
-from stockcast.llm.tokens import encoder
+from stockcast.llm.tokens import WordCachedEncoder, encoder
 from tests.llm.conftest import made_up_text
 
 
@@ -31,6 +32,24 @@ def test_cached_ids_equal_whole_text_ids(byte_tokenizer, word_tokenizer, text):
         assert [*ids, 0] == plain_ids(path, text, 0)
 
 
+def test_words_of_any_latin_letters_keep_their_ids(byte_tokenizer, word_tokenizer):
+    rng, letters = random.Random(4), [c for c in map(chr, range(0x250)) if c.isalpha()]
+    kinds = [letters[:52], letters, ["ing", "The", "ß", "İ", "on", "re", "é"]]  # made up, not any real text
+    words = ["".join(rng.choices(rng.choice(kinds), k=rng.randint(0, 9))) for _ in range(20_000)]
+    text = "".join(rng.choice([" ", " ", "\n", "\n ", "\n\n", "  ", "\t", ". ", "'"]) + w for w in words)
+    for path in (byte_tokenizer, word_tokenizer):
+        assert [*np.frombuffer(next(encoder(path).encode([text])), "<u4").tolist(), 0] == plain_ids(path, text, 0)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_plain_words_go_straight_to_the_model(name):
+    """The full tokenizer takes several times as long for one word, and most new words are plain."""
+    words = WordCachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))._cache
+    assert words["\n"] is not None
+    words._encode = None
+    assert all(words[w] for w in ("sol", " Kaloter", " péün", "\nMiter", "\n unso"))
+
+
 def test_bins_are_gapless_and_close_to_the_lower_bound():
     rng = np.random.default_rng(0)
     lengths = np.sort(rng.integers(1, 1025, 5000))[::-1]
