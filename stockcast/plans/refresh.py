@@ -144,6 +144,10 @@ def panel_refresh_with_test_year_job(spark: SparkSession, base_dir: str) -> Data
 # year of lags, and as many rows for the trailing sums.  With that many there,
 # the product has also left the months that feature tables skip at its start.
 STATE_ROWS = 12
+# and the columns that they look at there
+STATE_COLUMNS = ["productid", "date", "sales_units", "inventory_level", "price_pln_per_unit"]
+# Rejected products that are few enough to be sent to every task.
+FEW_PRODUCTS = 100_000
 
 
 def month_digests(panel: DataFrame) -> dict[date, str]:
@@ -153,33 +157,31 @@ def month_digests(panel: DataFrame) -> dict[date, str]:
     return {r.date: f"{r.n} {r.h}" for r in rows}
 
 
-def recent_rows(panel: DataFrame) -> DataFrame:
-    """What later months need of the panel so far: each product's last rows.
-
-    ``rejected`` marks products that have had two rows in one month; of those
-    a single row stays, to remember them by.
-    """
-    product = Window.partitionBy("productid")
-    rows = panel if "rejected" in panel.columns else panel.withColumn("rejected", F.lit(False))
-    rows = rows.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("productid", "date")))
-    rows = rows.withColumn("rejected", F.max(F.col("rejected") | (F.col("__n") > 1)).over(product))
-    rows = rows.withColumn("__age", F.row_number().over(product.orderBy(F.desc("date")))).drop("__n")
-    return rows.filter(F.col("__age") <= F.when(F.col("rejected"), 1).otherwise(STATE_ROWS)).drop("__age")
-
-
 def step_rows(recent: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The rows of a new month beside the state left by the month before (see :func:`recent_rows`).
+    """The rows of a new month beside what the month before left (see :func:`recent_rows`).
 
     ``known`` marks products that an earlier month rejected, ``repeated`` those
     that have two rows in the new one, and ``previous`` is the product's latest
-    date before it.
+    date before it.  ``kept`` marks what later months need: each product's last
+    rows, and of a rejected one a single row, to remember it by.
     """
-    rows = recent.withColumn("new", F.lit(False)).unionByName(arrived.withColumns({"rejected": F.lit(False), "new": F.lit(True)}))
+    rows = arrived.withColumns({"rejected": F.lit(False), "new": F.lit(True)}).unionByName(
+        recent.withColumn("new", F.lit(False)), allowMissingColumns=True)
+    rows = rows.repartition("productid")  # one shuffle for all windows below
     product, new = Window.partitionBy("productid"), F.col("new")
     rows = rows.withColumn("repeated", new & (F.count(F.when(new, 1)).over(Window.partitionBy("productid", "date")) > 1))
-    return rows.withColumns({
+    rows = rows.withColumns({
         "known": F.max("rejected").over(product), "repeated": F.max("repeated").over(product),
-        "previous": F.max(F.when(~new, F.col("date"))).over(product), "changed": F.max("new").over(product)})
+        "previous": F.max(F.when(~new, F.col("date"))).over(product), "changed": F.max("new").over(product),
+        "kept": F.row_number().over(product.orderBy(F.desc("date")))})
+    most = F.when(F.col("known") | F.col("repeated"), 1).otherwise(STATE_ROWS)
+    return rows.withColumn("kept", F.col("kept") <= most).drop("rejected", "new")
+
+
+def recent_rows(rows: DataFrame) -> DataFrame:
+    """What later months need of the rows of a step; ``rejected`` marks products that have had two rows in one month."""
+    columns = [c for c in STATE_COLUMNS if c in rows.columns]
+    return rows.filter("kept").select(*columns, (F.col("known") | F.col("repeated")).alias("rejected"))
 
 
 def new_feature_rows(rows: DataFrame, panel_columns: list[str]) -> DataFrame:
@@ -192,7 +194,7 @@ def new_feature_rows(rows: DataFrame, panel_columns: list[str]) -> DataFrame:
     """
     changed = rows.filter("changed AND NOT known")
     features = feat.feature_table(met.add_derived_metrics(changed.filter("NOT repeated").select(*panel_columns)))
-    previous = changed.filter("previous IS NOT NULL").select("productid", "previous").distinct()
+    previous = changed.groupBy("productid").agg(F.max("previous").alias("previous"))
     added = features.join(previous, "productid", "left").filter("previous IS NULL OR date > previous").drop("previous")
     dropped = changed.filter("repeated").select("productid").distinct().withColumn("dropped", F.lit(True))
     return added.withColumn("dropped", F.lit(False)).unionByName(dropped, allowMissingColumns=True)
@@ -201,7 +203,9 @@ def new_feature_rows(rows: DataFrame, panel_columns: list[str]) -> DataFrame:
 def read_steps(spark: SparkSession, root: str, steps: list[str]) -> DataFrame:
     """The feature table that the steps add up to."""
     rows = spark.read.parquet(*[f"{root}/steps/{s}/rows" for s in steps])
-    dropped = rows.filter("dropped").select("productid")
+    dropped = rows.filter("dropped").select("productid").distinct()
+    if dropped.count() <= FEW_PRODUCTS:
+        dropped = F.broadcast(dropped)  # so the table itself need not be shuffled
     return rows.filter("NOT dropped").drop("dropped").join(dropped, "productid", "left_anti").select(*rows.drop("dropped").columns)
 
 
@@ -229,22 +233,22 @@ def feature_refresh(spark: SparkSession, panel: DataFrame, name: str, start_thro
     chain = hashlib.sha1(repr(sorted((d, x) for d, x in digests.items() if d <= start_through)).encode())
     steps = [f"start-{chain.hexdigest()[:16]}"]
     if not log.done(steps[0]):
-        known = panel.filter(F.col("date") <= F.lit(start_through))
+        known = panel.filter(F.col("date") <= F.lit(start_through)).repartition("productid")
         good, _ = met.split_repeated_dates(known)
         first = feat.feature_table(met.add_derived_metrics(good)).withColumn("dropped", F.lit(False))
         write_parquet(first, f"{root}/steps/{steps[0]}/rows")
-        write_parquet(recent_rows(known), f"{root}/steps/{steps[0]}/recent")
+        nothing = known.filter("false").withColumn("rejected", F.lit(False))
+        write_parquet(step_rows(nothing, known).filter("kept"), f"{root}/steps/{steps[0]}/input")
         log.record(steps[0])
     for month in later:
         chain.update(f"{month} {digests.get(month)}".encode())
         step = f"{month:%Y%m}-{chain.hexdigest()[:16]}"
         if not log.done(step):
-            recent = spark.read.parquet(f"{root}/steps/{steps[-1]}/recent")
+            recent = recent_rows(spark.read.parquet(f"{root}/steps/{steps[-1]}/input"))
             arrived = panel.filter(F.col("year_month") == f"{month:%Y%m}")
             write_parquet(step_rows(recent, arrived), f"{root}/steps/{step}/input")
             rows = spark.read.parquet(f"{root}/steps/{step}/input")
             write_parquet(new_feature_rows(rows, panel.columns), f"{root}/steps/{step}/rows")
-            write_parquet(recent_rows(rows.select(*panel.columns, "rejected")), f"{root}/steps/{step}/recent")
             log.record(step)
             publish(spark.createDataFrame([(s,) for s in [*steps, step]], "step string").coalesce(1), f"{name}/tables")
         steps.append(step)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -210,3 +211,16 @@ def test_small_batch_reads_only_its_part_of_the_log(spark, tmp_path):
     log = st.read_log(spark, f"{tmp_path}/current")
     assert log.where(F.col("id_bucket") == bucket).count() < 40 < log.count()
     assert log.where("batch = 3").select("id_bucket").distinct().collect() == [(bucket,)]
+
+
+def test_a_month_is_shuffled_once_and_leaves_only_what_later_months_need(spark):
+    rows = [("p", "Pills", date(2023 + i // 12, i % 12 + 1, 1), 1.0, 2.0, 3.0) for i in range(20)]
+    rows += [("twice", "Pills", date(2024, 1, 1), 1.0, 2.0, 3.0)] * 2
+    panel = spark.createDataFrame(rows, "productid string, product_name string, date date, sales_units double, inventory_level double, "
+                                        "price_pln_per_unit double")
+    steps = refresh.step_rows(panel.filter("false").withColumn("rejected", F.lit(False)), panel)
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    recent = refresh.recent_rows(steps)
+    assert "product_name" not in recent.columns
+    left = [(r.productid, r.rejected, r.date) for r in recent.collect()]
+    assert sorted(left) == [*[("p", False, r[2]) for r in rows[8:20]], ("twice", True, date(2024, 1, 1))]
