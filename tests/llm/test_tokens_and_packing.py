@@ -112,7 +112,7 @@ def test_packed_rows_hold_every_copy_of_the_mixed_texts(spark, byte_tokenizer):
     copies = Counter(r["doc_id"] for r in mixed.collect())
     found = defaultdict(list)
     for r in corpus_pipeline.pack_sequences(spark, mixed, "").collect():
-        found[r["doc_id"], r["copy"]].append((r["piece"], bytes(r["token_ids"])))
+        found[r["doc_id"], r[corpus_pipeline.COPY]].append((r["piece"], bytes(r["token_ids"])))
     assert max(copies.values()) > 1 and found.keys() == {(i, k) for i, n in copies.items() for k in range(n)}
     for (i, _), pieces in found.items():
         assert b"".join(ids for _, ids in sorted(pieces)) == np.array(plain_ids(byte_tokenizer, rows[i][1], 2), "<u4").tobytes()
