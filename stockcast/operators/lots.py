@@ -65,11 +65,15 @@ def least_over(points: DataFrame, spans: DataFrame, keys: list[str], value: str)
 
 
 def lot_history(current: DataFrame) -> DataFrame:
-    """Movements of known lots, with the lot's expiry and its stock right after each time it moved."""
-    lot = Window.partitionBy(*LOT)
-    so_far = lot.orderBy("event_time").rangeBetween(Window.unboundedPreceding, 0)
+    """Movements of known lots, with the lot's expiry and its stock right after each time it moved.
+
+    Both windows have the same order, so that a task sorts its rows once.
+    """
+    in_time = Window.partitionBy(*LOT).orderBy("event_time")
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, 0)
+    ever = in_time.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = current.filter(F.col("lot_code").isNotNull())
-    return rows.select(*LOT, "movement_type", "quantity", "event_time", F.max("expires_on").over(lot).alias("expires_on"),
+    return rows.select(*LOT, "movement_type", "quantity", "event_time", F.max("expires_on").over(ever).alias("expires_on"),
                        F.sum(signed_flow()).over(so_far).alias("stock"))
 
 

@@ -59,3 +59,11 @@ def test_a_busy_product_is_looked_up_by_day(spark, tables_small):
     history = lots.lot_history(movements.current_rows(spark, tables_small))
     plan = lots.fefo_violations(history)._jdf.queryExecution().optimizedPlan().toString()
     assert "Cross" not in plan and not re.search(r"Window \[.*\], \[productid#\d+\]", plan)
+
+
+def test_lot_history_sorts_its_rows_once(spark):
+    """A task holds its rows for each sort, so a second one would double its memory."""
+    rows = [("p", "receipt", "a", 5.0, None, datetime(2025, 1, 1)), ("p", "shipment", "a", 2.0, date(2025, 6, 1), datetime(2025, 1, 2))]
+    history = lots.lot_history(spark.createDataFrame(rows, SCHEMA))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert sorted((r.expires_on, r.stock) for r in history.collect()) == [(date(2025, 6, 1), 3.0), (date(2025, 6, 1), 5.0)]
