@@ -50,6 +50,20 @@ def test_new_plain_words_go_straight_to_the_model(name):
     assert all(words[w] for w in ("sol", " Kaloter", " péün", "\nMiter", "\n unso"))
 
 
+def test_capitals_share_the_ids_of_small_letters(word_tokenizer):
+    tokens = WordCachedEncoder(word_tokenizer)
+    list(tokens.encode(["x kalo, Kalo KALO kaLo"]))
+    assert set(tokens._cache) == {"x", " kalo", ","}
+
+
+def test_ids_stay_the_same_when_words_are_forgotten(byte_tokenizer, word_tokenizer):
+    # made up; some marks join a small letter but not its capital
+    texts = ["Kalo miter, UNSO É", "T\u0308a t\u0308a J\u030c j\u030c", "kalo miter so", "Dra kalo", "unso Miter", None] * 3
+    for path in (byte_tokenizer, word_tokenizer):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in WordCachedEncoder(path, cache_words=6).encode(texts)]
+        assert [[*ids, 0] for ids in found] == [plain_ids(path, t, 0) for t in texts]
+
+
 def test_bins_are_gapless_and_close_to_the_lower_bound():
     rng = np.random.default_rng(0)
     lengths = np.sort(rng.integers(1, 1025, 5000))[::-1]
