@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from stockcast.session import output_root
@@ -30,6 +32,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that executors read without Python workers."""
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)}), schema)
+
+
 def replace_columns(df: DataFrame, row: str, **new: Column) -> DataFrame:
     """The columns nested in ``row`` with ``new`` ones added; a new one replaces its namesake."""
     old = [f.name for f in df.schema[row].dataType.fields if f.name.lower() not in {n.lower() for n in new}]

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.frames import WORD_PATTERN, add_positions, replace_columns, stage
+from stockcast.llm.frames import WORD_PATTERN, add_positions, replace_columns, small_frame, stage
 
 BLOCK_WORDS = 1024
 BUCKET_ROWS = 2_000  # documents or slots that are put in order together
@@ -63,7 +63,7 @@ def _schedule(spark, targets: list[int], block: int) -> DataFrame:
             end += q - had
     ranked = ranked.where(F.col("rank") < F.element_at(quota, F.col("source") + 1)).select("slot", "source", "rank")
     if missing:
-        late = spark.createDataFrame(missing, "source int, had long, quota long, first long")
+        late = small_frame(spark, missing, "source int, had long, quota long, first long")
         late = late.select("source", "had", "first", F.explode(F.sequence("had", F.col("quota") - 1)).alias("rank"))
         ranked = ranked.unionByName(late.select((F.col("first") + F.col("rank") - F.col("had")).alias("slot"), "source", "rank"))
     return ranked
@@ -95,8 +95,8 @@ def mix_documents(docs: DataFrame, weights: list[float], epochs: float = 1.5, mo
     found.sort(key=lambda r: (r[0] is None, r[0] or ""))
     sizes = {i: r[1] for i, r in enumerate(found)}
     target = share_by_weight(sizes, {i: weights[i % len(weights)] for i in sizes}, epochs * sum(sizes.values()), most)
-    sources = spark.createDataFrame(
-        [(name, i, n, target[i], int(target[i] + 1e-6)) for i, (name, n, _) in enumerate(found)],
+    sources = small_frame(
+        spark, [(name, i, n, target[i], int(target[i] + 1e-6)) for i, (name, n, _) in enumerate(found)],
         f"name {docs.schema[source_col].dataType.simpleString()}, source int, source_size long, target double, quota long")
     buckets = max(1, -(-sum(r[2] for r in found) // BUCKET_ROWS))
     named = rows.join(F.broadcast(sources), rows["name"].eqNullSafe(sources["name"]))  # one row per source

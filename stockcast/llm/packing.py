@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from stockcast.llm.tokens import ID_BYTES, encoder
 # sequence in a thousand; this bound keeps every task small.
 GROUP_DOCUMENTS = 8192
 
+# Token bytes that a task gathers before it passes them on.
+BATCH_BYTES = 4 << 20
+
 
 def sum_of_squares_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset in it of each length, placed in the given order.
@@ -56,6 +60,39 @@ def sum_of_squares_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
+def cut_tokens(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of the texts in the last column, after the other columns; see :func:`token_pieces`.
+
+    They come in small batches: a text's ids take more room than the text.
+    """
+    encode, end = encoder(tokenizer_path).encode, end_id.to_bytes(ID_BYTES, "little")
+
+    def pieces(keys: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        which, piece, start, length, crc, part = zip(*rows, strict=True)
+        which = pa.array(which, pa.int64())
+        columns = [*(c.take(which) for c in keys.columns), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))]
+        names = [*keys.schema.names, "piece", "start", "length", "ids_crc32"]
+        if with_ids:
+            columns, names = [*columns, pa.array(part, pa.binary())], [*names, "token_ids"]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    for batch in batches:
+        keys, rows, held = batch.select(list(range(batch.num_columns - 1))), [], 0
+        for i, ids in enumerate(encode(s.as_py() for s in batch.column(batch.num_columns - 1))):
+            ids += end
+            n = len(ids) // ID_BYTES
+            cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
+            for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                part = ids[a * ID_BYTES: b * ID_BYTES]
+                rows.append((i, k, a, b - a, zlib.crc32(part), part if with_ids else None))
+            held += len(ids)
+            if held >= BATCH_BYTES:
+                yield pieces(keys, rows)
+                rows, held = [], 0
+        if rows:
+            yield pieces(keys, rows)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
                  id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False,
                  copy_col: str | None = None) -> DataFrame:
@@ -71,28 +108,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     keys = [id_col, copy_col] if copy_col else [id_col]
     key_types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keys)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_path).encode, end_id.to_bytes(ID_BYTES, "little")
-        for batch in batches:
-            rows: list[tuple] = []
-            for i, ids in enumerate(encode(s.as_py() for s in batch.column(len(keys)))):
-                ids += end
-                n = len(ids) // ID_BYTES
-                cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
-                for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    part = ids[a * ID_BYTES: b * ID_BYTES]
-                    rows.append((i, k, a, b - a, zlib.crc32(part), part if with_ids else None))
-            which, piece, start, length, crc, part = zip(*rows, strict=True) if rows else [()] * 6
-            which = pa.array(which, pa.int64())
-            columns = [*(c.take(which) for c in batch.columns[: len(keys)]), pa.array(piece, pa.int32()),
-                       *(pa.array(x, pa.int64()) for x in (start, length, crc))]
-            names = [*keys, "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                columns, names = [*columns, pa.array(part, pa.binary())], [*names, "token_ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
     schema = f"{key_types}, piece int, start long, length long, ids_crc32 long"
-    return docs.select(*keys, text_col).mapInArrow(cut, schema + ", token_ids binary" * with_ids)
+    return docs.select(*keys, text_col).mapInArrow(
+        lambda batches: cut_tokens(batches, tokenizer_path, capacity, end_id, with_ids), schema + ", token_ids binary" * with_ids)
 
 
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFrame:
@@ -108,10 +126,13 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFra
 
     def place(table: pa.Table) -> pa.Table:
         group = table.column("_group")[0].as_py()
-        table = table.drop_columns("_group").sort_by([("length", "descending"), *((c, "ascending") for c in order)])
-        bins, offsets = sum_of_squares_bins(table.column("length").to_numpy(), capacity)
-        table = table.append_column("sequence_id", pa.array(bins + (group << 32)))
-        return table.append_column("offset", pa.array(offsets))
+        table = table.drop_columns("_group")
+        # the rows stay in place, as sorting them would copy all token ids
+        turn = pc.sort_indices(table.select(order), [("length", "descending"), *((c, "ascending") for c in order)]).to_numpy()
+        bins, offsets = sum_of_squares_bins(table.column("length").to_numpy()[turn], capacity)
+        place_of = np.argsort(turn)
+        table = table.append_column("sequence_id", pa.array(bins[place_of] + (group << 32)))
+        return table.append_column("offset", pa.array(offsets[place_of]))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     return (

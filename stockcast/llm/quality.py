@@ -166,12 +166,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, keep: list[str], text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` of each document, and ``score``: how likely its text is good, from 0 to 1."""
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep if c != "score")
+    """The columns ``keep`` of each document, and ``score``: how likely its text is good, from 0 to 1.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = model.score(_features(batch.column(0))) if len(batch) else np.empty(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], [*batch.schema.names[1:], "score"])
+    Python gets the texts alone and returns the scores alone, so whole rows need no second copy there.
+    """
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(_features(texts)) if len(texts) else np.empty(0), pa.float64())
 
-    return docs.select(F.col(text_col).alias("_text"), *[c for c in keep if c != "score"]).mapInArrow(run, f"{fields}, score double")
+    return docs.select(*[c for c in keep if c != "score"], score(text_col).alias("score"))

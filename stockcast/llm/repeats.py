@@ -62,9 +62,9 @@ def long_runs(repeated: list[dict], min_words: int) -> list[tuple[int, int]]:
 def _cutter(min_words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for part in (batch.slice(at, 1024) for batch in batches for at in range(0, len(batch), 1024)):
             texts, removed = [], []
-            for text, repeated in zip(batch.column(0), batch.column(1), strict=True):
+            for text, repeated in zip(part.column(0), part.column(1), strict=True):
                 text, at, parts = text.as_py(), 0, []
                 spans = long_runs(repeated.as_py() or [], min_words)
                 for start, end in spans:
@@ -73,7 +73,7 @@ def _cutter(min_words: int):
                 texts.append("".join(parts) + text[at:] if spans else text)
                 removed.append([{"start": a, "end": b} for a, b in spans])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.string()), pa.array(removed, spans_type), batch.column(2)], ["_text", "_removed", "_row"])
+                [pa.array(texts, pa.string()), pa.array(removed, spans_type), part.column(2)], ["_text", "_removed", "_row"])
 
     return cut
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -56,6 +57,13 @@ def test_mix_takes_each_source_to_its_target(odd_docs, no_docs):
     assert repeated.columns == odd_docs.columns and repeated.count() > 0
 
 
+def test_mix_starts_no_python_workers(odd_docs, capsys):
+    for table in mixing.mix_documents(odd_docs, [3.0, 1.0, 2.0], block=64):
+        table.explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_every_stretch_of_the_schedule_is_mixed(spark):
     slots = [r["source"] for r in mixing._schedule(spark, [50_000, 30_000, 20_000], 100).orderBy("slot").collect()]
     for at in range(0, 900, 100):
@@ -134,6 +142,13 @@ def test_quality_model_learns_held_out_labels(spark, odd_docs, no_docs):
     assert {r["score"] for r in quality.score_quality(odd_docs, flat, ["doc_id"]).collect()} == {0.5}
 
 
+def test_scoring_sends_texts_alone_to_python(odd_docs, capsys):
+    model = quality.AdditiveModel.fit(np.zeros((0, len(quality.FEATURES))), np.zeros(0))
+    quality.score_quality(odd_docs, model, ["doc_id", "text", "source"]).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"ArrowEvalPython \[score\(text#\d+\)", plan) and "MapInArrow" not in plan
+
+
 def test_pairs_capture_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)

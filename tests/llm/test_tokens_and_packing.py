@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -118,6 +119,20 @@ def test_pack_documents_keeps_every_token(odd_docs, no_docs, byte_tokenizer):
     assert packing.pack_documents(no_docs, byte_tokenizer).count() == 0
 
 
+def test_pieces_come_in_small_batches(byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_BYTES", 2000)
+    rng = random.Random(9)
+    texts = [None, "", *(made_up_text(rng, 100) for _ in range(40))]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    found = list(packing.cut_tokens([batch, batch.slice(0, 0)], byte_tokenizer, 64, 2, True))
+    longest = max(len(plain_ids(byte_tokenizer, t, 2)) for t in texts) * 4
+    assert len(found) > 5 and all(sum(map(len, b["token_ids"].to_pylist())) < 2000 + longest for b in found)
+    ids = defaultdict(bytes)
+    for r in pa.Table.from_batches(found).to_pylist():
+        ids[r["doc_id"]] += r["token_ids"]
+    assert ids == {i: np.array(plain_ids(byte_tokenizer, t, 2), "<u4").tobytes() for i, t in enumerate(texts)}
+
+
 def test_packed_rows_hold_every_copy_of_the_mixed_texts(spark, byte_tokenizer):
     rng = random.Random(8)
     rows = [(i, made_up_text(rng, 1500), f"s{i % 3}") for i in range(9)]
